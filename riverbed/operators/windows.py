@@ -41,31 +41,23 @@ def tumbling(df: DataFrame, ts: str, size: str, keys: Sequence[str],
                           F.col("window.end").alias("window_end"), *keys, *aggs.keys())
 
 
-def sliding_sums(df: DataFrame, ts: str, size: str | int, slide: str | int,
-                 keys: Sequence[str], measures: Mapping[str, Column],
-                 keep_block: bool = False) -> DataFrame:
-    """Sums of ``measures`` per key over windows ``[end - size, end)``, ``end`` a multiple of ``slide``.
-
-    Only windows holding at least one row are produced. ``size`` must be a
-    multiple of ``slide``. Output: ``window_start, window_end, *keys, *measures``.
-
-    Plan: rows are summed per pane (one slide long) and key, a partial-then-final
-    aggregate. Window ends are grouped into blocks of one window length; a pane
-    feeds at most two blocks, so only pane sums are shuffled, by block. The copy
-    of each pane to its window ends, the sum per window and key, and any ranking
-    partitioned by ``window_block`` then run inside that partitioning with no
-    further shuffle. With ``keep_block`` the ``window_block`` column is kept for
-    such follow-up operators.
-    """
+def _window_size(size: str | int, slide: str | int) -> tuple[int, int, int]:
     size_s, slide_s = _interval_seconds(size), _interval_seconds(slide)
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
-    n = size_s // slide_s
-    slide_us = slide_s * _MICROS
+    return size_s, slide_s * _MICROS, size_s // slide_s
+
+
+def _pane_sums(df: DataFrame, ts: str, slide_us: int, keys: Sequence[str],
+               measures: Mapping[str, Column]) -> DataFrame:
     pane = F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).alias("_pane")
-    pane_sums = (df.where(F.col(ts).isNotNull())
-                 .groupBy(pane, *keys)
-                 .agg(*[F.sum(m).alias(name) for name, m in measures.items()]))
+    return (df.where(F.col(ts).isNotNull())
+            .groupBy(pane, *keys)
+            .agg(*[F.sum(m).alias(name) for name, m in measures.items()]))
+
+
+def _windows_from_panes(pane_sums: DataFrame, size_s: int, slide_us: int, n: int,
+                        keys: Sequence[str], names: Sequence[str], keep_block: bool) -> DataFrame:
     # Block b holds window ends b*n+1 .. (b+1)*n (in panes); pane p feeds ends p+1 .. p+n.
     first_block = F.floor(F.col("_pane") / n)
     last_block = F.floor((F.col("_pane") + (n - 1)) / n)
@@ -75,15 +67,83 @@ def sliding_sums(df: DataFrame, ts: str, size: str | int, slide: str | int,
     lo = F.greatest(F.col("_pane") + 1, F.col("window_block") * n + 1)
     hi = F.least(F.col("_pane") + n, (F.col("window_block") + 1) * n)
     ends = by_block.select("window_block", F.explode(F.sequence(lo, hi)).alias("_end"),
-                           *keys, *measures.keys())
+                           *keys, *names)
     window_sums = ends.groupBy("window_block", "_end", *keys).agg(
-        *[F.sum(name).alias(name) for name in measures])
+        *[F.sum(name).alias(name) for name in names])
     end_ts = F.timestamp_micros(F.col("_end") * F.lit(slide_us))
     block = ["window_block"] if keep_block else []
     return window_sums.select(
         *block,
         (end_ts - F.make_dt_interval(secs=F.lit(size_s))).alias("window_start"),
-        end_ts.alias("window_end"), *keys, *measures.keys())
+        end_ts.alias("window_end"), *keys, *names)
+
+
+def sliding_sums(df: DataFrame, ts: str, size: str | int, slide: str | int,
+                 keys: Sequence[str], measures: Mapping[str, Column],
+                 keep_block: bool = False) -> DataFrame:
+    """Sums of ``measures`` per key over windows ``[end - size, end)``, ``end`` a multiple of ``slide``.
+
+    Only windows holding at least one row are produced. ``size`` must be a
+    multiple of ``slide``. Output: ``window_start, window_end, *keys, *measures``.
+
+    Plan: rows are summed per pane (one slide long) and key, a partial-then-final
+    aggregate. Window ends are grouped into blocks of one window length; a pane
+    feeds at most two blocks, so only pane sums are shuffled, by block. The copy
+    of each pane to its window ends, the sum per window and key, and any ranking
+    partitioned by ``window_block`` then run inside that partitioning with no
+    further shuffle. With ``keep_block`` the ``window_block`` column is kept for
+    such follow-up operators.
+    """
+    size_s, slide_us, n = _window_size(size, slide)
+    panes = _pane_sums(df, ts, slide_us, keys, measures)
+    return _windows_from_panes(panes, size_s, slide_us, n, keys, list(measures), keep_block)
+
+
+# Panes are checked for neighbours within blocks of this many windows.
+_LONELY_BLOCK_WINDOWS = 288
+
+
+def sliding_top_k(df: DataFrame, ts: str, size: str | int, slide: str | int, key: str,
+                  k: int = 10, prune_lone: bool = True) -> DataFrame:
+    """The ``k`` most frequent values of ``key`` in every sliding window, ties by key ascending.
+
+    Output: ``window_start, window_end, rank, <key>, total`` for every window
+    holding at least one row.
+
+    Exact pruning before the copy to window ends: a value seen once in a pane,
+    with no other pane of it closer than one window length, counts exactly 1 in
+    every window containing that pane, and in such a window it can only rank
+    among the ``k`` smallest of these values. Any of those ``k`` is also among
+    the ``k`` smallest of its own pane, so each pane keeps only its ``k``
+    smallest lone values. Values that repeat are copied in full. Neighbours are
+    looked up within blocks of panes; a pane near a block edge is treated as not
+    lone, which only costs work, never exactness. The pruning pays off when a
+    pane holds many distinct values (words of many posts); ``prune_lone=False``
+    skips it for sparse keys.
+    """
+    size_s, slide_us, n = _window_size(size, slide)
+    panes = _pane_sums(df, ts, slide_us, [key], {"total": F.lit(1)})
+    if not prune_lone:
+        counts = _windows_from_panes(panes, size_s, slide_us, n, [key], ["total"], True)
+        ranked = top_k(counts, ["window_block", "window_end"], [F.desc("total"), F.asc(key)], k)
+        return ranked.select("window_start", "window_end", F.col("rank").cast("int"), key, "total")
+    block_len = n * _LONELY_BLOCK_WINDOWS
+    lone_block = F.floor(F.col("_pane") / block_len)
+    neighbours = Window.partitionBy(key, lone_block).orderBy("_pane")
+    gap_before = F.col("_pane") - F.coalesce(F.lag("_pane").over(neighbours),
+                                             lone_block * block_len - n)
+    gap_after = F.coalesce(F.lead("_pane").over(neighbours),
+                           (lone_block + 1) * block_len + n - 1) - F.col("_pane")
+    lone = (F.col("total") == 1) & (gap_before >= n) & (gap_after >= n)
+    marked = panes.withColumn("_lone", lone)
+    repeated = marked.where(~F.col("_lone")).drop("_lone")
+    smallest = Window.partitionBy("_pane").orderBy(key)
+    lone_kept = (marked.where("_lone").withColumn("_r", F.row_number().over(smallest))
+                 .where(F.col("_r") <= k).drop("_lone", "_r"))
+    candidates = repeated.unionByName(lone_kept)
+    counts = _windows_from_panes(candidates, size_s, slide_us, n, [key], ["total"], True)
+    ranked = top_k(counts, ["window_block", "window_end"], [F.desc("total"), F.asc(key)], k)
+    return ranked.select("window_start", "window_end", F.col("rank").cast("int"), key, "total")
 
 
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int = 10,

@@ -22,7 +22,7 @@ from riverbed.operators.logs import (
     with_request_url,
 )
 from riverbed.operators.sketches import frequent_items
-from riverbed.operators.windows import sliding_sums, top_k, tumbling
+from riverbed.operators.windows import sliding_sums, sliding_top_k, top_k, tumbling
 from riverbed.sources.tables import read_table
 
 # Alarm parameters: a window needs more than MIN_EVENTS successes plus failures,
@@ -157,26 +157,17 @@ def approx_url_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frequent_items(urls, "url", support=0.01, error=0.001).withColumnRenamed("item", "url")
 
 
-def _ranked_sliding(counts: DataFrame, key: str) -> DataFrame:
-    ranked = top_k(counts, ["window_block", "window_end"], [F.desc("total"), F.asc(key)], 10)
-    return ranked.select("window_start", "window_end", F.col("rank").cast("int"), key, "total")
-
-
 def top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten URLs of every five-minute window of arrival time, one window per second."""
     urls = with_request_url(parse_logs(log_lines(spark, tables_dir), ["request"]))
-    counts = sliding_sums(urls, "arrival_ts", SLIDING_SIZE, SLIDING_SLIDE, ["url"],
-                          {"total": F.lit(1)}, keep_block=True)
-    return _ranked_sliding(counts, "url")
+    return sliding_top_k(urls, "arrival_ts", SLIDING_SIZE, SLIDING_SLIDE, "url", 10, prune_lone=False)
 
 
 def top_urls_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten URLs of every five-minute window of request time, one window per second."""
     parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["request", "time_raw"]))
-    urls = with_request_url(parsed)
-    counts = sliding_sums(urls, "ts", SLIDING_SIZE, SLIDING_SLIDE, ["url"], {"total": F.lit(1)},
-                          keep_block=True)
-    return _ranked_sliding(counts, "url")
+    return sliding_top_k(with_request_url(parsed), "ts", SLIDING_SIZE, SLIDING_SLIDE, "url", 10,
+                         prune_lone=False)
 
 
 def outcome_windows(logs: DataFrame, ts: str = "arrival_ts") -> DataFrame:
