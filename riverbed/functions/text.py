@@ -38,8 +38,8 @@ def code_points(text: Column) -> Column:
 
 
 def characters(text: Column) -> Column:
-    """Array of the code points of ``text``, each as a one-character string."""
-    return F.split(text, "")
+    """Array of the code points of ``text``, each as a one-character string (none for ``""``)."""
+    return F.when(F.length(text) > 0, F.split(text, "")).otherwise(F.array().cast("array<string>"))
 
 
 def one_line(text: Column) -> Column:
