@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from riverbed.operators.posts import archive_lines, parse_posts, running_lengths, track
 from riverbed.operators.running import admitted_until_quota
@@ -61,4 +60,3 @@ def test_archive_lines_replace_line_breaks(spark):
     posts = parse_posts(_feed(spark, [_post("a\r\nb"), _post("c")], batches=[1, 2]))
     rows = archive_lines(posts, 0).collect()
     assert [(r.batch_id, r.line) for r in rows] == [(1, "a  b")]
-    assert F is not None

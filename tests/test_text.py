@@ -1,6 +1,5 @@
 """Tokenising, normalising, measuring and counting text."""
 
-from pyspark.sql import functions as F
 
 from riverbed.operators.text import explode_chars, tokenize, with_lengths
 from riverbed.plans.text import count_words, sample_counts
@@ -84,4 +83,3 @@ def test_characters_are_code_points(spark):
 def test_no_python_udf_in_text_plans(spark):
     plan = count_words(_lines(spark, SENTENCES))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
