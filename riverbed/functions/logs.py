@@ -24,21 +24,32 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 OFFSET_PATTERN = r"^[+-]\d{4}$"
 
 
+# Fields that are never empty in a matching line, so an empty extraction means "no match".
+NON_EMPTY_FIELDS = ("client", "user", "time_raw", "status", "bytes")
+
+
 def log_matched(line: Column) -> Column:
-    """True when the whole line matches the grammar (false for null)."""
-    return F.coalesce(line.rlike(LOG_PATTERN), F.lit(False))
+    """True when the whole line matches the grammar (false for null).
+
+    Written as the status extraction being non-empty, the same expression the
+    ``status`` field uses, so a projection needing both evaluates it once.
+    """
+    return F.coalesce(F.regexp_extract(line, LOG_PATTERN, LOG_FIELDS.index("status") + 1) != "",
+                      F.lit(False))
 
 
 def log_field(line: Column, name: str, matched: Column | None = None) -> Column:
     """Text of one grammar field; null when the line does not match.
 
     The ip group is optional, and an absent group extracts as ``""``, so it is
-    turned into null.
+    turned into null. Fields that cannot be empty in a match need no separate
+    match test: their extraction is empty exactly for non-matching lines.
     """
-    matched = log_matched(line) if matched is None else matched
     value = F.regexp_extract(line, LOG_PATTERN, LOG_FIELDS.index(name) + 1)
-    if name == "ip":
-        value = F.nullif(value, F.lit(""))
+    if name == "ip" or name in NON_EMPTY_FIELDS:
+        # Empty exactly when the line does not match (or the ip is absent).
+        return F.nullif(value, F.lit(""))
+    matched = log_matched(line) if matched is None else matched
     return F.when(matched, value)
 
 
@@ -50,16 +61,18 @@ def log_time(time_raw: Column, honor_offset: bool = False) -> Column:
     gives null. By default the zone offset is discarded and the clock time is read
     as UTC. With ``honor_offset`` the rest must be ``+hhmm`` or ``-hhmm`` and the
     result is the true instant.
+
+    ``time_raw`` is referenced once: when a filter on the result is pushed into
+    the scan, the field extraction it stands for is repeated only once.
     """
-    # The grammar guarantees the brackets, so the body is everything between them.
-    inner = F.substr(time_raw, F.lit(2), F.length(time_raw) - 2)
-    has_space = F.instr(inner, " ") > 0
-    clock = F.substring_index(inner, " ", 1)
-    offset = F.substr(inner, F.instr(inner, " ") + 1)
-    fmt = F.lit(LOG_TIME_FORMAT + " Z")
     if honor_offset:
-        parsed = F.when(offset.rlike(OFFSET_PATTERN),
-                        F.try_to_timestamp(F.concat_ws(" ", clock, offset), fmt))
+        text = F.regexp_replace(time_raw, r"^\[([^ ]*) ([+-]\d{4})\]$", "$1 $2")
     else:
-        parsed = F.try_to_timestamp(F.concat(clock, F.lit(" +0000")), fmt)
-    return F.when(has_space, parsed)
+        text = F.regexp_replace(time_raw, r"^\[([^ ]*) .*\]$", "$1 +0000")
+    # A field without the expected shape is left as it was and fails to parse.
+    return F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT + " Z"))
+
+
+def line_time(line: Column, honor_offset: bool = False) -> Column:
+    """Request instant of a raw log line (null when unmatched or unreadable)."""
+    return log_time(F.regexp_extract(line, LOG_PATTERN, LOG_FIELDS.index("time_raw") + 1), honor_offset)

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.functions.logs import LOG_FIELDS, log_field, log_matched, log_time
+from riverbed.functions.logs import LOG_FIELDS, line_time, log_field, log_matched
 from riverbed.functions.text import tokens
 
 
@@ -24,9 +24,10 @@ def parse_logs(df: DataFrame, fields: Iterable[str] = LOG_FIELDS, line: str = "v
                              for name in fields])
 
 
-def with_log_time(df: DataFrame, honor_offset: bool = False, out: str = "ts") -> DataFrame:
-    """Add the request instant parsed from ``time_raw`` (see ``log_time``)."""
-    return df.withColumn(out, log_time(F.col("time_raw"), honor_offset))
+def with_log_time(df: DataFrame, honor_offset: bool = False, out: str = "ts",
+                  line: str = "value") -> DataFrame:
+    """Add the request instant of each line (see ``log_time``)."""
+    return df.withColumn(out, line_time(F.col(line), honor_offset))
 
 
 def status_code(matched: Column, status: Column) -> Column:
@@ -77,6 +78,6 @@ def with_outcome(df: DataFrame) -> DataFrame:
 
 def timed_valid_events(logs: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """Matched lines with a readable request time, with ``ts`` and the requested fields."""
-    wanted = list(dict.fromkeys(["time_raw", *fields]))
-    parsed = parse_logs(logs, wanted)
-    return with_log_time(parsed).where(F.col("matched") & F.col("ts").isNotNull())
+    parsed = parse_logs(logs, list(fields))
+    # A null time_raw means no match, so a non-null time implies a matched line.
+    return with_log_time(parsed).where(F.col("ts").isNotNull())
