@@ -110,16 +110,21 @@ def sliding_top_k(df: DataFrame, ts: str, size: str | int, slide: str | int, key
     Output: ``window_start, window_end, rank, <key>, total`` for every window
     holding at least one row.
 
-    Exact pruning before the copy to window ends: a value seen once in a pane,
-    with no other pane of it closer than one window length, counts exactly 1 in
-    every window containing that pane, and in such a window it can only rank
-    among the ``k`` smallest of these values. Any of those ``k`` is also among
-    the ``k`` smallest of its own pane, so each pane keeps only its ``k``
-    smallest lone values. Values that repeat are copied in full. Neighbours are
-    looked up within blocks of panes; a pane near a block edge is treated as not
-    lone, which only costs work, never exactness. The pruning pays off when a
-    pane holds many distinct values (words of many posts); ``prune_lone=False``
-    skips it for sparse keys.
+    Two exact reductions keep the work near one row per window and present key:
+
+    * A value seen once in a pane, with no other pane of it closer than one
+      window length, counts 1 in every window containing that pane. All other
+      values of that pane are also in those windows and rank ahead of it when
+      their text is smaller, so it can only make the top ``k`` if it is among
+      the ``k`` smallest values of its own pane; the rest are dropped.
+      Neighbours are looked up within blocks of panes, and a pane near a block
+      edge is treated as not lone, which only costs work.
+    * Counts are built per window block and key as step functions from the
+      panes entering and leaving (``_step_counts``), not by copying every pane
+      to each of its windows.
+
+    ``prune_lone=False`` gives the plain plan (every pane copied to its
+    windows), kept as the simple reference.
     """
     size_s, slide_us, n = _window_size(size, slide)
     panes = _pane_sums(df, ts, slide_us, [key], {"total": F.lit(1)})
@@ -135,17 +140,49 @@ def sliding_top_k(df: DataFrame, ts: str, size: str | int, slide: str | int, key
     gap_after = F.coalesce(F.lead("_pane").over(neighbours),
                            (lone_block + 1) * block_len + n - 1) - F.col("_pane")
     lone = (F.col("total") == 1) & (gap_before >= n) & (gap_after >= n)
-    marked = panes.withColumn("_lone", lone)
-    repeated = marked.where(~F.col("_lone")).drop("_lone")
-    smallest = Window.partitionBy("_pane").orderBy(key)
-    lone_kept = (marked.where("_lone").withColumn("_r", F.row_number().over(smallest))
-                 .where(F.col("_r") <= k).drop("_lone", "_r"))
-    candidates = repeated.unionByName(lone_kept)
-    counts = _windows_from_panes(candidates, size_s, slide_us, n, [key], ["total"], True)
+    text_rank = F.row_number().over(Window.partitionBy("_pane").orderBy(key))
+    kept = (panes.withColumn("_lone", lone).withColumn("_text_rank", text_rank)
+            .where(~F.col("_lone") | (F.col("_text_rank") <= k))
+            .select("_pane", key, "total"))
+    counts = _step_counts(kept, key, n)
+    end_ts = F.timestamp_micros(F.col("_end") * F.lit(slide_us))
+    counts = counts.select("window_block",
+                           (end_ts - F.make_dt_interval(secs=F.lit(size_s))).alias("window_start"),
+                           end_ts.alias("window_end"), key, "total")
     ranked = top_k(counts, ["window_block", "window_end"], [F.desc("total"), F.asc(key)], k)
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), key, "total")
 
 
+def _step_counts(panes: DataFrame, key: str, n: int) -> DataFrame:
+    """Window counts per key as step functions, one row per window end where the key is present.
+
+    For window ends in block ``b`` (``b*n+1 .. (b+1)*n``) only panes of buckets
+    ``b-1`` and ``b`` matter: a pane ``p`` of bucket ``b`` enters at end ``p+1``;
+    one of bucket ``b-1`` is present from the block start (the carry) and leaves
+    at end ``p+n+1``. Summing these changes in end order gives the count, which
+    is constant up to the next change, so each key costs one row per end where
+    it is present instead of one per pane and end.
+    """
+    bucket = F.floor(F.col("_pane") / n)
+    nxt = bucket + 1
+    events = panes.select(key, F.explode(F.array(
+        F.struct(bucket.alias("window_block"), (F.col("_pane") + 1).alias("_pos"),
+                 F.col("total").alias("_delta")),
+        F.struct(nxt.alias("window_block"), (nxt * n + 1).alias("_pos"), F.col("total").alias("_delta")),
+        F.struct(nxt.alias("window_block"), (F.col("_pane") + n + 1).alias("_pos"),
+                 (-F.col("total")).alias("_delta")),
+    )).alias("_ev")).select("_ev.*", key).repartition("window_block")
+    changes = events.groupBy("window_block", key, "_pos").agg(F.sum("_delta").alias("_delta"))
+    order = Window.partitionBy("window_block", key).orderBy("_pos")
+    steps = changes.select(
+        "window_block", key, "_pos",
+        F.sum("_delta").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
+        F.coalesce(F.lead("_pos").over(order), (F.col("window_block") + 1) * n + 1).alias("_next"))
+    present = steps.where((F.col("total") > 0) & (F.col("_next") > F.col("_pos")))
+    return present.select("window_block", key, "total",
+                          F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_end"))
+
+
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int = 10,
           rank: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group by ``order``, numbered 1..k without gaps.

@@ -160,14 +160,13 @@ def approx_url_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten URLs of every five-minute window of arrival time, one window per second."""
     urls = with_request_url(parse_logs(log_lines(spark, tables_dir), ["request"]))
-    return sliding_top_k(urls, "arrival_ts", SLIDING_SIZE, SLIDING_SLIDE, "url", 10, prune_lone=False)
+    return sliding_top_k(urls, "arrival_ts", SLIDING_SIZE, SLIDING_SLIDE, "url", 10)
 
 
 def top_urls_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten URLs of every five-minute window of request time, one window per second."""
     parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["request"]))
-    return sliding_top_k(with_request_url(parsed), "ts", SLIDING_SIZE, SLIDING_SLIDE, "url", 10,
-                         prune_lone=False)
+    return sliding_top_k(with_request_url(parsed), "ts", SLIDING_SIZE, SLIDING_SLIDE, "url", 10)
 
 
 def outcome_windows(logs: DataFrame, ts: str = "arrival_ts") -> DataFrame:
