@@ -1,6 +1,6 @@
 """Tokenising and measuring text with built-in expressions (no Python per row).
 
-Tokens follow the JVM ``String.split(" ")`` rule of the original programs: only
+Tokens follow the JVM ``String.split(" ")`` rule: only
 U+0020 splits, leading and inner empty tokens are kept, trailing ones dropped.
 Spark's ``split`` keeps trailing empties, so the text is right-trimmed of spaces
 first; a non-empty text made only of spaces has no tokens at all.

@@ -74,7 +74,7 @@ def request_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_records_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Request records whose agent field holds the request line, as the original job filled it."""
+    """Request records whose agent field holds the request line (the legacy record layout)."""
     return _request_records(spark, tables_dir, "request")
 
 
@@ -188,8 +188,8 @@ def failure_alarm(windows: DataFrame, min_events: int = MIN_EVENTS, max_ratio: f
                   count_successes: bool = True) -> DataFrame:
     """State of each window: INSUFFICIENT traffic, ALARM or OK.
 
-    With ``count_successes=False`` successes are taken as zero, which is how the
-    original job behaved: it alarms on failures alone and never reports OK.
+    With ``count_successes=False`` successes are taken as zero (the legacy rule):
+    the alarm then fires on failures alone and never reports OK.
     """
     s = F.col("successes") if count_successes else F.lit(0).cast("long")
     f = F.col("failures")
@@ -238,7 +238,7 @@ def agent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_counts_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-batch counts grouped by the request line, as the original job did."""
+    """Per-batch counts grouped by the request line (the legacy record layout)."""
     return _agent_counts(spark, tables_dir, "request")
 
 

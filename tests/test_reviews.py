@@ -8,7 +8,7 @@ from riverbed.functions.reviews import mean_half_up
 from riverbed.operators.profiles import cells_to_rows, current_cells, lookup, scan_range
 from riverbed.operators.reviews import average_rating, enrich, flatten, with_review
 
-# Three review messages as in the original unit test (made-up products and customers).
+# Three review messages rated 5, 1 and 5 (made-up products and customers).
 REVIEWS = [
     {"marketplace": "US", "customer_id": i + 1, "review_id": rid, "product_id": pid,
      "product_parent": parent, "product_title": title, "product_category": "Toys",

@@ -4,7 +4,7 @@
 from riverbed.operators.text import explode_chars, tokenize, with_lengths
 from riverbed.plans.text import count_words, sample_counts
 
-# The seven lines of the original word-count example.
+# Seven lines of a word-count example with known totals.
 SENTENCES = [
     "Space.",
     "The final frontier.",
