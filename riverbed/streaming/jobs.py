@@ -172,3 +172,105 @@ def stop_when_closed(query: StreamingQuery, ledger: str, poll_seconds: float = 1
     while query.isActive and not archive_closed(spark, ledger):
         query.awaitTermination(poll_seconds)
     query.stop()
+
+
+def _pane_window_sums(stream: DataFrame, ts: str, keys: list[str], measures: dict,
+                      size: str, slide: str, lateness: str) -> DataFrame:
+    """Sliding-window sums on a stream: per-slide panes first, then windows over the panes.
+
+    Both aggregations are stateful and run in append mode under the watermark,
+    so each window is emitted once, when the watermark passes its end, and state
+    for older windows is dropped. ``window_time`` of a pane is its last instant,
+    which puts the pane in exactly the windows its rows belong to.
+    """
+    panes = (stream.withWatermark(ts, lateness)
+             .groupBy(F.window(ts, slide).alias("pane"), *keys)
+             .agg(*[F.sum(expr).alias(name) for name, expr in measures.items()]))
+    windows = (panes.groupBy(F.window(F.window_time("pane"), size, slide).alias("window"), *keys)
+               .agg(*[F.sum(name).alias(name) for name in measures]))
+    return windows.select(F.col("window.start").alias("window_start"),
+                          F.col("window.end").alias("window_end"), *keys, *measures)
+
+
+def sliding_top_k_stream(stream: DataFrame, ts: str, key: str, output: str, checkpoint: str,
+                         k: int = 10, size: str = "300 seconds", slide: str = "1 second",
+                         lateness: str = "10 minutes", trigger: str | None = None) -> StreamingQuery:
+    """Report the top ``k`` values of ``key`` of each sliding window as the window closes.
+
+    Windows close when the watermark (latest ``ts`` minus ``lateness``) passes
+    their end; all counts of a closed window arrive in the same micro-batch, where
+    they are ranked (count descending, then value) and written to
+    ``output/batch_id=N``, overwritten on replay.
+    """
+    from riverbed.operators.windows import top_k
+
+    counts = _pane_window_sums(stream, ts, [key], {"total": F.lit(1)}, size, slide, lateness)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_k(batch, ["window_end"], [F.desc("total"), F.asc(key)], k)
+        ranked.select("window_start", "window_end", F.col("rank").cast("int"), key, "total") \
+            .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+    writer = counts.writeStream.outputMode("append").foreachBatch(handle) \
+        .option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if trigger is None
+            else writer.trigger(processingTime=trigger)).start()
+
+
+def failure_alarm_stream(lines: DataFrame, ts: str, table: str, checkpoint: str,
+                         lateness: str = "10 minutes", trigger: str | None = None,
+                         **alarm_options) -> StreamingQuery:
+    """Alarm state of every five-minute window sliding by one second, appended as windows close.
+
+    ``ts`` is the arrival time of the lines, for instance the Kafka message time
+    or ``_metadata.file_modification_time`` of a folder stream.
+    """
+    from riverbed.operators.logs import with_outcome
+    from riverbed.plans.logs import failure_alarm
+
+    labelled = with_outcome(parse_logs(lines, ["status"]))
+    windows = _pane_window_sums(labelled, ts, [], {
+        "successes": (F.col("outcome") == "Success").cast("long"),
+        "failures": (F.col("outcome") == "Failure").cast("long"),
+        "others": (F.col("outcome") == "Other").cast("long"),
+    }, "300 seconds", "1 second", lateness)
+    return append_parquet(failure_alarm(windows, **alarm_options), table, checkpoint, trigger)
+
+
+def post_length_ledger(feed: DataFrame, ledger: str, checkpoint: str,
+                       trigger: str | None = None) -> StreamingQuery:
+    """Record per micro-batch the post count, total and longest length of each feed batch.
+
+    Entries go to ``ledger/trigger=N`` and are overwritten on replay, so the
+    running figures rebuilt by ``running_lengths_from_ledger`` survive restarts.
+    """
+    from riverbed.operators.posts import batch_figures
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch_figures(batch).write.mode("overwrite").parquet(f"{ledger}/trigger={batch_id}")
+    return per_batch(parse_posts(feed), handle, checkpoint, trigger)
+
+
+def running_lengths_from_ledger(spark, ledger: str) -> DataFrame:
+    """Running count, total, mean and maximum post length after each feed batch, from the ledger."""
+    from riverbed.operators.running import running
+
+    entries = spark.read.parquet(ledger).groupBy("batch_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_chars").alias("n_chars"),
+        F.max("max_length").alias("max_length"))
+    runs = running(entries, "batch_id", {"n_rows": "sum", "n_chars": "sum", "max_length": "max"})
+    return runs.select(
+        "batch_id", F.col("running_n_rows").alias("n_rows"),
+        F.col("running_n_chars").alias("total_chars"),
+        (F.col("running_n_chars") / F.col("running_n_rows")).alias("avg_length"),
+        F.col("running_max_length").alias("max_length"))
+
+
+def preview_posts(feed: DataFrame, checkpoint: str, rows: int = 10,
+                  trigger: str | None = None) -> StreamingQuery:
+    """Print, for each micro-batch, the ``rows`` lowest-id posts of every feed batch in it."""
+    from riverbed.operators.windows import top_k
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        shown = top_k(batch, ["batch_id"], [F.asc("msg_id")], rows).select("batch_id", "msg_id", "text")
+        shown.orderBy("batch_id", "msg_id").show(truncate=False)
+    return per_batch(parse_posts(feed), handle, checkpoint, trigger)

@@ -93,3 +93,63 @@ def test_sql_runs_on_each_micro_batch(spark):
     out = spark.read.parquet(f"{root}/out")
     assert out.select("batch_id").distinct().count() == 2
     assert out.agg(F.sum("total")).first()[0] == 12
+
+
+def test_sliding_top_k_stream_matches_batch_for_closed_windows(spark):
+    from riverbed.operators.windows import sliding_top_k
+
+    root = work_path(spark, "test-sliding-stream")
+    rows = [(T0 + dt.timedelta(seconds=s, microseconds=250_000), k)
+            for s, k in [(0, "a"), (1, "b"), (1, "a"), (30, "c"), (200, "b"), (320, "a"), (650, "c")]]
+    schema = "ts timestamp, key string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/w1")
+    # A far later row moves the watermark past every window of the rows above.
+    spark.createDataFrame([(T0 + dt.timedelta(hours=3), "z")], schema).write.parquet(f"{root}/in/w2")
+    run = lambda: jobs.sliding_top_k_stream(
+        stream_files(spark, f"{root}/in/w*", schema, max_files_per_trigger=1), "ts", "key",
+        f"{root}/out", f"{root}/ckpt", k=2, lateness="1 minute")
+    finish(run())
+    finish(run())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").drop("batch_id").collect())
+    cutoff = T0 + dt.timedelta(hours=2)
+    want = sorted(tuple(r) for r in sliding_top_k(spark.createDataFrame(rows, schema), "ts", 300, 1, "key", 2)
+                  .where(F.col("window_end") < cutoff).collect())
+    assert got == want
+
+
+def test_length_ledger_survives_restart(spark):
+    root = work_path(spark, "test-ledger")
+    start = 0
+    for b, n in enumerate([3, 2, 4]):
+        spark.createDataFrame(_feed_rows(b, n, start), POST_MESSAGES).coalesce(1).write.parquet(f"{root}/in/w{b}")
+        start += n
+        feed = stream_files(spark, f"{root}/in/w*", POST_MESSAGES, max_files_per_trigger=1)
+        finish(jobs.post_length_ledger(feed, f"{root}/ledger", f"{root}/ckpt"))
+    report = jobs.running_lengths_from_ledger(spark, f"{root}/ledger").orderBy("batch_id").collect()
+    assert [r.n_rows for r in report] == [3, 5, 9]
+    assert all(a.total_chars <= b.total_chars for a, b in zip(report, report[1:]))
+
+
+def test_alarm_stream_matches_batch_for_closed_windows(spark):
+    from riverbed.plans.logs import failure_alarm, outcome_windows
+
+    root = work_path(spark, "test-alarm-stream")
+    rows = [(i, T0 + dt.timedelta(seconds=i // 3), "web/a.log", _line(i, T0, 500 if i % 4 == 0 else 200))
+            for i in range(120)] + [(999, T0 + dt.timedelta(seconds=40), "web/a.log", "junk")]
+    spark.createDataFrame(rows, LOG_LINES).coalesce(1).write.parquet(f"{root}/in/w1")
+    spark.createDataFrame([(1000, T0 + dt.timedelta(hours=3), "web/a.log", "junk")], LOG_LINES) \
+        .write.parquet(f"{root}/in/w2")
+    for _ in range(2):
+        lines = stream_files(spark, f"{root}/in/w*", LOG_LINES, max_files_per_trigger=1)
+        finish(jobs.failure_alarm_stream(lines, "arrival_ts", f"{root}/table", f"{root}/ckpt",
+                                         lateness="1 minute", min_events=10))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/table").collect())
+    batch = failure_alarm(outcome_windows(spark.createDataFrame(rows, LOG_LINES)), min_events=10)
+    assert got == sorted(tuple(r) for r in batch.collect())
+    assert {r[5] for r in got} == {"INSUFFICIENT", "OK"}
+
+
+def test_preview_prints_each_batch(spark, capsys):
+    root = work_path(spark, "test-preview")
+    spark.createDataFrame(_feed_rows(4, 12, 0), POST_MESSAGES).coalesce(1).write.parquet(f"{root}/in/w1")
+    finish(jobs.preview_posts(stream_files(spark, f"{root}/in/w*", POST_MESSAGES), f"{root}/ckpt"))
