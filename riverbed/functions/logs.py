@@ -7,6 +7,8 @@ job asks only for the fields it uses, so Catalyst prunes the other extractions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,33 +26,54 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 OFFSET_PATTERN = r"^[+-]\d{4}$"
 
 
-# Fields that are never empty in a matching line, so an empty extraction means "no match".
-NON_EMPTY_FIELDS = ("client", "user", "time_raw", "status", "bytes")
+# Joins the captured groups of one match; a line holding this character takes the slow path.
+SEPARATOR = "\u0000"
 
 
-def log_matched(line: Column) -> Column:
-    """True when the whole line matches the grammar (false for null).
+def log_groups(line: Column, names: Sequence[str]) -> Column:
+    """The requested groups of a matching line from one regex evaluation, as an array.
 
-    Written as the status extraction being non-empty, the same expression the
-    ``status`` field uses, so a projection needing both evaluates it once.
+    One anchored ``regexp_replace`` rewrites a matching line into its requested
+    groups, each preceded by a separator, and ``split`` takes them apart: the
+    result is ``["", g1, g2, ...]``. A line that does not match comes back
+    unchanged, so the array has one element.
     """
-    return F.coalesce(F.regexp_extract(line, LOG_PATTERN, LOG_FIELDS.index("status") + 1) != "",
-                      F.lit(False))
+    groups = [LOG_FIELDS.index(name) + 1 for name in names]
+    replacement = "".join(SEPARATOR + f"${g}" for g in groups) or SEPARATOR
+    return F.split(F.regexp_replace(line, LOG_PATTERN, replacement), SEPARATOR)
 
 
-def log_field(line: Column, name: str, matched: Column | None = None) -> Column:
-    """Text of one grammar field; null when the line does not match.
+def log_fields(line: Column, names: Sequence[str],
+               groups: Column | None = None) -> tuple[Column, dict[str, Column]]:
+    """``matched`` and the requested grammar fields of ``line``.
 
-    The ip group is optional, and an absent group extracts as ``""``, so it is
-    turned into null. Fields that cannot be empty in a match need no separate
-    match test: their extraction is empty exactly for non-matching lines.
+    ``groups`` is ``log_groups(line, names)``; pass it as a column computed in an
+    earlier projection so the regex runs once per line for all fields. A line
+    that already contains the separator is parsed field by field instead, so the
+    result is exact for any input. The ip group is optional; an absent one
+    extracts as ``""`` and is turned into null. All fields are null when the
+    line does not match.
     """
-    value = F.regexp_extract(line, LOG_PATTERN, LOG_FIELDS.index(name) + 1)
-    if name == "ip" or name in NON_EMPTY_FIELDS:
-        # Empty exactly when the line does not match (or the ip is absent).
-        return F.nullif(value, F.lit(""))
-    matched = log_matched(line) if matched is None else matched
-    return F.when(matched, value)
+    groups = log_groups(line, names) if groups is None else groups
+    clean = F.instr(line, SEPARATOR) == 0
+    slow_matched = line.rlike(LOG_PATTERN)
+    matched = F.coalesce(F.when(clean, F.size(groups) > 1).otherwise(slow_matched), F.lit(False))
+    fields = {}
+    for i, name in enumerate(names):
+        slow = F.when(slow_matched, F.regexp_extract(line, LOG_PATTERN, LOG_FIELDS.index(name) + 1))
+        value = F.when(clean, F.get(groups, i + 1)).otherwise(slow)
+        fields[name] = F.nullif(value, F.lit("")) if name == "ip" else value
+    return matched, fields
+
+
+def log_matched(line: Column) -> Column:
+    """True when the whole line matches the grammar (false for null)."""
+    return log_fields(line, [])[0]
+
+
+def log_field(line: Column, name: str) -> Column:
+    """Text of one grammar field; null when the line does not match."""
+    return log_fields(line, [name])[1][name]
 
 
 def log_time(time_raw: Column, honor_offset: bool = False) -> Column:
@@ -75,4 +98,4 @@ def log_time(time_raw: Column, honor_offset: bool = False) -> Column:
 
 def line_time(line: Column, honor_offset: bool = False) -> Column:
     """Request instant of a raw log line (null when unmatched or unreadable)."""
-    return log_time(F.regexp_extract(line, LOG_PATTERN, LOG_FIELDS.index("time_raw") + 1), honor_offset)
+    return log_time(log_field(line, "time_raw"), honor_offset)

@@ -12,21 +12,27 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.functions.logs import LOG_FIELDS, line_time, log_field, log_matched
+from riverbed.functions.logs import LOG_FIELDS, line_time, log_fields, log_groups, log_time
 from riverbed.functions.text import tokens
 
 
 def parse_logs(df: DataFrame, fields: Iterable[str] = LOG_FIELDS, line: str = "value") -> DataFrame:
-    """Add ``matched`` and the requested grammar fields (null when unmatched)."""
-    matched = log_matched(F.col(line))
-    out = df.withColumn("matched", matched)
-    return out.select("*", *[log_field(F.col(line), name, F.col("matched")).alias(name)
-                             for name in fields])
+    """Add ``matched`` and the requested grammar fields (null when unmatched).
+
+    All requested fields come from one regex evaluation per line.
+    """
+    names = list(dict.fromkeys(fields))
+    with_groups = df.withColumn("_log_groups", log_groups(F.col(line), names))
+    matched, values = log_fields(F.col(line), names, F.col("_log_groups"))
+    return with_groups.select("*", matched.alias("matched"),
+                              *[values[n].alias(n) for n in names]).drop("_log_groups")
 
 
 def with_log_time(df: DataFrame, honor_offset: bool = False, out: str = "ts",
                   line: str = "value") -> DataFrame:
-    """Add the request instant of each line (see ``log_time``)."""
+    """Add the request instant of each line (see ``log_time``), from ``time_raw`` when parsed."""
+    if "time_raw" in df.columns:
+        return df.withColumn(out, log_time(F.col("time_raw"), honor_offset))
     return df.withColumn(out, line_time(F.col(line), honor_offset))
 
 
@@ -78,6 +84,16 @@ def with_outcome(df: DataFrame) -> DataFrame:
 
 def timed_valid_events(logs: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """Matched lines with a readable request time, with ``ts`` and the requested fields."""
-    parsed = parse_logs(logs, list(fields))
+    parsed = parsed_once(with_log_time(parse_logs(logs, ["time_raw", *fields])))
     # A null time_raw means no match, so a non-null time implies a matched line.
-    return with_log_time(parsed).where(F.col("ts").isNotNull())
+    return parsed.where(F.col("ts").isNotNull())
+
+
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """Keep later filters from re-running the parse.
+
+    A filter on parsed columns is pushed below the projection that computes
+    them, with the regex inlined once per reference. Passing each row through a
+    one-row ``inline`` leaves such filters above it, so every line is parsed once.
+    """
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))

@@ -14,6 +14,7 @@ from riverbed.functions.logs import LOG_FIELDS
 from riverbed.functions.text import utf16_length
 from riverbed.operators.logs import (
     parse_logs,
+    parsed_once,
     record_url,
     timed_valid_events,
     with_log_time,
@@ -45,20 +46,20 @@ def parse_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_log_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request time of every line, zone offset discarded (clock time read as UTC)."""
-    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), []))
+    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["time_raw"]))
     return parsed.select("line_id", "ts")
 
 
 def parse_log_times_with_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request time of every line as a true instant, zone offset applied."""
-    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), []), honor_offset=True)
+    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["time_raw"]), honor_offset=True)
     return parsed.select("line_id", "ts")
 
 
 def valid_log_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched lines with their status text and request time (which may be null)."""
-    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["status"]))
-    return parsed.where("matched").select("line_id", "status", "ts")
+    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["status", "time_raw"]))
+    return parsed_once(parsed).where("matched").select("line_id", "status", "ts")
 
 
 def _request_records(spark: SparkSession, tables_dir: str, agent_from: str) -> DataFrame:
@@ -90,10 +91,10 @@ def request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable lines with the reason: ``no_match`` or ``bad_time``."""
-    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), []))
+    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["time_raw"]))
     reason = (F.when(~F.col("matched"), F.lit("no_match"))
               .when(F.col("ts").isNull(), F.lit("bad_time")))
-    return (parsed.select("line_id", "source_file", "value", reason.alias("reason"))
+    return (parsed_once(parsed.select("line_id", "source_file", "value", reason.alias("reason")))
             .where(F.col("reason").isNotNull()))
 
 
@@ -165,7 +166,7 @@ def top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_urls_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten URLs of every five-minute window of request time, one window per second."""
-    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["request"]))
+    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["request", "time_raw"]))
     return sliding_top_k(with_request_url(parsed), "ts", SLIDING_SIZE, SLIDING_SLIDE, "url", 10)
 
 

@@ -154,3 +154,12 @@ def test_frequent_items_bounds_on_skewed_data(spark):
             assert item in got and abs(got[item] - count) <= 0.001 * n
         if count < 0.009 * n:
             assert item not in got
+
+
+def test_lines_holding_the_separator_parse_field_by_field(spark):
+    lines = [GOOD.replace('"agent/1"', '"agent\u0000x"'), "junk\u0000", GOOD]
+    rows = _parsed(spark, lines)
+    assert [r["matched"] for r in rows] == [True, False, True]
+    assert rows[0]["agent"] == "agent\u0000x" and rows[0]["status"] == "200"
+    assert rows[0]["ts"] == rows[2]["ts"] == dt.datetime(2026, 3, 2, 10, 0)
+    assert rows[1]["agent"] is None and rows[1]["ts"] is None
