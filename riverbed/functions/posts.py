@@ -24,9 +24,12 @@ def member_type(doc: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(doc, path, "variant"))
 
 
-def post_fields(value: Column) -> dict[str, Column]:
-    """``is_post``, ``id``, ``ts`` and ``text`` expressions for a raw message."""
-    doc = message_variant(value)
+def post_fields(doc: Column) -> dict[str, Column]:
+    """``is_post``, ``id``, ``ts`` and ``text`` of a message parsed by ``message_variant``.
+
+    Pass ``doc`` as a column computed in an earlier projection, so that each
+    message is parsed once for all fields.
+    """
     is_post = F.coalesce(member_type(doc, "$.text") == "STRING", F.lit(False))
     ts_text = F.when(member_type(doc, "$.ts") == "STRING", F.variant_get(doc, "$.ts", "string"))
     return {

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.logs import LOG_FIELDS, line_time, log_fields, log_groups, log_time
 from riverbed.functions.text import tokens
+from riverbed.operators.common import parsed_once
 
 
 def parse_logs(df: DataFrame, fields: Iterable[str] = LOG_FIELDS, line: str = "value") -> DataFrame:
@@ -88,12 +89,3 @@ def timed_valid_events(logs: DataFrame, fields: Iterable[str] = ()) -> DataFrame
     # A null time_raw means no match, so a non-null time implies a matched line.
     return parsed.where(F.col("ts").isNotNull())
 
-
-def parsed_once(parsed: DataFrame) -> DataFrame:
-    """Keep later filters from re-running the parse.
-
-    A filter on parsed columns is pushed below the projection that computes
-    them, with the regex inlined once per reference. Passing each row through a
-    one-row ``inline`` leaves such filters above it, so every line is parsed once.
-    """
-    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.functions.posts import post_fields
+from riverbed.functions.posts import message_variant, post_fields
+from riverbed.operators.common import parsed_once
 from riverbed.functions.text import one_line, utf16_length, whole_word_pattern
 from riverbed.operators.running import admitted_until_quota, running
 
@@ -19,11 +20,12 @@ def parse_posts(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
     Null values, keep-alives, malformed JSON, delete notices and messages whose
     text is missing or not a string are dropped; redeliveries stay.
     """
-    fields = post_fields(F.col("value"))
+    fields = post_fields(F.col("_doc"))
     raw = ["value"] if keep_raw else []
-    parsed = messages.select("msg_id", "batch_id", "arrival_ts", *raw,
-                             *[expr.alias(name) for name, expr in fields.items()])
-    return parsed.where("is_post").drop("is_post")
+    docs = messages.withColumn("_doc", message_variant(F.col("value")))
+    parsed = docs.select("msg_id", "batch_id", "arrival_ts", *raw,
+                         *[expr.alias(name) for name, expr in fields.items()])
+    return parsed_once(parsed).where("is_post").drop("is_post")
 
 
 def load_terms(terms: DataFrame, max_terms: int = MAX_TERMS) -> list[tuple[int, str]]:

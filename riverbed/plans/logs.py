@@ -14,7 +14,6 @@ from riverbed.functions.logs import LOG_FIELDS
 from riverbed.functions.text import utf16_length
 from riverbed.operators.logs import (
     parse_logs,
-    parsed_once,
     record_url,
     timed_valid_events,
     with_log_time,
@@ -22,6 +21,7 @@ from riverbed.operators.logs import (
     with_request_record,
     with_request_url,
 )
+from riverbed.operators.common import parsed_once
 from riverbed.operators.sketches import frequent_items
 from riverbed.operators.windows import sliding_sums, sliding_top_k, top_k, tumbling
 from riverbed.sources.tables import read_table
