@@ -144,7 +144,7 @@ def sliding_top_k(df: DataFrame, ts: str, size: str | int, slide: str | int, key
     kept = (panes.withColumn("_lone", lone).withColumn("_text_rank", text_rank)
             .where(~F.col("_lone") | (F.col("_text_rank") <= k))
             .select("_pane", key, "total"))
-    counts = _step_counts(kept, key, n)
+    counts = _step_counts(kept, key, n, k)
     end_ts = F.timestamp_micros(F.col("_end") * F.lit(slide_us))
     counts = counts.select("window_block",
                            (end_ts - F.make_dt_interval(secs=F.lit(size_s))).alias("window_start"),
@@ -153,7 +153,7 @@ def sliding_top_k(df: DataFrame, ts: str, size: str | int, slide: str | int, key
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), key, "total")
 
 
-def _step_counts(panes: DataFrame, key: str, n: int) -> DataFrame:
+def _step_counts(panes: DataFrame, key: str, n: int, k: int | None = None) -> DataFrame:
     """Window counts per key as step functions, one row per window end where the key is present.
 
     For window ends in block ``b`` (``b*n+1 .. (b+1)*n``) only panes of buckets
@@ -162,6 +162,13 @@ def _step_counts(panes: DataFrame, key: str, n: int) -> DataFrame:
     at end ``p+n+1``. Summing these changes in end order gives the count, which
     is constant up to the next change, so each key costs one row per end where
     it is present instead of one per pane and end.
+
+    With ``k``, keys that cannot reach the top ``k`` anywhere in a block are
+    dropped first, exactly: a key present at every end of the block with
+    smallest count ``m`` has at least ``m`` at each end, so the ``k``-th largest
+    of these minima bounds the ``k``-th count at every end from below, and a key
+    whose largest count in the block is below that bound is always outranked.
+    All steps stay inside the partitioning by block.
     """
     bucket = F.floor(F.col("_pane") / n)
     nxt = bucket + 1
@@ -179,6 +186,18 @@ def _step_counts(panes: DataFrame, key: str, n: int) -> DataFrame:
         F.sum("_delta").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
         F.coalesce(F.lead("_pos").over(order), (F.col("window_block") + 1) * n + 1).alias("_next"))
     present = steps.where((F.col("total") > 0) & (F.col("_next") > F.col("_pos")))
+    if k is not None:
+        per_key = Window.partitionBy("window_block", key)
+        covered = F.sum(F.col("_next") - F.col("_pos")).over(per_key) == n
+        floor = F.when(covered, F.min("total").over(per_key)).otherwise(F.lit(0))
+        first = F.row_number().over(per_key.orderBy("_pos")) == 1
+        marked = present.select("*", F.max("total").over(per_key).alias("_max"),
+                                F.when(first, floor).alias("_floor"))
+        ranked = Window.partitionBy("window_block").orderBy(F.desc_nulls_last("_floor")).rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)
+        bound = F.coalesce(F.nth_value("_floor", k).over(ranked), F.lit(0))
+        present = (marked.withColumn("_bound", bound).where(F.col("_max") >= F.col("_bound"))
+                   .drop("_max", "_floor", "_bound"))
     return present.select("window_block", key, "total",
                           F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_end"))
 

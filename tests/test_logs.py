@@ -163,3 +163,15 @@ def test_lines_holding_the_separator_parse_field_by_field(spark):
     assert rows[0]["agent"] == "agent\u0000x" and rows[0]["status"] == "200"
     assert rows[0]["ts"] == rows[2]["ts"] == dt.datetime(2026, 3, 2, 10, 0)
     assert rows[1]["agent"] is None and rows[1]["ts"] is None
+
+
+def test_sliding_top_k_equals_brute_force_on_dense_keys(spark):
+    rnd = random.Random(11)
+    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
+    words = ["the", "the", "the", "and", "and", "of", "to", "a", "in"] + [f"w{i}" for i in range(30)]
+    rows = [(t0 + dt.timedelta(seconds=rnd.randrange(0, 1000)), rnd.choice(words)) for _ in range(1500)]
+    expected = _brute_top(rows, 4)
+    got = sliding_top_k(_events(spark, rows), "ts", 300, 1, "key", 4).collect()
+    actual = sorted((int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.rank, r.key, r.total)
+                    for r in got)
+    assert actual == expected
