@@ -87,16 +87,49 @@ def sliding_sums(df: DataFrame, ts: str, size: str | int, slide: str | int,
     multiple of ``slide``. Output: ``window_start, window_end, *keys, *measures``.
 
     Plan: rows are summed per pane (one slide long) and key, a partial-then-final
-    aggregate. Window ends are grouped into blocks of one window length; a pane
-    feeds at most two blocks, so only pane sums are shuffled, by block. The copy
-    of each pane to its window ends, the sum per window and key, and any ranking
-    partitioned by ``window_block`` then run inside that partitioning with no
-    further shuffle. With ``keep_block`` the ``window_block`` column is kept for
-    such follow-up operators.
+    aggregate. Window ends are grouped into blocks of one window length; the
+    sums over each block's ends are step functions built from the panes entering
+    and leaving (see ``_step_counts``), so only pane sums are shuffled, by
+    block, and each window costs one row per key instead of one per pane. With
+    ``keep_block`` the ``window_block`` column is kept for follow-up operators
+    partitioned by block.
     """
     size_s, slide_us, n = _window_size(size, slide)
-    panes = _pane_sums(df, ts, slide_us, keys, measures)
-    return _windows_from_panes(panes, size_s, slide_us, n, keys, list(measures), keep_block)
+    names = list(measures)
+    panes = _pane_sums(df, ts, slide_us, keys, {**measures, "_rows": F.lit(1)})
+    sums = _step_sums(panes, list(keys), names + ["_rows"], n, "_rows")
+    end_ts = F.timestamp_micros(F.col("_end") * F.lit(slide_us))
+    block = ["window_block"] if keep_block else []
+    return sums.select(
+        *block,
+        (end_ts - F.make_dt_interval(secs=F.lit(size_s))).alias("window_start"),
+        end_ts.alias("window_end"), *keys, *[F.col(m).cast("long").alias(m) for m in names])
+
+
+def _step_sums(panes: DataFrame, keys: list[str], names: list[str], n: int,
+               presence: str) -> DataFrame:
+    """Per block and key, the window sums of ``names`` at every end where ``presence`` > 0."""
+    bucket = F.floor(F.col("_pane") / n)
+    nxt = bucket + 1
+
+    def event(block: Column, pos: Column, sign: int) -> Column:
+        return F.struct(block.alias("window_block"), pos.alias("_pos"),
+                        *[(F.col(m) * sign).alias(m) for m in names])
+    events = panes.select(*keys, F.explode(F.array(
+        event(bucket, F.col("_pane") + 1, 1),
+        event(nxt, nxt * n + 1, 1),
+        event(nxt, F.col("_pane") + n + 1, -1),
+    )).alias("_ev")).select("_ev.*", *keys).repartition("window_block")
+    changes = events.groupBy("window_block", *keys, "_pos").agg(*[F.sum(m).alias(m) for m in names])
+    order = Window.partitionBy("window_block", *keys).orderBy("_pos")
+    running_frame = order.rowsBetween(Window.unboundedPreceding, 0)
+    steps = changes.select(
+        "window_block", *keys, "_pos",
+        *[F.sum(m).over(running_frame).alias(m) for m in names],
+        F.coalesce(F.lead("_pos").over(order), (F.col("window_block") + 1) * n + 1).alias("_next"))
+    present = steps.where((F.col(presence) > 0) & (F.col("_next") > F.col("_pos")))
+    return present.select("window_block", *keys, *names,
+                          F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_end"))
 
 
 # Panes are checked for neighbours within blocks of this many windows.
