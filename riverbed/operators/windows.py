@@ -119,7 +119,7 @@ def _step_sums(panes: DataFrame, keys: list[str], names: list[str], n: int,
         event(bucket, F.col("_pane") + 1, 1),
         event(nxt, nxt * n + 1, 1),
         event(nxt, F.col("_pane") + n + 1, -1),
-    )).alias("_ev")).select("_ev.*", *keys).repartition("window_block")
+    )).alias("_ev")).select("_ev.*", *keys).repartition("window_block", *keys)
     changes = events.groupBy("window_block", *keys, "_pos").agg(*[F.sum(m).alias(m) for m in names])
     order = Window.partitionBy("window_block", *keys).orderBy("_pos")
     running_frame = order.rowsBetween(Window.unboundedPreceding, 0)
@@ -146,15 +146,20 @@ def sliding_top_k(df: DataFrame, ts: str, size: str | int, slide: str | int, key
     Two exact reductions keep the work near one row per window and present key:
 
     * A value seen once in a pane, with no other pane of it closer than one
-      window length, counts 1 in every window containing that pane. All other
-      values of that pane are also in those windows and rank ahead of it when
-      their text is smaller, so it can only make the top ``k`` if it is among
-      the ``k`` smallest values of its own pane; the rest are dropped.
+      window length, counts 1 in every window containing that pane, where it
+      ranks only among the values counting 1 by text; any such value in the
+      window's top ``k`` is also among the ``k`` smallest lone values of its own
+      pane, so each pane keeps only those (a top-k limited before its shuffle).
       Neighbours are looked up within blocks of panes, and a pane near a block
       edge is treated as not lone, which only costs work.
     * Counts are built per window block and key as step functions from the
       panes entering and leaving (``_step_counts``), not by copying every pane
-      to each of its windows.
+      to each of its windows, and keys below a per-block lower bound on the
+      ``k``-th count are dropped.
+
+    Every step is partitioned by key or by (block, key), and every ranking is a
+    top-k limited before its shuffle, so neither a hot value nor a burst of
+    traffic in one time bucket is gathered in a single task.
 
     ``prune_lone=False`` gives the plain plan (every pane copied to its
     windows), kept as the simple reference.
@@ -173,10 +178,12 @@ def sliding_top_k(df: DataFrame, ts: str, size: str | int, slide: str | int, key
     gap_after = F.coalesce(F.lead("_pane").over(neighbours),
                            (lone_block + 1) * block_len + n - 1) - F.col("_pane")
     lone = (F.col("total") == 1) & (gap_before >= n) & (gap_after >= n)
-    text_rank = F.row_number().over(Window.partitionBy("_pane").orderBy(key))
-    kept = (panes.withColumn("_lone", lone).withColumn("_text_rank", text_rank)
-            .where(~F.col("_lone") | (F.col("_text_rank") <= k))
-            .select("_pane", key, "total"))
+    marked = panes.withColumn("_lone", lone)
+    # The k smallest lone values of each pane; the limit is applied before the
+    # shuffle, so a pane holding a large share of the rows never meets in one task.
+    lone_kept = top_k(marked.where("_lone"), ["_pane"], [F.asc(key)], k, "_r")
+    kept = (marked.where(~F.col("_lone")).select("_pane", key, "total")
+            .unionByName(lone_kept.select("_pane", key, "total")))
     counts = _step_counts(kept, key, n, k)
     end_ts = F.timestamp_micros(F.col("_end") * F.lit(slide_us))
     counts = counts.select("window_block",
@@ -201,7 +208,9 @@ def _step_counts(panes: DataFrame, key: str, n: int, k: int | None = None) -> Da
     smallest count ``m`` has at least ``m`` at each end, so the ``k``-th largest
     of these minima bounds the ``k``-th count at every end from below, and a key
     whose largest count in the block is below that bound is always outranked.
-    All steps stay inside the partitioning by block.
+    Steps are partitioned by block and key, so a burst of traffic in one block
+    is spread over many tasks; the bounds are one row per block and are
+    broadcast.
     """
     bucket = F.floor(F.col("_pane") / n)
     nxt = bucket + 1
@@ -211,7 +220,7 @@ def _step_counts(panes: DataFrame, key: str, n: int, k: int | None = None) -> Da
         F.struct(nxt.alias("window_block"), (nxt * n + 1).alias("_pos"), F.col("total").alias("_delta")),
         F.struct(nxt.alias("window_block"), (F.col("_pane") + n + 1).alias("_pos"),
                  (-F.col("total")).alias("_delta")),
-    )).alias("_ev")).select("_ev.*", key).repartition("window_block")
+    )).alias("_ev")).select("_ev.*", key).repartition("window_block", key)
     changes = events.groupBy("window_block", key, "_pos").agg(F.sum("_delta").alias("_delta"))
     order = Window.partitionBy("window_block", key).orderBy("_pos")
     steps = changes.select(
@@ -226,10 +235,13 @@ def _step_counts(panes: DataFrame, key: str, n: int, k: int | None = None) -> Da
         first = F.row_number().over(per_key.orderBy("_pos")) == 1
         marked = present.select("*", F.max("total").over(per_key).alias("_max"),
                                 F.when(first, floor).alias("_floor"))
-        ranked = Window.partitionBy("window_block").orderBy(F.desc_nulls_last("_floor")).rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing)
-        bound = F.coalesce(F.nth_value("_floor", k).over(ranked), F.lit(0))
-        present = (marked.withColumn("_bound", bound).where(F.col("_max") >= F.col("_bound"))
+        floors = marked.where(F.col("_floor").isNotNull()).select("window_block", "_floor")
+        # One row per block of window ends: the size is fixed by the time span, not the data.
+        bounds = (top_k(floors, ["window_block"], [F.desc("_floor")], k, "_r")
+                  .groupBy("window_block")
+                  .agg(F.when(F.count(F.lit(1)) == k, F.min("_floor")).otherwise(0).alias("_bound")))
+        present = (marked.join(F.broadcast(bounds), "window_block", "left")
+                   .where(F.col("_max") >= F.coalesce(F.col("_bound"), F.lit(0)))
                    .drop("_max", "_floor", "_bound"))
     return present.select("window_block", key, "total",
                           F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_end"))
