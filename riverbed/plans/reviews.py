@@ -106,6 +106,7 @@ def enrich_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reviews_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewing customers with no profile row, with their review counts."""
     reviews = flatten_reviews(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    # Counting first leaves one row per customer, however many reviews a hot one has.
+    per_customer = reviews.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     keys = cells_to_profiles(spark, tables_dir).select(F.col("row_key").alias("customer_id"))
-    missing = reviews.join(keys, "customer_id", "left_anti")
-    return missing.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    return per_customer.join(keys, "customer_id", "left_anti")
