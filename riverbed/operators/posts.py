@@ -73,5 +73,7 @@ def running_lengths(posts: DataFrame) -> DataFrame:
 def archive_lines(posts: DataFrame, limit: int) -> DataFrame:
     """Posts of the batches admitted under a quota of ``limit`` posts: ``batch_id, msg_id, line``."""
     admitted = admitted_until_quota(posts, "batch_id", limit).select("batch_id")
-    kept = posts.join(admitted, "batch_id", "left_semi")
+    # Every admitted batch but the last keeps the total at most ``limit``, so at
+    # most ``limit + 1`` batches are admitted: a list small enough to broadcast.
+    kept = posts.join(F.broadcast(admitted), "batch_id", "left_semi")
     return kept.select("batch_id", "msg_id", one_line(F.col("text")).alias("line"))

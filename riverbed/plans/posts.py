@@ -82,7 +82,8 @@ def post_archive_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive with one character per line and the quota counted in characters."""
     chars = explode_chars(posts(spark, tables_dir), "text", keep=["batch_id", "msg_id"])
     admitted = admitted_until_quota(chars, "batch_id", ARCHIVE_LIMIT).select("batch_id")
-    return chars.join(admitted, "batch_id", "left_semi").select("batch_id", "msg_id", "pos", "ch")
+    # At most ARCHIVE_LIMIT + 1 batches are admitted, so the list is broadcast.
+    return chars.join(F.broadcast(admitted), "batch_id", "left_semi").select("batch_id", "msg_id", "pos", "ch")
 
 
 def _post_words(spark: SparkSession, tables_dir: str) -> DataFrame:
