@@ -84,8 +84,13 @@ def with_outcome(df: DataFrame) -> DataFrame:
 
 
 def timed_valid_events(logs: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
-    """Matched lines with a readable request time, with ``ts`` and the requested fields."""
-    parsed = parsed_once(with_log_time(parse_logs(logs, ["time_raw", *fields])))
+    """Matched lines with a readable request time: ``matched``, ``ts`` and the requested fields.
+
+    Only those columns pass the parse-once step, so the raw line is not copied
+    through it and the other input columns are pruned at the scan.
+    """
+    names = list(dict.fromkeys(["matched", "ts", *fields]))
+    parsed = parsed_once(with_log_time(parse_logs(logs, ["time_raw", *fields])).select(*names))
     # A null time_raw means no match, so a non-null time implies a matched line.
     return parsed.where(F.col("ts").isNotNull())
 

@@ -114,6 +114,31 @@ def url_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
             .orderBy(F.desc("total"), F.asc("url")))
 
 
+def status_mix_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers per user agent over the whole log: 2xx, 4xx and 5xx counts and shares, busiest first.
+
+    A client whose share of 4xx or 5xx answers stands out from the rest is
+    probing, misconfigured or hitting a broken path. Only matched lines count.
+    The grouping combines map-side, so an agent holding most of the traffic
+    reaches the shuffle as one row per input partition.
+    """
+    parsed = parse_logs(log_lines(spark, tables_dir), ["status", "agent"]).select("matched", "status", "agent")
+    parsed = parsed_once(parsed).where("matched")
+    code = F.col("status").cast("int")
+    counts = parsed.groupBy("agent").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(code.between(200, 299)).alias("success"),
+        F.count_if(code.between(400, 499)).alias("client_errors"),
+        F.count_if(code.between(500, 599)).alias("server_errors"))
+    requests = F.col("requests").cast("double")
+    return (counts.select(
+        "agent", "requests", "success", "client_errors", "server_errors",
+        (F.col("success") / requests).alias("success_share"),
+        (F.col("client_errors") / requests).alias("client_error_share"),
+        (F.col("server_errors") / requests).alias("server_error_share"))
+        .orderBy(F.desc("requests"), F.asc("agent")))
+
+
 def hourly_failures_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Server failures and all requests per URL and hour of request time, where failures occurred."""
     events = timed_valid_events(log_lines(spark, tables_dir), ["request", "status"])

@@ -83,6 +83,18 @@ FROM (SELECT CASE WHEN matched THEN coalesce(req_tokens[2], '[error]') ELSE 'err
 GROUP BY url ORDER BY total DESC, url
 """
 
+STATUS_MIX_BY_AGENT_SQL = _PARSED_LOGS + """
+SELECT agent, CAST(count(*) AS BIGINT) AS requests,
+  CAST(count_if(code BETWEEN 200 AND 299) AS BIGINT) AS success,
+  CAST(count_if(code BETWEEN 400 AND 499) AS BIGINT) AS client_errors,
+  CAST(count_if(code BETWEEN 500 AND 599) AS BIGINT) AS server_errors,
+  count_if(code BETWEEN 200 AND 299) / count(*) AS success_share,
+  count_if(code BETWEEN 400 AND 499) / count(*) AS client_error_share,
+  count_if(code BETWEEN 500 AND 599) / count(*) AS server_error_share
+FROM (SELECT agent, CAST(status AS INTEGER) AS code FROM parsed WHERE matched)
+GROUP BY agent ORDER BY requests DESC, agent
+"""
+
 
 HOURLY_STATUS_COUNTS_SQL = _PARSED_LOGS + """
 SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start,

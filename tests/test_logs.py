@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riverbed.operators.logs import parse_logs, with_log_time, with_outcome, with_request_record, with_request_url
 from riverbed.operators.sketches import frequent_items
 from riverbed.operators.windows import sliding_sums, sliding_top_k, tumbling
-from riverbed.plans.logs import failure_alarm
+from riverbed.plans.logs import failure_alarm, status_mix_by_agent
 
 # Log lines below are made up for the test.
 GOOD = '10.0.0.1 - u1 [02/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 512 "-" "agent/1"'
@@ -82,6 +82,20 @@ def test_status_classes(spark):
     assert out == ["Other", "Success", "Success", "Other", "Other", "Failure", "Failure", "Other", "Other"]
 
 
+def test_status_mix_by_agent_counts_classes_per_agent(spark, tmp_path):
+    codes = [200, 204, 404, 500, 301]
+    lines = ([GOOD.replace(" 200 ", f" {c} ") for c in codes]
+             + [GOOD.replace('"agent/1"', '"bot/2"').replace(" 200 ", " 503 "),
+                GOOD.replace('"agent/1"', '""'), GOOD, "junk"])
+    _logs(spark, lines).write.parquet(str(tmp_path / "log_lines.parquet"))
+    rows = [r.asDict() for r in status_mix_by_agent(spark, str(tmp_path)).collect()]
+    assert [r["agent"] for r in rows] == ["agent/1", "", "bot/2"]
+    first = rows[0]
+    assert (first["requests"], first["success"], first["client_errors"], first["server_errors"]) == (6, 3, 1, 1)
+    assert first["success_share"] == 0.5 and abs(first["client_error_share"] - 1 / 6) < 1e-12
+    assert rows[2]["server_error_share"] == 1.0 and rows[2]["success"] == 0
+
+
 def test_alarm_states(spark):
     windows = spark.createDataFrame(
         [(dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2, 0, 5), s, f) for s, f in
