@@ -169,6 +169,19 @@ def top_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("window_start", F.col("rank").cast("int"), "ip", "total")
 
 
+def top_referers_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent referers per hour of request time, to see where traffic comes from.
+
+    The referer is taken as written, so ``-`` (no referer: typed-in or direct
+    traffic) ranks like any page. Counts combine map-side and the ranking limit
+    runs before its shuffle, so a dominant referer never gathers in one task.
+    """
+    events = timed_valid_events(log_lines(spark, tables_dir), ["referer"])
+    counts = tumbling(events, "ts", "1 hour", ["referer"])
+    ranked = top_k(counts, ["window_start"], [F.desc("total"), F.asc("referer")], 10)
+    return ranked.select("window_start", F.col("rank").cast("int"), "referer", "total")
+
+
 def approx_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct client addresses per hour (HyperLogLog++, about 1% error)."""
     events = timed_valid_events(log_lines(spark, tables_dir), ["ip"]).where(F.col("ip").isNotNull())

@@ -21,6 +21,7 @@ WITH m AS (
     CASE WHEN matched THEN regexp_extract(value, '{p}', 5) END AS request,
     CASE WHEN matched THEN regexp_extract(value, '{p}', 6) END AS status,
     CASE WHEN matched THEN regexp_extract(value, '{p}', 7) END AS bytes,
+    CASE WHEN matched THEN regexp_extract(value, '{p}', 8) END AS referer,
     CASE WHEN matched THEN regexp_extract(value, '{p}', 9) END AS agent
   FROM m
 ), timed AS (
@@ -95,6 +96,15 @@ FROM (SELECT agent, CAST(status AS INTEGER) AS code FROM parsed WHERE matched)
 GROUP BY agent ORDER BY requests DESC, agent
 """
 
+TOP_REFERERS_HOURLY_SQL = _PARSED_LOGS + """
+SELECT window_start, CAST(rank AS INTEGER) AS rank, referer, total FROM (
+  SELECT window_start, referer, total,
+    row_number() OVER (PARTITION BY window_start ORDER BY total DESC, referer) AS rank
+  FROM (SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, referer, CAST(count(*) AS BIGINT) AS total
+        FROM timed WHERE matched AND ts IS NOT NULL GROUP BY ALL))
+WHERE rank <= 10
+"""
+
 
 HOURLY_STATUS_COUNTS_SQL = _PARSED_LOGS + """
 SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riverbed.operators.logs import parse_logs, with_log_time, with_outcome, with_request_record, with_request_url
 from riverbed.operators.sketches import frequent_items
 from riverbed.operators.windows import sliding_sums, sliding_top_k, tumbling
-from riverbed.plans.logs import failure_alarm, status_mix_by_agent
+from riverbed.plans.logs import failure_alarm, status_mix_by_agent, top_referers_hourly
 
 # Log lines below are made up for the test.
 GOOD = '10.0.0.1 - u1 [02/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 512 "-" "agent/1"'
@@ -96,6 +96,18 @@ def test_status_mix_by_agent_counts_classes_per_agent(spark, tmp_path):
     assert rows[2]["server_error_share"] == 1.0 and rows[2]["success"] == 0
 
 
+def test_top_referers_hourly_keeps_ten_and_breaks_ties_by_text(spark, tmp_path):
+    refs = [f"http://r{i:02d}/" for i in range(12)]
+    lines = ([GOOD.replace('"-"', f'"{r}"') for r in refs] + [GOOD] * 3
+             + [GOOD.replace('"-"', '"http://r05/"'), GOOD.replace("10:00:00", "11:00:00"), "junk"])
+    _logs(spark, lines).write.parquet(str(tmp_path / "log_lines.parquet"))
+    rows = top_referers_hourly(spark, str(tmp_path)).orderBy("window_start", "rank").collect()
+    first = [(r["rank"], r["referer"], r["total"]) for r in rows if r["window_start"].hour == 10]
+    assert first[:2] == [(1, "-", 3), (2, "http://r05/", 2)]
+    assert [r for _, r, _ in first[2:]] == [f"http://r{i:02d}/" for i in (0, 1, 2, 3, 4, 6, 7, 8)]
+    assert [(r["rank"], r["referer"], r["total"]) for r in rows if r["window_start"].hour == 11] == [(1, "-", 1)]
+
+
 def test_alarm_states(spark):
     windows = spark.createDataFrame(
         [(dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2, 0, 5), s, f) for s, f in

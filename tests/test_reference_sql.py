@@ -14,6 +14,7 @@ CASES = [
     (logs.classify_status, ref.CLASSIFY_STATUS_SQL),
     (logs.url_totals, ref.URL_TOTALS_SQL),
     (logs.status_mix_by_agent, ref.STATUS_MIX_BY_AGENT_SQL),
+    (logs.top_referers_hourly, ref.TOP_REFERERS_HOURLY_SQL),
     (logs.hourly_status_counts_table, ref.HOURLY_STATUS_COUNTS_SQL),
     (logs.hourly_traffic, ref.HOURLY_TRAFFIC_SQL),
     (logs.sliding_outcome_counts, ref.SLIDING_OUTCOME_COUNTS_SQL),
