@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import mixing, quality_rules, sharding
+from riverbed.llm import byte_bpe, id_files, mixing, passages, quality_rules, sharding
+from riverbed.session import work_path
 from riverbed.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> bytes:
+    """A vocabulary file of the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def write_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to id files and read back their places and checksums.
+
+    Ids come from the 49k word-level vocabulary; id 2 ends each document.
+    """
+    folder = work_path(spark, "token-ids")
+    manifest = id_files.write_ids(read_table(spark, tables_dir, "documents"), folder,
+                                  tokenizer_file("word_bpe_49k.json").decode(), end_id=2)
+    return id_files.read_ids(manifest, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which sources weigh 3, 1 and 2 in turn.
 
@@ -36,3 +57,19 @@ def judge_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.judge_documents(read_table(spark, tables_dir, "documents"), "source")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept")
+
+
+def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level BPE ids of all documents, decoded again, as counts and digests."""
+    encoded = byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"),
+                                        tokenizer_file("byte_bpe_50k.tiktoken"), decode=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document, those removed as repeats of an earlier passage, and what is kept."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed",
+        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
