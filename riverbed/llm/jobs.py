@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import byte_bpe, id_files, mixing, passages, quality_rules, sharding
+from riverbed.llm import byte_bpe, id_files, mixing, passages, quality_rules, sharding, vector_search, warc
 from riverbed.session import work_path
 from riverbed.sources.tables import read_table
 
@@ -73,3 +73,22 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passages.remove_repeats(docs).select(
         "doc_id", "n_words", "n_removed",
         F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, equal payloads once, and read the archives back with every payload checked."""
+    folder = work_path(spark, "archives")
+    warc.write_archives(warc.mark_revisits(read_table(spark, tables_dir, "pages"),
+                                           "page_id", "url", "html"), folder)
+    records = warc.read_archives(
+        spark, folder, "record_id string, record_type string, refers_to string, "
+        "payload_digest string, payload_bytes long", verify=True)
+    page = lambda column: F.substring_index(column, ":", -1).cast("long")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", page("refers_to").alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id 20 divides."""
+    return vector_search.nearest(read_table(spark, tables_dir, "embeddings"),
+                                 F.col("vec_id") % 20 == 0, 20, "vec_id", "embedding")
