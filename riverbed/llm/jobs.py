@@ -8,7 +8,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import byte_bpe, id_files, mixing, passages, quality_rules, sharding, vector_search, warc
+from riverbed.llm import (
+    byte_bpe,
+    id_files,
+    mixing,
+    passages,
+    quality_model,
+    quality_rules,
+    sharding,
+    vector_search,
+    warc,
+)
 from riverbed.session import work_path
 from riverbed.sources.tables import read_table
 
@@ -92,3 +102,16 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id 20 divides."""
     return vector_search.nearest(read_table(spark, tables_dir, "embeddings"),
                                  F.col("vec_id") % 20 == 0, 20, "vec_id", "embedding")
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of two thirds of the ids.
+
+    The other third, by a checksum of the id, is held out to measure accuracy on.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = quality_model.score_documents(
+        docs, read_table(spark, tables_dir, "labels").filter(~held_out), "quality")
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
