@@ -12,7 +12,9 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +24,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.llm.planes import from_planes, to_planes
+from riverbed.llm.shared import Shared
 from riverbed.llm.storage import filesystem, materialise
 
 MAGIC = b"RBTOKIDS"
 BLOCK_IDS = 1 << 16
-MEMO_WORDS = 300_000
+MEMO_WORDS = 1_000_000
 ENDINGS = b".,;:!?|"
 
+#: Byte-level tokenizers write each byte as a visible character: itself, or one from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(sorted({*range(256)} - VISIBLE))}
+
 
 class WordEncoder:
     """Encodes texts with a word-level BPE tokenizer, each distinct word once.
 
     For tokenizers that drop white space and split words at it, as this one must, the ids of a
-    text are those of its words in turn. Broadcast an instance: the copy in each Python
-    worker then keeps its memo from task to task. The memo is emptied at ``MEMO_WORDS`` words.
+    text are those of its words in turn. Shared with the tasks, the copy in each
+    Python worker keeps its memo from one to the next. The memo is emptied at ``MEMO_WORDS`` words.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -69,7 +76,8 @@ class WordEncoder:
         """Put ``words`` into the memo.
 
         An ASCII word is looked up in lower case and apart from one closing punctuation
-        mark, since the tokenizer lowers case and splits there too.
+        mark, since the tokenizer lowers case and splits there too. What then is one run of
+        small letters goes to the tokenizer's model directly, as nothing is left to normalise.
         """
         if len(self.words) > MEMO_WORDS:
             self.words, self.stems = {}, {}
@@ -83,10 +91,17 @@ class WordEncoder:
                                else (stem,))
             else:
                 parts[word] = (word,)
-        new = list({p for ps in parts.values() for p in ps if p not in self.stems})
-        for stem, found in zip(new, self.tokenizer.encode_batch_fast(
-                [s.decode() for s in new], add_special_tokens=False), strict=True):
-            self.stems[stem] = np.array(found.ids, "<u4").tobytes()
+        new, mixed = {p for ps in parts.values() for p in ps if p not in self.stems}, []
+        for stem in new:
+            text = stem.decode()
+            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                found = self.tokenizer.model.tokenize(stem.decode("latin-1").translate(BYTE_SIGNS))
+                self.stems[stem] = array("I", [t.id for t in found]).tobytes()
+            else:
+                mixed.append(stem)
+        for stem, found in zip(mixed, self.tokenizer.encode_batch_fast(
+                [s.decode() for s in mixed], add_special_tokens=False), strict=True):
+            self.stems[stem] = array("I", found.ids).tobytes()
         for word, ps in parts.items():
             self.words[word] = b"".join(map(self.stems.__getitem__, ps))
 
@@ -163,12 +178,12 @@ def write_ids(docs: DataFrame, path: str, tokenizer_json: str, end_id: int | Non
     row per file: ``shard`` (files in document order), ``file``, ``n_docs`` and ``n_ids``.
     A repeated task writes a file of its own; only files in the manifest count.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer_json))
+    encoder = Shared(docs.sparkSession.sparkContext, WordEncoder(tokenizer_json))
     end = b"" if end_id is None else end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, name = TaskContext.get().partitionId(), None
-        words, out = encoder.value, None
+        words, out = encoder.get(), None
         for batch in batches:
             if out is None:
                 files, folder = filesystem(path)
