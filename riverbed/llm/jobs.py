@@ -12,6 +12,7 @@ from riverbed.llm import (
     byte_bpe,
     id_files,
     mixing,
+    ngram_join,
     passages,
     quality_model,
     quality_rules,
@@ -115,3 +116,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         docs, read_table(spark, tables_dir, "labels").filter(~held_out), "quality")
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-duplicate texts and number of similar texts of every document."""
+    return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
