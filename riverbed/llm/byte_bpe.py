@@ -22,9 +22,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.llm.shared import Shared
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_WORDS = 300_000
-MAX_STATES = 150_000
+MEMO_WORDS = 600_000
+MAX_STATES = 400_000
 MEMO_BYTES = 64
 
 #: A space within a longer run of white space, whose split depends on what follows. White space
@@ -153,7 +155,7 @@ class Transducer:
 
 
 class ByteBpe:
-    """Encodes and decodes texts; broadcast one, and each Python worker keeps its memo."""
+    """Encodes and decodes texts; ``Shared``, each Python worker's copy keeps its memo."""
 
     def __init__(self, ranks_file: bytes, pattern: str = SPLIT_PATTERN):
         self.ranks_file, self.pattern, self.transducer = ranks_file, pattern, None
@@ -237,11 +239,11 @@ def encode_documents(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PA
     ``ids`` holds little-endian unsigned 32-bit integers. With ``decode`` the ids are decoded
     again, into ``decoded``. A null text is empty; other columns are left out.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(ByteBpe(ranks_file, pattern))
+    codec = Shared(docs.sparkSession.sparkContext, ByteBpe(ranks_file, pattern))
     chunk = 1 << 16
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec.value
+        bpe = codec.get()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
