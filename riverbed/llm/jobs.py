@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm import (
@@ -105,16 +105,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  F.col("vec_id") % 20 == 0, 20, "vec_id", "embedding")
 
 
+def held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of the documents that classifiers may learn from."""
+    return read_table(spark, tables_dir, "labels").filter(~held_out())
+
+
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels of two thirds of the ids.
 
     The other third, by a checksum of the id, is held out to measure accuracy on.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = quality_model.score_documents(
-        docs, read_table(spark, tables_dir, "labels").filter(~held_out), "quality")
-    return scored.select("doc_id", held_out.alias("held_out"), "score",
+    scored = quality_model.score_documents(docs, training_labels(spark, tables_dir), "quality")
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

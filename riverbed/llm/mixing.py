@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riverbed.llm.offsets import running_offsets
 from riverbed.llm.storage import materialise
-from riverbed.llm.text import word_count
+from riverbed.llm.text import SPACE, SPACES, let, word_count
 
 BLOCK_WORDS = 128
 BLOCKS_PER_SHARD = 8192
@@ -86,7 +86,7 @@ def draw_slots(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
     slots = runs.withColumn("slot", F.explode(F.sequence(
         F.col("_run"), F.least(F.col("_run") + step, F.col("_slots")) - 1)))
     return slots.select(
-        "_from", "slot", F.pmod(F.xxhash64("_key", "slot"), F.col("_shards")).alias("shard"),
+        "_from", "slot", F.floor(F.col("slot") / F.col("_blocks")).alias("repeat"), F.pmod(F.xxhash64("_key", "slot"), F.col("_shards")).alias("shard"),
         permuted(F.pmod("slot", "_blocks"), F.col("_blocks"), F.col("_key")).alias("_index"))
 
 
@@ -100,7 +100,8 @@ def mix(docs: DataFrame, weights: list[int], share: float, id_col: str = "doc_id
     block index finds the documents behind them. No word is taken more than twice.
 
     Returns three tables: the mix, one row per slot and document in it (``shard``, ``slot``,
-    ``source``, the id, ``first_word`` and ``n_words``, the span of the document taken); the
+    ``repeat``, 0 when a block is first taken, ``source``, the id, and the span of the document
+    taken, ``first_word`` and ``n_words``); the
     documents' sizes; and the sources with ``source_size``, ``weight`` and ``target``.
     A null source is a source of its own; documents without words are in no block. The same
     input and ``seed`` give the same mix.
@@ -121,5 +122,24 @@ def mix(docs: DataFrame, weights: list[int], share: float, id_col: str = "doc_id
     slots = draw_slots(sources, block_words, seed)
     taken = pieces.join(slots, F.col("source").eqNullSafe(F.col("_from"))
                         & (F.col("_block") == F.col("_index")))
-    return (taken.select("shard", "slot", "source", id_col, "first_word", "n_words"),
+    return (taken.select("shard", "slot", "repeat", "source", id_col, "first_word", "n_words"),
             sized, sources)
+
+
+def mixed_texts(docs: DataFrame, taken: DataFrame, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """The documents as the mix has them, ``taken`` being the first table of ``mix``.
+
+    A document has a row for each time that it is taken, with the words taken then and the
+    spaces after them; its other columns stay. Ids must not repeat in ``docs``.
+    """
+    spans = taken.groupBy(F.col(id_col).alias("_id"), "repeat").agg(
+        F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans"),
+        F.sum("n_words").alias("_taken"))
+    text = F.col(text_col)
+    pieces = F.split(F.ltrim(text, F.lit(SPACES)), f"(?<={SPACE})(?!{SPACE})", -1)
+    cut = let(pieces, lambda p: F.array_join(F.flatten(F.transform("_spans", lambda s: F.slice(
+        p, s["first_word"].cast("int") + 1, s["n_words"].cast("int")))), ""))
+    return docs.join(spans, F.col(id_col) == F.col("_id")).withColumn(
+        text_col, F.when(F.col("_taken") == word_count(text), text).otherwise(cut)
+    ).select(docs.columns)

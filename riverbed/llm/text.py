@@ -8,8 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
+SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
-GAP = r"[\x20\x09-\x0D]+"
+GAP = SPACE + "+"
 
 
 def word_count(text: Column) -> Column:
