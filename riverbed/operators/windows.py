@@ -174,9 +174,9 @@ def sliding_top_k(df: DataFrame, ts: str, size: str | int, slide: str | int, key
     lone_block = F.floor(F.col("_pane") / block_len)
     neighbours = Window.partitionBy(key, lone_block).orderBy("_pane")
     gap_before = F.col("_pane") - F.coalesce(F.lag("_pane").over(neighbours),
-                                             lone_block * block_len - n)
+                                             lone_block * block_len - 1)
     gap_after = F.coalesce(F.lead("_pane").over(neighbours),
-                           (lone_block + 1) * block_len + n - 1) - F.col("_pane")
+                           (lone_block + 1) * block_len) - F.col("_pane")
     lone = (F.col("total") == 1) & (gap_before >= n) & (gap_after >= n)
     marked = panes.withColumn("_lone", lone)
     # The k smallest lone values of each pane; the limit is applied before the
