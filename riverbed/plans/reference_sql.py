@@ -180,7 +180,7 @@ CELLS_TO_PROFILES_SQL = """
 WITH cur AS (
   SELECT row_key, qualifier, arg_max(value, version) AS value
   FROM profile_cells
-  WHERE family = 'f1' AND qualifier IN ('name', 'birthdate', 'mail', 'sex', 'username')
+  WHERE family = 'f1'
   GROUP BY row_key, qualifier
 )
 SELECT row_key,
