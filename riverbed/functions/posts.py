@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riverbed.functions.json import one_value
+
 # An ISO-8601 instant: date, T, time with optional fraction, then Z or an offset.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
 
 def message_variant(value: Column) -> Column:
-    return F.try_parse_json(value)
+    """The message as a VARIANT, null unless it is one well-formed JSON value."""
+    return one_value(value)
 
 
 def member_type(doc: Column, path: str) -> Column:

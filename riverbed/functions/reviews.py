@@ -8,10 +8,14 @@ that field only. Validity is checked separately, by parsing into a VARIANT.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riverbed.functions.json import one_value
+
 # The fifteen fields of a review message, all nullable.
 REVIEW_SCHEMA = T.StructType([
     T.StructField("marketplace", T.StringType()),
@@ -42,15 +46,19 @@ def decode(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_review(text: Column) -> Column:
-    """The review struct of a JSON text (see the module notes for bad input)."""
-    return F.from_json(text, REVIEW_SCHEMA, JSON_OPTIONS)
+def parse_review(text: Column, status: Column, fields: Sequence[str] = REVIEW_FIELDS) -> Column:
+    """The review struct of a JSON text with ``fields`` (see the module notes for bad input).
+
+    ``status`` is the text's ``message_status``: a malformed text gives a struct of nulls,
+    whatever could be read of it.
+    """
+    schema = T.StructType([f for f in REVIEW_SCHEMA if f.name in fields])
+    return F.from_json(F.when(status == "malformed", F.lit("{}")).otherwise(text), schema, JSON_OPTIONS)
 
 
 def message_status(text: Column) -> Column:
     """``null``, ``empty`` (empty or white space), ``ok`` (a JSON object) or ``malformed``."""
-    doc = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(one_value(text)).startswith("OBJECT"), F.lit(False))
     return (F.when(text.isNull(), F.lit("null"))
             .when(text.rlike(r"^\s*$"), F.lit("empty"))
             .when(is_object, F.lit("ok"))

@@ -8,8 +8,6 @@ first; a non-empty text made only of spaces has no tokens at all.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,18 +46,29 @@ def one_line(text: Column) -> Column:
 
 
 # Characters that carry meaning in a Java regular expression.
-_REGEX_SPECIAL = re.compile(r"([\\.^$|?*+()\[\]{}])")
-
-
-def regex_literal(text: str) -> str:
-    """Escape ``text`` so that a Java regex matches it literally."""
-    return _REGEX_SPECIAL.sub(r"\\\1", text)
+REGEX_SPECIAL = r"([\\.^$|?*+()\[\]{}])"
 
 
 # A word boundary for keyword matching: a letter, a digit or an underscore.
 WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
-def whole_word_pattern(term: str) -> str:
+def whole_word_pattern(term: Column) -> Column:
     """Java regex matching ``term`` case-insensitively as a whole word."""
-    return f"(?iu)(?<!{WORD_CHAR}){regex_literal(term)}(?!{WORD_CHAR})"
+    literal = F.regexp_replace(term, REGEX_SPECIAL, r"\\$1")
+    return F.concat(F.lit(f"(?iu)(?<!{WORD_CHAR})"), literal, F.lit(f"(?!{WORD_CHAR})"))
+
+
+def folded(text: Column) -> Column:
+    """``text`` with letters that differ only in case made equal, as ``(?iu)`` compares them."""
+    return F.translate(F.lower(F.upper(text)), "\u0307", "")
+
+
+def search_keys(text: Column) -> Column:
+    """Folded word runs of ``text`` and then its other visible characters, one by one.
+
+    A text that mentions a term as a whole word has the term's first key among its own.
+    """
+    runs = F.regexp_extract_all(folded(text), F.lit(f"({WORD_CHAR}+)"), 1)
+    signs = F.split(F.regexp_replace(text, r"[\p{L}\p{N}_\s]+", ""), "")
+    return F.array_remove(F.concat(runs, signs), "")

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.functions.posts import message_variant, post_fields
+from riverbed.functions.posts import member_type, message_variant, post_fields
 from riverbed.operators.common import parsed_once
-from riverbed.functions.text import one_line, utf16_length, whole_word_pattern
+from riverbed.functions.text import one_line, search_keys, utf16_length, whole_word_pattern
 from riverbed.operators.running import admitted_until_quota, running
 
-# A tracked-term list is configuration; past this size a per-term pattern is the wrong tool.
-MAX_TERMS = 1000
-
 
 def parse_posts(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Posts of a feed: ``msg_id, batch_id, arrival_ts, id, ts, text`` (and ``value`` if asked).
@@ -28,25 +25,50 @@ def parse_posts(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
     return parsed_once(parsed).where("is_post").drop("is_post")
 
 
-def load_terms(terms: DataFrame, max_terms: int = MAX_TERMS) -> list[tuple[int, str]]:
-    """The tracked terms as ``(term_id, term)`` pairs, refusing lists over ``max_terms``."""
-    rows = terms.select("term_id", "term").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"more than {max_terms} tracked terms")
-    return sorted((r.term_id, r.term) for r in rows if r.term is not None)
+def post_events(messages: DataFrame) -> DataFrame:
+    """Posts with an id, and delete notices: ``id, msg_id, arrival_ts, ts, text, deleted``.
 
+    A notice is one JSON object whose member ``delete`` is an object with an integer ``id``.
+    """
+    fields = post_fields(F.col("_doc"))
+    notice = F.when(member_type(F.col("_doc"), "$.delete").startswith("OBJECT")
+                    & (member_type(F.col("_doc"), "$.delete.id") == "BIGINT"),
+                    F.variant_get("_doc", "$.delete.id", "bigint"))
+    docs = messages.withColumn("_doc", message_variant(F.col("value")))
+    parsed = parsed_once(docs.select("msg_id", "arrival_ts", notice.alias("gone"),
+                                     *[expr.alias(name) for name, expr in fields.items()]))
+    posts = parsed.where("is_post AND id IS NOT NULL").select(
+        "id", "msg_id", "arrival_ts", "ts", "text", F.lit(False).alias("deleted"))
+    notices = parsed.where("gone IS NOT NULL").select(
+        F.col("gone").alias("id"), "msg_id", "arrival_ts", F.lit(None).cast("timestamp").alias("ts"),
+        F.lit(None).cast("string").alias("text"), F.lit(True).alias("deleted"))
+    return posts.unionByName(notices)
+
+
+def mentions(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row per post and term that its text mentions as a whole word, in any case.
+
+    Columns: those of the post, ``term_id`` and ``term``. The list of terms may have any length:
+    posts meet terms by a word (or sign) both have, and only these pairs are matched
+    against the whole term. Terms without a visible character match nothing.
+    """
+    keyed_terms = terms.where(F.col("term").isNotNull()).select(
+        "term_id", "term", whole_word_pattern(F.col("term")).alias("_pattern"),
+        F.get(search_keys(F.col("term")), F.lit(0)).alias("_key"))
+    keyed_posts = posts.withColumn("_key", F.explode(F.array_distinct(search_keys(F.col("text")))))
+    return (keyed_posts.join(keyed_terms, "_key")
+            .where(F.rlike(F.col("text"), F.col("_pattern"))).drop("_key", "_pattern"))
 
-def with_term_ids(posts: DataFrame, terms: list[tuple[int, str]], text: str = "text") -> DataFrame:
-    """Add ``term_ids``: ascending ids of the terms the text mentions as whole words, any case."""
-    hits = [F.when(F.col(text).rlike(whole_word_pattern(term)), F.lit(term_id))
-            for term_id, term in terms]
-    ids = F.array_distinct(F.array_compact(F.array(*hits))) if hits else F.array()
-    return posts.withColumn("term_ids", F.array_sort(ids.cast("array<int>")))
 
+def track(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Posts mentioning at least one term, with ``term_ids``: the ids ascending, each once.
 
-def track(posts: DataFrame, terms: list[tuple[int, str]]) -> DataFrame:
-    """Posts mentioning at least one term, with their ``term_ids``."""
-    return with_term_ids(posts, terms).where(F.size("term_ids") > 0)
+    ``msg_id`` must be unique in ``posts``.
+    """
+    others = [c for c in posts.columns if c != "msg_id"]
+    return mentions(posts, terms).groupBy("msg_id").agg(
+        *[F.any_value(c).alias(c) for c in others],
+        F.sort_array(F.collect_set("term_id")).alias("term_ids"))
 
 
 def batch_figures(posts: DataFrame) -> DataFrame:
@@ -70,10 +92,18 @@ def running_lengths(posts: DataFrame) -> DataFrame:
         F.col("running_max_length").alias("max_length"))
 
 
+def admitted_posts(posts: DataFrame, units: Column, limit: int) -> DataFrame:
+    """Posts of the batches admitted under a quota of ``limit`` units, ``units`` counting a post's.
+
+    Batches are admitted in order, so the archive is all posts up to the last one, and the
+    second read of the feed can stop there.
+    """
+    per_batch = posts.groupBy("batch_id").agg(F.sum(units).alias("n_units")).where("n_units > 0")
+    last = admitted_until_quota(per_batch, "batch_id", limit).agg(F.max("batch_id")).first()[0]
+    return posts.where(F.col("batch_id") <= F.lit(last))
+
+
 def archive_lines(posts: DataFrame, limit: int) -> DataFrame:
     """Posts of the batches admitted under a quota of ``limit`` posts: ``batch_id, msg_id, line``."""
-    admitted = admitted_until_quota(posts, "batch_id", limit).select("batch_id")
-    # Every admitted batch but the last keeps the total at most ``limit``, so at
-    # most ``limit + 1`` batches are admitted: a list small enough to broadcast.
-    kept = posts.join(F.broadcast(admitted), "batch_id", "left_semi")
+    kept = admitted_posts(posts, F.lit(1), limit)
     return kept.select("batch_id", "msg_id", one_line(F.col("text")).alias("line"))

@@ -49,13 +49,12 @@ def running(df: DataFrame, order: str, measures: Mapping[str, str], include_curr
     return out.withColumns(cols).drop("_block", *[f"_before_{n}" for n in measures])
 
 
-def admitted_until_quota(units: DataFrame, batch: str, limit: int) -> DataFrame:
-    """Batches admitted in ascending order while the units of earlier ones total at most ``limit``.
+def admitted_until_quota(per_batch: DataFrame, batch: str, limit: int) -> DataFrame:
+    """Batches admitted in ascending order while the ``n_units`` of earlier ones total at most ``limit``.
 
     The first refused batch ends admission, so the result is a prefix of the
     batches holding at least one unit. Output: ``batch, n_units``.
     """
-    per_batch = units.groupBy(batch).agg(F.count(F.lit(1)).alias("n_units"))
     with_before = running(per_batch, batch, {"n_units": "sum"}, include_current=False)
     return (with_before.where(F.coalesce(F.col("running_n_units"), F.lit(0)) <= limit)
             .select(batch, "n_units"))

@@ -21,6 +21,7 @@ from riverbed.operators.logs import (
     with_request_record,
     with_request_url,
 )
+from riverbed.operators import visits
 from riverbed.operators.common import parsed_once
 from riverbed.operators.sketches import frequent_items
 from riverbed.operators.windows import sliding_sums, sliding_top_k, top_k, tumbling
@@ -193,7 +194,7 @@ def approx_distinct_clients_hourly(spark: SparkSession, tables_dir: str) -> Data
 def approx_url_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URLs with at least 1% of requests, counts within 0.1% of all requests, bounded memory."""
     urls = request_urls(spark, tables_dir)
-    return frequent_items(urls, "url", support=0.01, error=0.001).withColumnRenamed("item", "url")
+    return frequent_items(urls, "url", support=0.01).withColumnRenamed("item", "url")
 
 
 def top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,3 +286,22 @@ def hourly_status_counts_table(spark: SparkSession, tables_dir: str) -> DataFram
     """Requests per status and hour of request time, ordered by window then status."""
     events = timed_valid_events(log_lines(spark, tables_dir), ["status"])
     return tumbling(events, "ts", "1 hour", ["status"]).orderBy("window_start", "status")
+
+
+def client_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each client, closed by half an hour of silence, with their length and entry page."""
+    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["ip", "request", "time_raw"]),
+                           honor_offset=True)
+    requests = parsed.select("line_id", "matched", "ip", "ts",
+                             record_url(F.col("matched"), F.col("request")).alias("url"))
+    usable = parsed_once(requests).where("matched AND ip IS NOT NULL AND ts IS NOT NULL")
+    return visits.client_visits(usable.dropDuplicates(["line_id"]))
+
+
+def log_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of failure alarms with their length, peak, failed requests and most failing URL."""
+    parsed = parse_logs(log_lines(spark, tables_dir), ["request", "status"])
+    failures = parsed_once(with_outcome(parsed).select(
+        "arrival_ts", "outcome", record_url(F.col("matched"), F.col("request")).alias("url")))
+    alarms = log_alarm(spark, tables_dir).where("state = 'ALARM'").select("window_end", "failures")
+    return visits.log_incidents(alarms, failures.where("outcome = 'Failure'"))

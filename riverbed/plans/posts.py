@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.text import code_points, utf16_length
 from riverbed.operators.posts import (
+    admitted_posts,
     archive_lines,
     batch_figures,
-    load_terms,
+    mentions,
     parse_posts as parse_feed,
     running_lengths,
     track,
 )
 from riverbed.operators.text import explode_chars, tokenize
-from riverbed.operators.running import admitted_until_quota
 from riverbed.operators.windows import sliding_top_k, top_k, tumbling
 from riverbed.sources.tables import read_table
 
@@ -36,8 +36,8 @@ def posts(spark: SparkSession, tables_dir: str, keep_raw: bool = False) -> DataF
     return parse_feed(read_table(spark, tables_dir, "post_messages"), keep_raw)
 
 
-def terms(spark: SparkSession, tables_dir: str) -> list[tuple[int, str]]:
-    return load_terms(read_table(spark, tables_dir, "tracked_terms"))
+def terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "tracked_terms")
 
 
 def parse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,10 +80,8 @@ def post_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_archive_chars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive with one character per line and the quota counted in characters."""
-    chars = explode_chars(posts(spark, tables_dir), "text", keep=["batch_id", "msg_id"])
-    admitted = admitted_until_quota(chars, "batch_id", ARCHIVE_LIMIT).select("batch_id")
-    # At most ARCHIVE_LIMIT + 1 batches are admitted, so the list is broadcast.
-    return chars.join(F.broadcast(admitted), "batch_id", "left_semi").select("batch_id", "msg_id", "pos", "ch")
+    kept = admitted_posts(posts(spark, tables_dir), code_points(F.col("text")), ARCHIVE_LIMIT)
+    return explode_chars(kept, "text", keep=["batch_id", "msg_id"]).select("batch_id", "msg_id", "pos", "ch")
 
 
 def _post_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,10 +115,5 @@ def track_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_mentions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts mentioning each tracked term per hour of posting time."""
-    tracked = terms(spark, tables_dir)
-    mentions = track(posts(spark, tables_dir), tracked).select(
-        "ts", F.explode("term_ids").alias("term_id"))
-    hourly = tumbling(mentions, "ts", "1 hour", ["term_id"], {"posts": F.count(F.lit(1))})
-    names = F.create_map(*[x for term_id, term in tracked for x in (F.lit(term_id), F.lit(term))])
-    return hourly.select("window_start", "window_end", F.col("term_id").cast("int"),
-                         names[F.col("term_id")].alias("term"), "posts")
+    found = mentions(posts(spark, tables_dir), terms(spark, tables_dir))
+    return tumbling(found, "ts", "1 hour", ["term_id", "term"], {"posts": F.count(F.lit(1))})

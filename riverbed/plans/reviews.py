@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.reviews import decode
+from riverbed.functions.reviews import decode, message_status
 from riverbed.operators.profiles import cells_to_rows, lookup, scan_range
 from riverbed.operators.reviews import average_rating as mean_rating
-from riverbed.operators.reviews import enrich, flatten, hourly_ratings, rating_summary, with_review
+from riverbed.operators.reviews import enrich, flatten, hourly_ratings, nest, rating_summary, with_review
 from riverbed.operators.windows import top_k, tumbling
 from riverbed.sources.tables import read_table
 
@@ -38,7 +38,8 @@ def decode_review_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_message_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message with its status: ok, malformed, empty or null."""
-    return with_review(messages(spark, tables_dir)).select("topic", "partition", "offset", "status")
+    return messages(spark, tables_dir).select("topic", "partition", "offset",
+                                              message_status(decode(F.col("value"))).alias("status"))
 
 
 def flatten_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,34 +49,35 @@ def flatten_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def average_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean star rating over all messages, half-up to two decimals."""
-    return mean_rating(with_review(messages(spark, tables_dir)))
+    return mean_rating(with_review(messages(spark, tables_dir), ["star_rating"], []))
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed reviews per star rating value, unusable ratings under null."""
-    return flatten_reviews(spark, tables_dir).groupBy("star_rating").agg(
+    return flatten(messages(spark, tables_dir), ["star_rating"]).groupBy("star_rating").agg(
         F.count(F.lit(1)).alias("total"))
 
 
 def average_rating_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews, ratings and mean rating of every product."""
-    reviews = flatten_reviews(spark, tables_dir).where(F.col("product_id").isNotNull())
+    reviews = flatten(messages(spark, tables_dir), ["product_id", "star_rating"]).where(
+        F.col("product_id").isNotNull())
     return rating_summary(reviews, ["product_id"])
 
 
 def average_rating_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rating and review count per hour of review time."""
-    return hourly_ratings(flatten_reviews(spark, tables_dir))
+    return hourly_ratings(flatten(messages(spark, tables_dir), ["star_rating", "review_date"]))
 
 
 def hourly_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews per product category and hour of review time."""
-    return tumbling(flatten_reviews(spark, tables_dir), "review_date", "1 hour", ["product_category"])
+    return tumbling(flatten(messages(spark, tables_dir), ["product_category", "review_date"]), "review_date", "1 hour", ["product_category"])
 
 
 def top_products_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most reviewed products of each UTC day."""
-    reviews = flatten_reviews(spark, tables_dir).where(
+    reviews = flatten(messages(spark, tables_dir), ["product_id", "review_date"]).where(
         F.col("review_date").isNotNull() & F.col("product_id").isNotNull())
     day = F.date_from_unix_date(F.floor(F.unix_seconds("review_date") / 86400).cast("int"))
     counts = reviews.groupBy(day.alias("day"), "product_id").agg(F.count(F.lit(1)).alias("total"))
@@ -103,9 +105,14 @@ def enrich_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich(flatten_reviews(spark, tables_dir), cells_to_profiles(spark, tables_dir))
 
 
+def review_customer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every well-formed review and its customer's profile as two nested records."""
+    return nest(enrich_reviews(spark, tables_dir))
+
+
 def reviews_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviewing customers with no profile row, with their review counts."""
-    reviews = flatten_reviews(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    reviews = flatten(messages(spark, tables_dir), ["customer_id"]).where(F.col("customer_id").isNotNull())
     # Counting first leaves one row per customer, however many reviews a hot one has.
     per_customer = reviews.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     keys = cells_to_profiles(spark, tables_dir).select(F.col("row_key").alias("customer_id"))

@@ -53,6 +53,16 @@ TRACKED_TERMS = T.StructType([
     T.StructField("added_ts", T.TimestampType()),
 ])
 
+PROFILE_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("row_key", T.StringType()),
+    T.StructField("family", T.StringType()),
+    T.StructField("qualifier", T.StringType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 SCHEMAS = {
     "log_lines": LOG_LINES,
     "review_messages": REVIEW_MESSAGES,
@@ -60,6 +70,7 @@ SCHEMAS = {
     "post_messages": POST_MESSAGES,
     "text_lines": TEXT_LINES,
     "tracked_terms": TRACKED_TERMS,
+    "profile_changes": PROFILE_CHANGES,
 }
 
 

@@ -9,18 +9,20 @@ running. Restarting any job with the same checkpoint reads only new input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.functions.text import one_line
-from riverbed.operators.logs import parse_logs, timed_valid_events, with_log_time, with_request_record
-from riverbed.operators.posts import parse_posts, track
+from riverbed.operators.logs import parse_logs, timed_valid_events, with_outcome, with_request_record
+from riverbed.operators.posts import batch_figures, parse_posts, post_events, track
 from riverbed.operators.profiles import cells_to_rows
+from riverbed.operators.running import admitted_until_quota, running
 from riverbed.operators.reviews import average_rating, enrich, flatten, hourly_ratings, with_review
 from riverbed.operators.text import explode_chars
-from riverbed.operators.windows import tumbling
-from riverbed.streaming.sinks import append_parquet, latest_snapshot, per_batch
+from riverbed.operators.windows import top_k, tumbling
+from riverbed.streaming.sinks import append_parquet, per_batch
+from riverbed.streaming.tables import keep_newest, latest_snapshot, newest_version, write_version
 
 
 def land(stream: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -82,18 +84,26 @@ def agent_counts_per_batch(lines: DataFrame, output: str, checkpoint: str, sql:
         F.col("agent_text").alias("agent"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         result = batch.sparkSession.sql(sql, requests=batch)
         result.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
     return per_batch(records, handle, checkpoint, trigger)
 
 
-def relay_messages(feed: DataFrame, terms: list[tuple[int, str]]) -> DataFrame:
-    """Raw messages mentioning a tracked term, as topic records: null ``key``, original ``value`` bytes."""
-    tracked = track(parse_posts(feed, keep_raw=True), terms)
-    return tracked.select(F.lit(None).cast("binary").alias("key"),
-                          F.col("value").cast("binary").alias("value"))
+def relay_messages(feed: DataFrame, terms: DataFrame, output: str, checkpoint: str,
+                   trigger: str | None = None, options: dict[str, str] | None = None) -> StreamingQuery:
+    """Forward raw messages that mention a tracked term: null ``key``, original ``value`` bytes.
+
+    With ``options`` for the Kafka connector, ``output`` is a topic; without, each micro-batch
+    goes to ``output/batch_id=N`` as Parquet with the same two columns.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = track(batch, terms).select(F.lit(None).cast("binary").alias("key"),
+                                             F.col("value").cast("binary").alias("value"))
+        if options:
+            records.write.format("kafka").options(**options).option("topic", output).save()
+        else:
+            records.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+    return per_batch(parse_posts(feed, keep_raw=True), handle, checkpoint, trigger)
 
 
 def enrich_with_live_profiles(messages: DataFrame, load_cells, output: str, checkpoint: str,
@@ -114,56 +124,50 @@ def enrich_with_live_profiles(messages: DataFrame, load_cells, output: str, chec
 
 def archive_posts(feed: DataFrame, root: str, ledger: str, checkpoint: str, limit: int = 1000,
                   unit: str = "post", trigger: str | None = None) -> StreamingQuery:
-    """Write each micro-batch's posts as text under ``root/batch_id=N`` until the quota is passed.
-
-    A batch is written whole when the posts (or characters, ``unit="char"``)
-    saved by earlier batches total at most ``limit``; the archive then has one
-    post (or one character) per line, line breaks replaced by spaces. The ledger
-    of saved counts per batch is a Parquet folder, so the running total survives
-    restarts; a replayed batch overwrites its own folder and ledger entry. The
-    first refused batch closes the archive (``archive_closed``), and later
-    batches write nothing; ``stop_when_closed`` ends the query from the caller.
+    """Write posts as text under ``root/batch_id=N``, feed batch by feed batch, up to a quota.
+
+    A feed batch is saved whole when the posts (or characters, ``unit="char"``) of those saved
+    before it total at most ``limit``; the archive then has one post (or one character) per
+    line, line breaks replaced by spaces. The first batch refused closes the archive
+    (``archive_closed``), and later ones write nothing; ``stop_when_closed`` ends the query.
+
+    A feed batch must arrive within one trigger. The ledger notes what each trigger saved, so
+    the quota survives restarts, and a replayed trigger rewrites its own folders and entry.
     """
-    posts = parse_posts(feed)
+    size = F.length("text") if unit == "char" else F.lit(1)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if unit == "char":
-            rows = explode_chars(batch, "text", keep=["batch_id", "msg_id"]).select(
-                F.col("ch").alias("line"))
-        else:
-            rows = batch.select(one_line(F.col("text")).alias("line"))
-        rows = rows.persist()
-        n = rows.count()
-        if n:
-            saved = _saved_before(spark, ledger, batch_id)
-            if saved is None or saved > limit:
-                spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
-                    f"{ledger}/closed")
-            else:
-                rows.write.mode("overwrite").text(f"{root}/batch_id={batch_id}")
-                spark.createDataFrame([(batch_id, n)], "batch long, units long").write.mode(
-                    "overwrite").parquet(f"{ledger}/entries/batch={batch_id}")
-        rows.unpersist()
-    return per_batch(posts, handle, checkpoint, trigger)
-
-
-def _saved_before(spark, ledger: str, batch_id: int) -> int | None:
-    """Units saved by batches before ``batch_id``; None once the archive is closed."""
-    if archive_closed(spark, ledger):
+    def handle(batch: DataFrame, trigger_id: int) -> None:
+        entries = ledger_entries(batch.sparkSession, ledger, trigger_id)
+        if entries is not None and entries.where("NOT saved").head(1):
+            return
+        before = 0 if entries is None else entries.agg(F.sum("n_units")).first()[0] or 0
+        posts = batch.persist()
+        sizes = posts.groupBy("batch_id").agg(F.sum(size).cast("long").alias("n_units")).where("n_units > 0")
+        admitted = admitted_until_quota(sizes, "batch_id", limit - before).select(
+            "batch_id", F.lit(True).alias("saved"))
+        kept = posts.join(admitted, "batch_id", "left_semi")
+        lines = (explode_chars(kept, "text", keep=["batch_id"]).select("batch_id", one_line(F.col("ch")).alias("line"))
+                 if unit == "char" else kept.select("batch_id", one_line(F.col("text")).alias("line")))
+        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").text(root))
+        write_version(sizes.join(admitted, "batch_id", "left").select(
+            "batch_id", "n_units", F.coalesce("saved", F.lit(False)).alias("saved")), ledger, trigger_id)
+        posts.unpersist()
+    return per_batch(parse_posts(feed), handle, checkpoint, trigger)
+
+
+def ledger_entries(spark: SparkSession, ledger: str, before: int | None = None) -> DataFrame | None:
+    """All that triggers (those under ``before``) noted in a ledger; None if nothing yet."""
+    if newest_version(ledger, before) is None:
         return None
-    try:
-        entries = spark.read.parquet(f"{ledger}/entries")
-    except Exception:
-        return 0
-    return entries.where(F.col("batch") < batch_id).agg(F.sum("units")).first()[0] or 0
+    entries = spark.read.parquet(ledger)
+    return entries if before is None else entries.where(F.col("version") < before)
 
 
-def archive_closed(spark, ledger: str) -> bool:
-    try:
-        return spark.read.parquet(f"{ledger}/closed").limit(1).count() > 0
-    except Exception:
-        return False
+def archive_closed(spark: SparkSession, ledger: str) -> bool:
+    """Whether a batch has been refused."""
+    entries = ledger_entries(spark, ledger)
+    return entries is not None and bool(entries.where("NOT saved").head(1))
 
 
 def stop_when_closed(query: StreamingQuery, ledger: str, poll_seconds: float = 1.0) -> None:
@@ -202,8 +206,6 @@ def sliding_top_k_stream(stream: DataFrame, ts: str, key: str, output: str, chec
     they are ranked (count descending, then value) and written to
     ``output/batch_id=N``, overwritten on replay.
     """
-    from riverbed.operators.windows import top_k
-
     counts = _pane_window_sums(stream, ts, [key], {"total": F.lit(1)}, size, slide, lateness)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -224,7 +226,6 @@ def failure_alarm_stream(lines: DataFrame, ts: str, table: str, checkpoint: str,
     ``ts`` is the arrival time of the lines, for instance the Kafka message time
     or ``_metadata.file_modification_time`` of a folder stream.
     """
-    from riverbed.operators.logs import with_outcome
     from riverbed.plans.logs import failure_alarm
 
     labelled = with_outcome(parse_logs(lines, ["status"]))
@@ -243,8 +244,6 @@ def post_length_ledger(feed: DataFrame, ledger: str, checkpoint: str,
     Entries go to ``ledger/trigger=N`` and are overwritten on replay, so the
     running figures rebuilt by ``running_lengths_from_ledger`` survive restarts.
     """
-    from riverbed.operators.posts import batch_figures
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_figures(batch).write.mode("overwrite").parquet(f"{ledger}/trigger={batch_id}")
     return per_batch(parse_posts(feed), handle, checkpoint, trigger)
@@ -252,8 +251,6 @@ def post_length_ledger(feed: DataFrame, ledger: str, checkpoint: str,
 
 def running_lengths_from_ledger(spark, ledger: str) -> DataFrame:
     """Running count, total, mean and maximum post length after each feed batch, from the ledger."""
-    from riverbed.operators.running import running
-
     entries = spark.read.parquet(ledger).groupBy("batch_id").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_chars").alias("n_chars"),
         F.max("max_length").alias("max_length"))
@@ -268,9 +265,41 @@ def running_lengths_from_ledger(spark, ledger: str) -> DataFrame:
 def preview_posts(feed: DataFrame, checkpoint: str, rows: int = 10,
                   trigger: str | None = None) -> StreamingQuery:
     """Print, for each micro-batch, the ``rows`` lowest-id posts of every feed batch in it."""
-    from riverbed.operators.windows import top_k
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         shown = top_k(batch, ["batch_id"], [F.asc("msg_id")], rows).select("batch_id", "msg_id", "text")
         shown.orderBy("batch_id", "msg_id").show(truncate=False)
     return per_batch(parse_posts(feed), handle, checkpoint, trigger)
+
+
+def latest_reviews(messages: DataFrame, table: str, checkpoint: str,
+                   trigger: str | None = None) -> StreamingQuery:
+    """Keep each review once, in the form of its latest message; reviews without an id are left out.
+
+    The table also holds the message's ``timestamp``, ``topic``, ``partition`` and ``offset``.
+    """
+    order = ["timestamp", "topic", "partition", "offset"]
+    reviews = flatten(messages, keep=order).where(F.col("review_id").isNotNull())
+    return keep_newest(reviews, ["review_id"], order, table, checkpoint, trigger=trigger)
+
+
+def current_posts(feed: DataFrame, table: str, checkpoint: str,
+                  trigger: str | None = None) -> StreamingQuery:
+    """Keep the newest delivery of every post, and a row with ``deleted`` for every delete notice.
+
+    A deletion outranks all deliveries, whether they arrive before or after it.
+    """
+    events = post_events(feed)
+    return keep_newest(events, ["id"], ["deleted", "msg_id"], table, checkpoint, trigger=trigger)
+
+
+def profile_sync(changes: DataFrame, cells: DataFrame, table: str, checkpoint: str,
+                 trigger: str | None = None) -> StreamingQuery:
+    """Apply cell changes to the profile store; a row with a null ``value`` is a deleted cell.
+
+    The highest version decides; on equal versions a change beats a stored cell, and a later
+    change an earlier one.
+    """
+    columns = ["row_key", "family", "qualifier", "version", "value", "change_id"]
+    stored = cells.withColumn("change_id", F.lit(None).cast("long")).select(columns)
+    return keep_newest(changes.select(columns), ["row_key", "family", "qualifier"],
+                       ["version", "change_id"], table, checkpoint, initial=stored, trigger=trigger)

@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def _trigger(writer, trigger: str | None):
-    if trigger is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)
+def start(writer: DataStreamWriter, trigger: str | None) -> StreamingQuery:
+    """Start the query: on all available input and then stop, or every ``trigger``."""
+    timed = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return timed.start()
 
 
 def append_parquet(stream: DataFrame, path: str, checkpoint: str,
@@ -27,24 +27,14 @@ def append_parquet(stream: DataFrame, path: str, checkpoint: str,
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer, trigger).start()
-
-
-def latest_snapshot(stream: DataFrame, path: str, checkpoint: str, mode: str = "complete",
-                    trigger: str | None = None) -> StreamingQuery:
-    """Re-emit the whole result after every trigger, replacing the previous snapshot at ``path``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    writer = (stream.writeStream.outputMode(mode).foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return start(writer, trigger)
 
 
 def per_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
               trigger: str | None = None) -> StreamingQuery:
     """Run ``handle(batch, batch_id)`` on every micro-batch."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return start(writer, trigger)
 
 
 def to_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str,
@@ -52,7 +42,7 @@ def to_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str,
     """Publish ``key``/``value`` rows to a Kafka topic (needs the Kafka connector on the classpath)."""
     writer = (stream.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("topic", topic).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return start(writer, trigger)
 
 
 def preview(stream: DataFrame, rows: int = 20, mode: str = "append",
@@ -60,7 +50,7 @@ def preview(stream: DataFrame, rows: int = 20, mode: str = "append",
     """Print each trigger's rows (the whole result in complete mode) to the console."""
     writer = (stream.writeStream.format("console").outputMode(mode)
               .option("numRows", rows).option("truncate", "false"))
-    return _trigger(writer, trigger).start()
+    return start(writer, trigger)
 
 
 def finish(query: StreamingQuery) -> None:

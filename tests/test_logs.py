@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.logs import parse_logs, with_log_time, with_outcome, with_request_record, with_request_url
 from riverbed.operators.sketches import frequent_items
+from riverbed.operators.visits import client_visits, log_incidents
 from riverbed.operators.windows import sliding_sums, sliding_top_k, tumbling
 from riverbed.plans.logs import failure_alarm, status_mix_by_agent, top_referers_hourly
 
@@ -167,12 +168,22 @@ def test_sliding_top_k_equals_brute_force(spark):
         assert actual == expected
 
 
+def test_sliding_top_k_is_exact_around_midnight(spark):
+    """More single values than places on either side of a day's end."""
+    midnight = dt.datetime(2026, 3, 3, 0, 0, 0)
+    rows = [(midnight + dt.timedelta(seconds=side * (1 + i % 7)), f"{name}{i:02d}")
+            for side, name in ((-1, "z"), (1, "a"), (1, "z")) for i in range(25)]
+    got = sliding_top_k(_events(spark, rows), "ts", 300, 1, "key", 3).collect()
+    assert sorted((int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.rank, r.key, r.total)
+                  for r in got) == _brute_top(rows, 3)
+
+
 def test_frequent_items_bounds_on_skewed_data(spark):
     rnd = random.Random(3)
     values = ["hot"] * 3000 + [f"m{i % 40}" for i in range(2000)] + [f"u{rnd.randrange(10 ** 9)}" for _ in range(4000)]
     rnd.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "url string").repartition(6)
-    got = {r.item: r.est_total for r in frequent_items(df, "url", 0.01, 0.001).collect()}
+    got = {r.item: r.est_total for r in frequent_items(df, "url", 0.01).collect()}
     truth = pd.Series(values).value_counts()
     n = len(values)
     for item, count in truth.items():
@@ -201,3 +212,26 @@ def test_sliding_top_k_equals_brute_force_on_dense_keys(spark):
     actual = sorted((int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.rank, r.key, r.total)
                     for r in got)
     assert actual == expected
+
+
+def test_visits_split_after_silence_and_cross_slots(spark):
+    t0 = dt.datetime(2026, 3, 2, 23, 40)
+    minutes = {"a": [0, 30, 61, 61, 100, 130, 160, 190], "b": [5]}
+    rows = [(n * 10 + (ip == "b"), ip, t0 + dt.timedelta(minutes=m), f"/{n % 3}")
+            for ip, times in minutes.items() for n, m in enumerate(times)]
+    found = client_visits(spark.createDataFrame(rows, "line_id long, ip string, ts timestamp, url string"))
+    at = lambda m: t0 + dt.timedelta(minutes=m)
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", at(0), at(30), 2, 2, "/0"), ("a", at(61), at(61), 2, 2, "/2"),
+        ("a", at(100), at(190), 4, 3, "/1"), ("b", at(5), at(5), 1, 1, "/0")]
+
+
+def test_incidents_join_alarms_one_second_apart(spark):
+    t0 = dt.datetime(2026, 3, 2, 12, 0)
+    at = lambda s: t0 + dt.timedelta(seconds=s)
+    alarms = spark.createDataFrame([(at(s), f) for s, f in [(10, 3), (11, 9), (12, 4), (14, 2)]],
+                                   "window_end timestamp, failures long")
+    failures = spark.createDataFrame([(at(s), u) for s, u in [(-290, "/b"), (-291, "/x"), (11.9, "/a"), (12, "/z"), (13.5, "/z")]],
+                                     "arrival_ts timestamp, url string")
+    assert sorted(map(tuple, log_incidents(alarms, failures).collect())) == [
+        (at(10), at(12), 3, 9, 2, "/a"), (at(14), at(14), 1, 2, 3, "/z")]

@@ -4,7 +4,9 @@ import datetime as dt
 import json
 
 
-from riverbed.operators.posts import archive_lines, parse_posts, running_lengths, track
+from pyspark.sql import functions as F
+
+from riverbed.operators.posts import admitted_posts, archive_lines, mentions, parse_posts, running_lengths, track
 from riverbed.operators.running import admitted_until_quota
 
 T0 = dt.datetime(2026, 3, 2)
@@ -33,18 +35,34 @@ def test_keywords_match_whole_words_in_any_case(spark):
     # Post texts are made up for the test.
     texts = ["I love C++ and Solar!", "c+ only", "solaris", "a Night Market tonight", "night  market",
              "cafe crema", "café crema please", "quasarphones", "_solar", "solar_", "(solar)"]
-    terms = [(1, "solar"), (2, "c++"), (3, "night market"), (4, "café crema"), (5, "quasarphone")]
+    terms = spark.createDataFrame([(1, "solar"), (2, "c++"), (3, "night market"), (4, "café crema"),
+                                   (5, "quasarphone"), (6, None), (7, " ")], "term_id int, term string")
     rows = track(parse_posts(_feed(spark, [_post(t) for t in texts])), terms).orderBy("msg_id").collect()
     assert [(r.msg_id, r.term_ids) for r in rows] == [(0, [1, 2]), (3, [3]), (6, [4]), (10, [1])]
 
 
+def test_any_number_of_terms_and_terms_of_signs(spark):
+    terms = [(i, f"Term{i} x") for i in range(5000)] + [(9001, "++"), (9002, "\U0001f680"), (9003, "STRASSE"), (9004, ".*")]
+    texts = ["see TERM4321 X now", "term4321 xy", "a ++ b", "a++", "go \U0001f680\U0001f680", "straße strasse", "term7 x term8 x", ".*"]
+    found = mentions(parse_posts(_feed(spark, [_post(t) for t in texts])),
+                     spark.createDataFrame(terms, "term_id int, term string"))
+    assert sorted((r.msg_id, r.term_id) for r in found.collect()) == [
+        (0, 4321), (2, 9001), (4, 9002), (5, 9003), (6, 7), (6, 8), (7, 9004)]
+
+
+def test_only_one_whole_json_object_is_a_post(spark):
+    good = _post("a")
+    values = [good, good + "\n", good + " junk", good + good, good + ", 1", good + "] junk", "[" + good + "]"]
+    assert [r.msg_id for r in parse_posts(_feed(spark, values)).orderBy("msg_id").collect()] == [0, 1]
+
+
 def test_quota_admits_whole_batches_until_passed(spark):
-    units = spark.createDataFrame(
-        [(b,) for b, n in [(1, 600), (2, 400), (3, 1), (4, 5)] for _ in range(n)], "batch_id long")
+    units = spark.createDataFrame([(1, 600), (2, 400), (3, 1), (4, 5)], "batch_id long, n_units long")
     admitted = sorted(r.batch_id for r in admitted_until_quota(units, "batch_id", 1000).collect())
     assert admitted == [1, 2, 3]
-    small = spark.createDataFrame([(b,) for b in [5, 9, 9, 12]], "batch_id long")
-    assert sorted(r.batch_id for r in admitted_until_quota(small, "batch_id", 1).collect()) == [5, 9]
+    posts = spark.createDataFrame([(b,) for b in [5, 9, 9, 12]], "batch_id long")
+    assert sorted(r.batch_id for r in admitted_posts(posts, F.lit(1), 1).collect()) == [5, 9, 9]
+    assert admitted_posts(posts.limit(0), F.lit(1), 1).count() == 0
 
 
 def test_running_lengths_never_decrease(spark):

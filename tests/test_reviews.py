@@ -6,20 +6,15 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.reviews import mean_half_up
 from riverbed.operators.profiles import cells_to_rows, current_cells, lookup, scan_range
-from riverbed.operators.reviews import average_rating, enrich, flatten, with_review
+from riverbed.operators.reviews import average_rating, enrich, flatten, nest, with_review
 
-# Three review messages rated 5, 1 and 5 (made-up products and customers).
+# Review messages rated 5, 1 and 5; products, customers and words are made up for the test.
 REVIEWS = [
-    {"marketplace": "US", "customer_id": i + 1, "review_id": rid, "product_id": pid,
-     "product_parent": parent, "product_title": title, "product_category": "Toys",
-     "star_rating": rating, "helpful_votes": i + 1, "total_votes": i + 4, "vine": "N",
-     "verified_purchase": "Y", "review_headline": head, "review_body": body,
-     "review_date": "2015-01-12T00:00:00.000-06:00"}
-    for i, (rid, pid, parent, title, rating, head, body) in enumerate([
-        ("R26ZK6XLDT8DDS", "B000L70MQO", 216773674, "Product 1", 5, "Five Stars", "Cool."),
-        ("R3N4AL9Y48M9HB", "B002SW4856", 914652864, "Product 2", 1, "1 Star", "Bad."),
-        ("R1UZ1DLRGUY2BT", "B00IR7NKWS", 301509474, "Product 2", 5, "Five Stars", "Great!"),
-    ])
+    {"marketplace": "DE", "customer_id": 40 + i, "review_id": f"review-{i}", "product_id": f"lamp-{i}",
+     "product_title": "Desk lamp", "product_category": "Home", "star_rating": rating,
+     "helpful_votes": 0, "total_votes": 2, "vine": "N", "verified_purchase": "Y",
+     "review_headline": "On the lamp", "review_body": text, "review_date": "2026-03-02T00:00:00.000-06:00"}
+    for i, (rating, text) in enumerate([(5, "Bright."), (1, "Broke at once."), (5, "Warm light.")])
 ]
 
 
@@ -28,11 +23,11 @@ def _messages(spark, texts):
     return spark.createDataFrame(rows, "value binary, topic string, partition int, offset long")
 
 
-def test_average_of_reference_reviews(spark):
+def test_average_of_three_reviews(spark):
     msgs = _messages(spark, [json.dumps(r, separators=(",", ":")) + "\n" for r in REVIEWS])
     assert average_rating(with_review(msgs)).first().avg_star_rating == 3.67
     flat = flatten(msgs).orderBy("review_id").collect()
-    assert flat[0].customer_id == "3" and str(flat[0].review_date) == "2015-01-12 06:00:00"
+    assert flat[0].customer_id == "40" and str(flat[0].review_date) == "2026-03-02 06:00:00"
 
 
 def test_average_of_nothing_is_one_null_row(spark):
@@ -51,6 +46,15 @@ def test_statuses_and_permissive_fields(spark):
     assert flatten(_messages(spark, texts)).count() == 3
 
 
+def test_status_and_average_agree_on_text_that_is_not_one_object(spark):
+    good = '{"star_rating": 4}'
+    texts = [good, good + " junk", good + good, '{"star_rating": 1, "star_rating": 1}', good + "\n\t"]
+    rows = with_review(_messages(spark, texts))
+    assert [r.status for r in rows.orderBy("offset").collect()] == ["ok", "malformed", "malformed", "malformed", "ok"]
+    assert average_rating(rows).first().avg_star_rating == 4.0
+    assert flatten(_messages(spark, texts), ["star_rating"]).count() == 2
+
+
 def test_mean_rounds_half_up_exactly(spark):
     df = spark.createDataFrame([(201, 200), (733, 200), (-201, 200), (11, 3), (5, 0)], "s long, n long")
     got = [r.m for r in df.select(mean_half_up(F.col("s"), F.col("n")).alias("m")).collect()]
@@ -74,6 +78,11 @@ def test_profiles_take_newest_cells(spark):
     assert current_cells(_cells(spark)).where("row_key = '7' AND qualifier = 'name'").first().version == 2
 
 
+def test_a_profile_may_have_none_of_the_named_cells(spark):
+    cells = _cells(spark).where("row_key = '10' AND qualifier = 'phone' OR row_key = '7' AND family = 'f2'")
+    assert [tuple(r) for r in cells_to_rows(cells).collect()] == [("10", None, None, None, None, None)]
+
+
 def test_lookup_and_range_compare_key_text(spark):
     keys = {r.row_key for r in lookup(_cells(spark), ["7", "07", "abc", ""]).collect()}
     assert keys == {"7"}
@@ -83,16 +92,50 @@ def test_lookup_and_range_compare_key_text(spark):
     assert plan.count() == 4
 
 
-def test_enrichment_keeps_every_review(spark):
-    reviews = spark.createDataFrame(
-        [("7", "a"), ("7", "b"), (None, "c"), ("404", "d"), ("07", "e")],
-        "customer_id string, review_id string")
+def _reviews(spark, rows):
+    reviews = spark.createDataFrame(rows, "customer_id string, review_id string")
     for name in ["marketplace", "product_id", "product_title", "product_category", "vine",
                  "verified_purchase", "review_headline", "review_body"]:
         reviews = reviews.withColumn(name, F.lit(None).cast("string"))
     for name in ["product_parent", "star_rating", "helpful_votes", "total_votes"]:
         reviews = reviews.withColumn(name, F.lit(None).cast("int"))
-    reviews = reviews.withColumn("review_date", F.lit(None).cast("timestamp"))
-    out = enrich(reviews, cells_to_rows(_cells(spark))).orderBy("review_id").collect()
-    assert len(out) == 5
-    assert [r.name for r in out] == ["Zoë", "Zoë", None, None, None]
+    return reviews.withColumn("review_date", F.lit(None).cast("timestamp"))
+
+
+def test_enrichment_keeps_every_review(spark):
+    reviews = _reviews(spark, [("7", "a"), ("7", "b"), (None, "c"), ("404", "d"), ("07", "e")])
+    enriched = enrich(reviews, cells_to_rows(_cells(spark))).orderBy("review_id")
+    assert [r.name for r in enriched.collect()] == ["Zoë", "Zoë", None, None, None]
+    records = nest(enriched).collect()
+    assert records[0].review.review_id == "a" and records[0].customer.mail == "z@x"
+    assert records[3].customer is not None and set(records[3].customer) == {None}
+
+
+def test_reviews_of_a_busy_customer_spread_over_tasks(spark):
+    """With broadcasts off, the join splits the one customer who wrote most reviews."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ids = F.when(F.col("id") % 20 == 0, F.col("id").cast("string")).otherwise("7")
+        rows = spark.range(0, 20_000, 1, 8).select(ids.alias("customer_id"), F.sha2(F.col("id").cast("string"), 256).alias("review_id"))
+        reviews = rows
+        for name, kind in _reviews(spark, []).dtypes:
+            if name not in rows.columns:
+                reviews = reviews.withColumn(name, F.lit(None).cast(kind))
+        out = enrich(reviews, cells_to_rows(_cells(spark)))
+        placed = out.select("customer_id", "review_id", F.spark_partition_id().alias("task")).toPandas()
+        assert len(placed) == 20_000 and placed.review_id.is_unique
+        assert placed[placed.customer_id == "7"].task.nunique() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_latest_and_nested_fields_keep_their_order(spark):
+    flat = flatten(_messages(spark, [json.dumps(REVIEWS[0])]), keep=["offset"])
+    assert flat.columns[:2] == ["offset", "marketplace"] and len(flat.columns) == 16

@@ -13,6 +13,7 @@ from riverbed.sources.files import stream_files, stream_lines
 from riverbed.sources.tables import LOG_LINES, POST_MESSAGES
 from riverbed.streaming import jobs
 from riverbed.streaming.sinks import finish
+from riverbed.streaming.tables import keep_newest, newest_version, read_version
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -54,7 +55,7 @@ def test_hourly_stream_equals_batch_and_takes_late_lines(spark):
     finish(run())
     spark.createDataFrame([(r[3],) for r in late], "value string").write.text(f"{root}/in/w2")
     finish(run())
-    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{root}/snap").collect())
+    streamed = sorted(tuple(r) for r in read_version(spark, f"{root}/snap").collect())
     table = spark.createDataFrame([(r[3],) for r in on_time + late], "value string")
     batch = tumbling(timed_valid_events(table, ["status"]), "ts", "1 hour", ["status"])
     assert streamed == sorted(tuple(r) for r in batch.collect())
@@ -153,3 +154,54 @@ def test_preview_prints_each_batch(spark, capsys):
     root = work_path(spark, "test-preview")
     spark.createDataFrame(_feed_rows(4, 12, 0), POST_MESSAGES).coalesce(1).write.parquet(f"{root}/in/w1")
     finish(jobs.preview_posts(stream_files(spark, f"{root}/in/w*", POST_MESSAGES), f"{root}/ckpt"))
+    printed = capsys.readouterr().out
+    assert "post 9\\nnext" in printed and "post 10" not in printed
+
+
+def test_archive_counts_feed_batches_that_share_a_trigger(spark):
+    root = work_path(spark, "test-archive-trigger")
+    rows, start = [], 0
+    for b, n in enumerate([6, 4, 1, 5]):
+        rows += _feed_rows(b, n, start)
+        start += n
+    spark.createDataFrame(rows, POST_MESSAGES).write.parquet(f"{root}/in/w1")
+    feed = lambda: stream_files(spark, f"{root}/in/w*", POST_MESSAGES)
+    finish(jobs.archive_posts(feed(), f"{root}/archive", f"{root}/ledger", f"{root}/ckpt", limit=10))
+    assert {r.batch_id for r in spark.read.text(f"{root}/archive").select("batch_id").distinct().collect()} == {0, 1, 2}
+    finish(jobs.archive_posts(feed(), f"{root}/chars", f"{root}/ledger2", f"{root}/ckpt2", limit=10, unit="char"))
+    assert spark.read.text(f"{root}/chars").count() == sum(len(f"post {i}\nnext") for i in range(6))
+
+
+def test_newest_rows_do_not_depend_on_arrival(spark):
+    schema = "k string, v long, x string"
+    parts = [[("a", 3, "new"), ("b", 1, "old")], [("a", 2, "late"), ("b", 5, None), ("c", 1, "c")], [("b", 5, None)]]
+    for order in ([0, 1, 2], [2, 1, 0]):
+        root = work_path(spark, "test-newest")
+        start = spark.createDataFrame([("a", 1, "first"), ("d", 0, "d")], schema)
+        for n, i in enumerate(order):
+            spark.createDataFrame(parts[i], schema).write.parquet(f"{root}/in/w{n}")
+            finish(keep_newest(stream_files(spark, f"{root}/in/w*", schema), ["k"], ["v"], f"{root}/table",
+                               f"{root}/ckpt", initial=start))
+        assert newest_version(f"{root}/table") == 2
+        assert sorted(map(tuple, read_version(spark, f"{root}/table").collect()), key=str) == [
+            ("a", 3, "new"), ("b", 5, None), ("c", 1, "c"), ("d", 0, "d")]
+
+
+def test_deleted_posts_stay_away(spark):
+    root = work_path(spark, "test-current-posts")
+    notice = (90, T0, 9, '{"delete": {"id": 1}}')
+    for n, rows in enumerate([[notice, *_feed_rows(0, 3, 0)], [(91, T0, 9, '{"delete": {"id": 2}}'), *_feed_rows(1, 2, 1)]]):
+        spark.createDataFrame(rows, POST_MESSAGES).write.parquet(f"{root}/in/w{n}")
+        finish(jobs.current_posts(stream_files(spark, f"{root}/in/w*", POST_MESSAGES), f"{root}/table", f"{root}/ckpt"))
+    assert [r.id for r in read_version(spark, f"{root}/table").where("NOT deleted").collect()] == [0]
+
+
+def test_relay_forwards_matching_messages_unchanged(spark):
+    root = work_path(spark, "test-relay")
+    rows = _feed_rows(0, 12, 0)
+    spark.createDataFrame(rows, POST_MESSAGES).write.parquet(f"{root}/in/w1")
+    terms = spark.createDataFrame([(1, "POST 3"), (2, "3"), (3, "11")], "term_id int, term string")
+    finish(jobs.relay_messages(stream_files(spark, f"{root}/in/w*", POST_MESSAGES), terms, f"{root}/out", f"{root}/ckpt"))
+    out = spark.read.parquet(f"{root}/out").collect()
+    assert sorted(bytes(r.value).decode() for r in out) == sorted([rows[3][3], rows[11][3]])
+    assert all(r.key is None for r in out)
