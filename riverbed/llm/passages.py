@@ -76,9 +76,11 @@ def unpack_places(docs: np.ndarray, counts: np.ndarray, steps: np.ndarray) -> tu
 
 def split_by(keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """Each distinct key with its rows of ``columns``, rows in their order."""
+    if not len(keys):
+        return
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else []
+    cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True):
         yield int(keys[a]), *(c[order[a:b]] for c in columns)
 
