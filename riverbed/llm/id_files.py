@@ -81,29 +81,33 @@ class WordEncoder:
         """
         if len(self.words) > MEMO_WORDS:
             self.words, self.stems = {}, {}
-        parts = {}
+        parts, new = [], set()
         for word in words:
             if word in self.words:
                 continue
+            stem, ending = word, b""
             if word.isascii():
                 stem = word.lower()
-                parts[word] = ((stem[:-1], stem[-1:]) if stem[-1:] in ENDINGS and stem[-2:-1].isalpha()
-                               else (stem,))
-            else:
-                parts[word] = (word,)
-        new, mixed = {p for ps in parts.values() for p in ps if p not in self.stems}, []
+                if stem[-1:] in ENDINGS and stem[-2:-1].isalpha():
+                    stem, ending = stem[:-1], stem[-1:]
+            parts.append((word, stem, ending))
+            new.add(stem)
+            new.add(ending)
+        mixed = []
         for stem in new:
+            if stem in self.stems:
+                continue
             text = stem.decode()
             if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
-                found = self.tokenizer.model.tokenize(stem.decode("latin-1").translate(BYTE_SIGNS))
-                self.stems[stem] = array("I", [t.id for t in found]).tobytes()
+                signs = text if stem.isascii() else stem.decode("latin-1").translate(BYTE_SIGNS)
+                self.stems[stem] = array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
             else:
                 mixed.append(stem)
         for stem, found in zip(mixed, self.tokenizer.encode_batch_fast(
                 [s.decode() for s in mixed], add_special_tokens=False), strict=True):
             self.stems[stem] = array("I", found.ids).tobytes()
-        for word, ps in parts.items():
-            self.words[word] = b"".join(map(self.stems.__getitem__, ps))
+        for word, stem, ending in parts:
+            self.words[word] = self.stems[stem] + self.stems[ending] if ending else self.stems[stem]
 
 
 class IdFileWriter:
