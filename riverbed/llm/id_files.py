@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from riverbed.llm.planes import from_planes, to_planes
 from riverbed.llm.shared import Shared
-from riverbed.llm.storage import filesystem, materialise
+from riverbed.llm.storage import filesystem
+from riverbed.session import materialise
 
 MAGIC = b"RBTOKIDS"
 BLOCK_IDS = 1 << 16

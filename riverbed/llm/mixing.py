@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.llm.offsets import running_offsets
-from riverbed.llm.storage import materialise
 from riverbed.llm.text import SPACE, SPACES, let, word_count
+from riverbed.session import materialise
 
 BLOCK_WORDS = 128
 BLOCKS_PER_SHARD = 8192
@@ -86,7 +86,8 @@ def draw_slots(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
     slots = runs.withColumn("slot", F.explode(F.sequence(
         F.col("_run"), F.least(F.col("_run") + step, F.col("_slots")) - 1)))
     return slots.select(
-        "_from", "slot", F.floor(F.col("slot") / F.col("_blocks")).alias("repeat"), F.pmod(F.xxhash64("_key", "slot"), F.col("_shards")).alias("shard"),
+        "_from", "slot", F.floor(F.col("slot") / F.col("_blocks")).alias("repeat"),
+        F.pmod(F.xxhash64("_key", "slot"), F.col("_shards")).alias("shard"),
         permuted(F.pmod("slot", "_blocks"), F.col("_blocks"), F.col("_key")).alias("_index"))
 
 

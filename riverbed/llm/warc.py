@@ -33,7 +33,8 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from riverbed.llm.storage import filesystem, materialise
+from riverbed.llm.storage import filesystem
+from riverbed.session import materialise
 
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
           "payload_digest string, payload_bytes long, payload binary")
