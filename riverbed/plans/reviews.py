@@ -72,7 +72,8 @@ def average_rating_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews per product category and hour of review time."""
-    return tumbling(flatten(messages(spark, tables_dir), ["product_category", "review_date"]), "review_date", "1 hour", ["product_category"])
+    reviews = flatten(messages(spark, tables_dir), ["product_category", "review_date"])
+    return tumbling(reviews, "review_date", "1 hour", ["product_category"])
 
 
 def top_products_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

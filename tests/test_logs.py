@@ -231,7 +231,7 @@ def test_incidents_join_alarms_one_second_apart(spark):
     at = lambda s: t0 + dt.timedelta(seconds=s)
     alarms = spark.createDataFrame([(at(s), f) for s, f in [(10, 3), (11, 9), (12, 4), (14, 2)]],
                                    "window_end timestamp, failures long")
-    failures = spark.createDataFrame([(at(s), u) for s, u in [(-290, "/b"), (-291, "/x"), (11.9, "/a"), (12, "/z"), (13.5, "/z")]],
-                                     "arrival_ts timestamp, url string")
+    times = [(-290, "/b"), (-291, "/x"), (11.9, "/a"), (12, "/z"), (13.5, "/z")]
+    failures = spark.createDataFrame([(at(s), u) for s, u in times], "arrival_ts timestamp, url string")
     assert sorted(map(tuple, log_incidents(alarms, failures).collect())) == [
         (at(10), at(12), 3, 9, 2, "/a"), (at(14), at(14), 1, 2, 3, "/z")]

@@ -122,7 +122,8 @@ def test_reviews_of_a_busy_customer_spread_over_tasks(spark):
         for k, v in settings.items():
             spark.conf.set(k, v)
         ids = F.when(F.col("id") % 20 == 0, F.col("id").cast("string")).otherwise("7")
-        rows = spark.range(0, 20_000, 1, 8).select(ids.alias("customer_id"), F.sha2(F.col("id").cast("string"), 256).alias("review_id"))
+        rows = spark.range(0, 20_000, 1, 8).select(
+            ids.alias("customer_id"), F.sha2(F.col("id").cast("string"), 256).alias("review_id"))
         reviews = rows
         for name, kind in _reviews(spark, []).dtypes:
             if name not in rows.columns:
