@@ -1,22 +1,8 @@
-"""Intermediate tables and files in the folder that the whole cluster shares."""
+"""Files that Python tasks and the driver reach by the same path."""
 
 from __future__ import annotations
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
-
-from riverbed.session import work_path
-
-
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared work folder and return a reader of it.
-
-    Later steps read the table instead of repeating the work before it, a lost executor
-    costs no recomputation, and joins know the table's true size.
-    """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def filesystem(path: str) -> tuple[fs.FileSystem, str]:
