@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from riverbed.llm.shared import Shared
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_WORDS = 600_000
-MAX_STATES = 400_000
+MEMO_WORDS = 450_000
+MEMO_PIECES = 150_000
+MAX_STATES = 250_000
 MEMO_BYTES = 64
 
 #: A space within a longer run of white space, whose split depends on what follows. White space
@@ -180,7 +181,7 @@ class ByteBpe:
             whole = self.transducer.ranks.get(data)
             ids = self.transducer.encode(data) if whole is None else [whole]
             known = array("I", ids).tobytes()
-            if len(self.pieces) > MEMO_WORDS:
+            if len(self.pieces) > MEMO_PIECES:
                 self.pieces = {}
             if len(data) <= MEMO_BYTES:
                 self.pieces[piece] = known
