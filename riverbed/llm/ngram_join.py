@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from riverbed.llm.components import components
 from riverbed.llm.passages import mixed, window_hashes
-from riverbed.llm.storage import materialise
+from riverbed.session import materialise
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TARGET_RECALL = 0.9995
 COORDINATES = 64
-BUCKET_SETS = 64
+BUCKET_SETS = 512
+UNLIKE_SETS = 64
 BLOCK_SETS = 256
 MARGIN = 0.25
 
@@ -96,24 +97,37 @@ def closures(near: np.ndarray) -> np.ndarray:
         labels = lower[lower]
 
 
+def sketch_table(sketches: pa.BinaryArray) -> np.ndarray:
+    """One row of bytes per sketch, without a copy."""
+    _, offsets, data = sketches.buffers()
+    if not len(sketches):
+        return np.empty((0, COORDINATES), np.uint8)
+    start = np.frombuffer(offsets, np.int32)[sketches.offset]
+    return np.frombuffer(data, np.uint8, len(sketches) * COORDINATES, start).reshape(-1, COORDINATES)
+
+
+def listed_sets(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and sketches of each list of sets."""
+    ids, sketches = lists.flatten().flatten()
+    ids, table = ids.to_numpy(), sketch_table(sketches)
+    ends = np.cumsum([0, *lists.value_lengths().to_pylist()])
+    for start, end in zip(ends, ends[1:]):
+        yield ids[start:end], table[start:end]
+
+
 def compare_sketches(buckets: DataFrame, least: float) -> DataFrame:
     """Edges that connect the sets of each small bucket whose sketches agree enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = [], []
-            for sets in batch["sets"].to_pylist():
-                ids = np.array([s["id"] for s in sets])
-                sketch = np.frombuffer(b"".join(s["sketch"] for s in sets), np.uint8).reshape(len(ids), -1)
-                order = np.argsort(ids)
-                ids, sketch = ids[order], sketch[order]
-                agree = (sketch[:, None] == sketch).mean(axis=2) >= least
+            a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for ids, sketches in listed_sets(batch["sets"]):
+                agree = (sketches[:, None] == sketches).mean(axis=2) >= least
                 first = closures(agree)
                 joined = first != np.arange(len(ids))
                 a.append(ids[first[joined]])
                 b.append(ids[joined])
-            if a:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
 
     return buckets.mapInArrow(run, "a long, b long")
 
@@ -125,39 +139,71 @@ def agreement(left: Column, right: Column) -> Column:
     return same / COORDINATES
 
 
-def candidate_edges(sets: DataFrame, least: float) -> DataFrame:
-    """Search the tree of buckets; edges connect all sets whose sketches agree enough.
+def candidate_edges(sets: DataFrame, similarity: float) -> DataFrame:
+    """Search the tree of buckets; edges connect all sets that may be similar.
 
-    ``sets`` has ``id``, ``sketch`` and ``paths``. A bucket beyond ``BUCKET_SETS`` links its sets
-    to its smallest id where they agree with that; if others remain, it is split.
+    ``sets`` has ``id``, ``sketch`` and ``paths``. In buckets of up to ``BUCKET_SETS`` all sets
+    are compared. A larger one links its sets to one drawn by a hash, its first, where their
+    sketches agree but for ``MARGIN``. Jaccard distance obeys the triangle inequality, so a set as
+    similar to the first as links ask for has no partner that is not linked to the first as
+    well, and is done. The others are compared with the sets unlike the first if these are
+    at most ``UNLIKE_SETS``, so that a group of near copies ends in one bucket; else the bucket is split.
     """
+    least = similarity - MARGIN
     nodes = sets.select("id", "sketch", F.explode("paths").alias("path"))
     edges = None
     while True:
         sizes = materialise(nodes.groupBy("path").agg(
-            F.count("*").alias("size"), F.min("id").alias("first")).filter("size > 1")
+            F.count("*").alias("size"), F.min_by("id", F.xxhash64("path", "id")).alias("first"))
+            .filter("size > 1")
             .withColumnRenamed("path", "_path"), "bucket-sizes")
         shared = materialise(nodes.join(sizes, F.col("path") == F.col("_path")).drop("_path"), "buckets")
         small = shared.filter(F.col("size") <= BUCKET_SETS).groupBy("path").agg(
             F.collect_list(F.struct("id", "sketch")).alias("sets"))
-        found = compare_sketches(small.select("sets"), least)
+        found = compare_sketches(materialise(small.select("sets"), "small-buckets"), least)
         edges = found if edges is None else edges.union(found)
-        large = shared.filter(F.col("size") > BUCKET_SETS)
-        if not large.head(1):
+        if not sizes.filter(F.col("size") > BUCKET_SETS).head(1):
             return edges
-        firsts = materialise(sizes.filter(F.col("size") > BUCKET_SETS).join(
+        firsts = sizes.filter(F.col("size") > BUCKET_SETS).join(
             sets.select(F.col("id").alias("_id"), F.col("sketch").alias("first_sketch")),
-            F.col("first") == F.col("_id")).select("_path", "first_sketch"), "bucket-firsts")
+            F.col("first") == F.col("_id")).select("_path", "first_sketch")
         judged = materialise(
-            large.join(firsts, F.col("path") == F.col("_path"))
-            .withColumn("near", agreement(F.col("sketch"), F.col("first_sketch")) >= least)
-            .select("id", "sketch", "path", "first", "near"), "large-buckets")
-        edges = edges.union(judged.filter("near AND id != first").select(
+            shared.filter(F.col("size") > BUCKET_SETS).join(
+                firsts, F.col("path") == F.col("_path"))
+            .withColumn("alike", agreement(F.col("sketch"), F.col("first_sketch")))
+            .select("id", "sketch", "path", "first", "alike"), "large-buckets")
+        edges = edges.union(judged.filter((F.col("alike") >= least) & (F.col("id") != F.col("first"))).select(
             F.col("first").alias("a"), F.col("id").alias("b")))
-        mixed_buckets = materialise(judged.groupBy("path").agg(F.min("near").alias("all_near"))
-                                    .filter("NOT all_near").select(F.col("path").alias("_path")),
-                                    "mixed-buckets")
-        nodes = split(judged.join(mixed_buckets, F.col("path") == F.col("_path")))
+        unlike = materialise(judged.filter(F.col("alike") < least).groupBy("path").agg(
+            F.count("*").alias("unlike")).withColumnRenamed("path", "_path"), "unlike-sets")
+        if not unlike.head(1):
+            return edges
+        rest = judged.filter(F.col("alike") < similarity).join(unlike, F.col("path") == F.col("_path"))
+        few = rest.filter(F.col("unlike") <= UNLIKE_SETS)
+        lists = few.filter(F.col("alike") < least).groupBy("_path").agg(
+            F.collect_list(F.struct("id", "sketch")).alias("sets"))
+        edges = edges.union(compare_with_lists(materialise(
+            few.drop("_path").join(lists, F.col("path") == F.col("_path")).select("id", "sketch", "sets"),
+            "few-unlike"), least))
+        if not unlike.filter(F.col("unlike") > UNLIKE_SETS).head(1):
+            return edges
+        nodes = split(rest.filter(F.col("unlike") > UNLIKE_SETS))
+
+
+def compare_with_lists(rows: DataFrame, least: float) -> DataFrame:
+    """Edges from each row's ``id`` to those of its ``sets`` whose sketches agree enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for own, sketch, (ids, sketches) in zip(
+                    batch["id"].to_numpy(), sketch_table(batch["sketch"]), listed_sets(batch["sets"]), strict=True):
+                near = ids[(sketches == sketch).mean(axis=1) >= least]
+                a.append(np.full(len(near), own))
+                b.append(near)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
+
+    return rows.mapInArrow(run, "a long, b long").filter("a != b")
 
 
 def split(nodes: DataFrame) -> DataFrame:
@@ -243,11 +289,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     embedded = materialise(embed(texts, roots_for(recall, similarity)), "embedded")
-    copies = materialise(embedded.groupBy(F.col("set_hash").alias("_set"), F.col("n").alias("_n")).agg(
-        F.min("id").alias("copy_of"), F.count("*").alias("copies")), "copies")
-    single = materialise(embedded.join(copies.select("copy_of").distinct(), F.col("id") == F.col("copy_of"))
-                         .select("id", "sketch", "paths").dropDuplicates(["id"]), "distinct-sets")
-    groups = components(candidate_edges(single, similarity - MARGIN))
+    single = materialise(embedded.groupBy(F.col("set_hash").alias("_set"), F.col("n").alias("_n")).agg(
+        F.min("id").alias("id"), F.min_by(F.struct("sketch", "paths"), "id").alias("_embedding"))
+        .select("_set", "_n", "id", "_embedding.*"), "distinct-sets")
+    copies = single.select("_set", "_n", F.col("id").alias("copy_of"))
+    groups = components(candidate_edges(single, similarity))
     sizes = materialise(groups.groupBy("label").agg(F.count("*").alias("size"))
                         .withColumnRenamed("label", "_label"), "group-sizes")
     sized = materialise(groups.join(sizes, F.col("label") == F.col("_label"))
