@@ -144,10 +144,12 @@ def candidate_edges(sets: DataFrame, similarity: float) -> DataFrame:
 
     ``sets`` has ``id``, ``sketch`` and ``paths``. In buckets of up to ``BUCKET_SETS`` all sets
     are compared. A larger one links its sets to one drawn by a hash, its first, where their
-    sketches agree but for ``MARGIN``. Jaccard distance obeys the triangle inequality, so a set as
-    similar to the first as links ask for has no partner that is not linked to the first as
-    well, and is done. The others are compared with the sets unlike the first if these are
+    sketches agree but for ``MARGIN``. What is left to find are partners among the sets unlike the
+    first. The share of differing bytes obeys the triangle inequality, so two sketches agree by at
+    most 1 less the difference of their agreements with the first. A set that can thus agree enough
+    with none of the unlike ones is done. The others are compared with the unlike sets if these are
     at most ``UNLIKE_SETS``, so that a group of near copies ends in one bucket; else the bucket is split.
+    The first stands for all sets linked to it, so that a large group adds few edges.
     """
     least = similarity - MARGIN
     nodes = sets.select("id", "sketch", F.explode("paths").alias("path"))
@@ -175,15 +177,18 @@ def candidate_edges(sets: DataFrame, similarity: float) -> DataFrame:
         edges = edges.union(judged.filter((F.col("alike") >= least) & (F.col("id") != F.col("first"))).select(
             F.col("first").alias("a"), F.col("id").alias("b")))
         unlike = materialise(judged.filter(F.col("alike") < least).groupBy("path").agg(
-            F.count("*").alias("unlike")).withColumnRenamed("path", "_path"), "unlike-sets")
+            F.count("*").alias("unlike"), F.max("alike").alias("closest"))
+            .withColumnRenamed("path", "_path"), "unlike-sets")
         if not unlike.head(1):
             return edges
-        rest = judged.filter(F.col("alike") < similarity).join(unlike, F.col("path") == F.col("_path"))
+        rest = judged.join(unlike, F.col("path") == F.col("_path")).filter(
+            1 - (F.col("alike") - F.col("closest")) >= least)
         few = rest.filter(F.col("unlike") <= UNLIKE_SETS)
         lists = few.filter(F.col("alike") < least).groupBy("_path").agg(
             F.collect_list(F.struct("id", "sketch")).alias("sets"))
         edges = edges.union(compare_with_lists(materialise(
-            few.drop("_path").join(lists, F.col("path") == F.col("_path")).select("id", "sketch", "sets"),
+            few.drop("_path").join(lists, F.col("path") == F.col("_path")).select(
+                F.when(F.col("alike") >= least, F.col("first")).otherwise(F.col("id")).alias("id"), "sketch", "sets"),
             "few-unlike"), least))
         if not unlike.filter(F.col("unlike") > UNLIKE_SETS).head(1):
             return edges
@@ -191,7 +196,7 @@ def candidate_edges(sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def compare_with_lists(rows: DataFrame, least: float) -> DataFrame:
-    """Edges from each row's ``id`` to those of its ``sets`` whose sketches agree enough."""
+    """Edges from each row's ``id`` to those of its ``sets`` whose sketches agree enough, once a batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -200,8 +205,8 @@ def compare_with_lists(rows: DataFrame, least: float) -> DataFrame:
                 near = ids[(sketches == sketch).mean(axis=1) >= least]
                 a.append(np.full(len(near), own))
                 b.append(near)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
+            edges = np.unique([np.concatenate(a), np.concatenate(b)], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in edges], ["a", "b"])
 
     return rows.mapInArrow(run, "a long, b long").filter("a != b")
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from riverbed.llm import ngram_join, passages
 from riverbed.llm.components import components
@@ -63,6 +64,18 @@ def test_large_groups_are_split_and_compared_in_blocks(spark, monkeypatch):
     assert classes(docs) == expected_classes(texts)
 
 
+@pytest.mark.parametrize("unlike_sets", [64, 0])
+def test_partner_beside_a_large_group_is_found(spark, monkeypatch, unlike_sets):
+    """One set is like a group of copies and like a set that is unlike the group (sketches made up)."""
+    monkeypatch.setattr(ngram_join, "BUCKET_SETS", 8)
+    monkeypatch.setattr(ngram_join, "UNLIKE_SETS", unlike_sets)
+    sketches = [bytes(64)] * 300 + [b"\1" * 12 + bytes(52), b"\1" * 29 + bytes(35)]
+    rows = [(i, bytearray(sketch), list(range(11))) for i, sketch in enumerate(sketches)]
+    sets = spark.createDataFrame(rows, "id long, sketch binary, paths array<long>")
+    found = components(ngram_join.candidate_edges(sets, 0.8)).collect()
+    assert {r["node"]: r["label"] for r in found} == dict.fromkeys(range(302), 0)
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(1, 2), (3, 2), (3, 4), (4, 5), (9, 8), (7, 7)], "a long, b long")
     assert {r["node"]: r["label"] for r in components(edges).collect()} == {
