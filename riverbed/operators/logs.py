@@ -83,6 +83,15 @@ def with_outcome(df: DataFrame) -> DataFrame:
     return df.withColumn("outcome", outcome(status_code(F.col("matched"), F.col("status"))))
 
 
+def unusable_lines(logs: DataFrame) -> DataFrame:
+    """Lines without a match or a readable request time, with the reason: ``no_match`` or ``bad_time``."""
+    parsed = with_log_time(parse_logs(logs, ["time_raw"]))
+    reason = (F.when(~F.col("matched"), F.lit("no_match"))
+              .when(F.col("ts").isNull(), F.lit("bad_time")))
+    return (parsed_once(parsed.select("line_id", "source_file", "value", reason.alias("reason")))
+            .where(F.col("reason").isNotNull()))
+
+
 def timed_valid_events(logs: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """Matched lines with a readable request time: ``matched``, ``ts`` and the requested fields.
 

@@ -16,6 +16,7 @@ from riverbed.operators.logs import (
     parse_logs,
     record_url,
     timed_valid_events,
+    unusable_lines,
     with_log_time,
     with_outcome,
     with_request_record,
@@ -92,11 +93,7 @@ def request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable lines with the reason: ``no_match`` or ``bad_time``."""
-    parsed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["time_raw"]))
-    reason = (F.when(~F.col("matched"), F.lit("no_match"))
-              .when(F.col("ts").isNull(), F.lit("bad_time")))
-    return (parsed_once(parsed.select("line_id", "source_file", "value", reason.alias("reason")))
-            .where(F.col("reason").isNotNull()))
+    return unusable_lines(log_lines(spark, tables_dir))
 
 
 def log_file_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

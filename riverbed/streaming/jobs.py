@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.functions.text import one_line
-from riverbed.operators.logs import parse_logs, timed_valid_events, with_outcome, with_request_record
+from riverbed.operators.logs import parse_logs, timed_valid_events, unusable_lines, with_outcome, with_request_record
 from riverbed.operators.posts import batch_figures, parse_posts, post_events, track
 from riverbed.operators.profiles import cells_to_rows
 from riverbed.operators.running import admitted_until_quota, running
@@ -30,6 +30,11 @@ def land(stream: DataFrame, table: str, checkpoint: str, trigger: str | None = N
     return append_parquet(stream, table, checkpoint, trigger)
 
 
+def quarantine_lines(logs: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Append log lines that no report can use to a Parquet table, each with its reason."""
+    return append_parquet(unusable_lines(logs), table, checkpoint, trigger)
+
+
 def hourly_status_counts(lines: DataFrame, snapshot: str, checkpoint: str,
                          trigger: str | None = None) -> StreamingQuery:
     """Requests per status and hour of request time from streamed log lines (``value``).

@@ -47,6 +47,16 @@ def test_ingest_restart_reads_only_new_files(spark):
     assert landed == sorted(first + second)
 
 
+def test_unusable_lines_are_written_with_their_reason(spark):
+    root = work_path(spark, "test-quarantine")
+    bad = [(50, T0, "web/a.log", "made up: no log line"),
+           (51, T0, "web/a.log", _line(51, T0).replace("/Mar/", "/Xyz/"))]
+    spark.createDataFrame(_log_rows(0, 5) + bad, LOG_LINES).write.parquet(f"{root}/in")
+    finish(jobs.quarantine_lines(stream_files(spark, f"{root}/in", LOG_LINES), f"{root}/table", f"{root}/ckpt"))
+    written = sorted(tuple(r) for r in spark.read.parquet(f"{root}/table").collect())
+    assert written == [(50, "web/a.log", bad[0][3], "no_match"), (51, "web/a.log", bad[1][3], "bad_time")]
+
+
 def test_hourly_stream_equals_batch_and_takes_late_lines(spark):
     root = work_path(spark, "test-hourly")
     on_time, late = _log_rows(0, 40), _log_rows(40, 10, late=True)
