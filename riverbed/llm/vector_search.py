@@ -78,8 +78,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, id_col: str, vector_co
 
     ``is_query`` marks the rows that are queries. Codebooks are fitted on at most ``sample``
     vectors; all vectors are indexed. A query visits centroid pairs until they hold
-    ``visit_share`` of the index, and the entries there are ranked by exact inner products in
-    double precision. The share sets the balance of recall and work. Of equal vectors only the
+    ``visit_share`` of the index, and at least ``LEAST_VISITED`` vectors, and the entries there
+    are ranked by exact inner products in double precision. The share sets the balance of recall
+    and work. An index of up to ``LEAST_VISITED`` vectors is searched whole, so its results are
+    exact and say nothing about the recall on larger ones. Of equal vectors only the
     ``k`` + 1 smallest ids are indexed, as no others can be among the nearest.
 
     Null, zero or non-finite vectors take no part; vectors must have one length. Returns

@@ -55,6 +55,15 @@ def test_recall_when_few_cells_are_visited(spark, monkeypatch):
     assert hits >= 0.9 * sum(map(len, true.values()))
 
 
+def test_recall_well_above_the_least_visited(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(100, 16))
+    rows = [(i, (centres[i % 100] + 0.5 * rng.normal(size=16)).tolist()) for i in range(5 * vector_search.LEAST_VISITED)]
+    found, true = nearest(spark, rows, 10), brute_force(rows, 10)
+    hits = sum(len(set(found[q]) & set(true[q])) for q in true)
+    assert hits >= 0.9 * sum(map(len, true.values()))
+
+
 PAGES = [(1, "http://a/1", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "http://b/\r\nx", None), (4, "http://b/4", ""),
          (5, "http://a/5", "é" * 50_000), (6, "http://a/6", "WARC/1.1\r\n\r\n\r\n"), (7, "http://a/7", "<p>one</p>")]
 
