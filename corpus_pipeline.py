@@ -48,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Byte-level BPE ids of every text."""
-    return byte_bpe.encode_documents(docs, jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Byte-level BPE ids of every text, and the text decoded from them again."""
+    return byte_bpe.encode_documents(docs, jobs.tokenizer_file("byte_bpe_50k.tiktoken"), decode=True)
 
 
 STAGES = [
@@ -57,7 +57,7 @@ STAGES = [
     ("n-gram Jaccard join", keep_one_of_each_group),
     ("substring dedup", cut_repeated_passages),
     ("mixing sources to target weights", mix_sources),
-    ("byte-level BPE encoding", encode_texts),
+    ("byte-level BPE encoding and decoding", encode_texts),
 ]
 
 

@@ -19,4 +19,6 @@ def test_stages_keep_columns_and_take_effect(spark, docs, texts, tmp_path):
     assert 8 not in cut and len(cut[12]["text"].split()) == 30 and cut[12]["n_chars"] == len(cut[12]["text"])
     assert cut[4]["text"] == texts[4]
     rows = corpus_pipeline.run(spark, folder)
-    assert rows.columns == ["doc_id", "n_tokens", "ids"] and rows.count() > 20
+    assert rows.columns == ["doc_id", "n_tokens", "ids", "decoded"] and rows.count() > 20
+    encoded = corpus_pipeline.encode_texts(spark, table, folder)
+    assert {r["doc_id"]: r["decoded"] for r in encoded.collect()} == {i: t or "" for i, t in texts.items()}
