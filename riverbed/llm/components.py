@@ -1,13 +1,24 @@
-"""Connected components of a graph held as a table of edges."""
+"""Connected components of small relations in memory and of graphs held as tables of edges."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.session import materialise
 
 
+def closures(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric relation, the first row it is connected to."""
+    labels = np.arange(len(near))
+    while True:
+        lower = np.where(near, labels, len(near)).min(axis=1)
+        lower = np.minimum(labels, lower)
+        if (lower == labels).all():
+            return labels
+        labels = lower[lower]
+
 
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id that each node of ``edges`` (``a``, ``b``) can reach: ``node``, ``label``.

@@ -17,6 +17,7 @@ from riverbed.llm import (
     quality_model,
     quality_rules,
     sharding,
+    simhash,
     vector_search,
     warc,
 )
@@ -128,3 +129,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-duplicate texts and number of similar texts of every document."""
     return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def link_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id among those linked to it."""
+    return simhash.similar_fingerprints(read_table(spark, tables_dir, "documents"))

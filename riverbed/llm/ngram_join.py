@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.llm.components import components
+from riverbed.llm.components import closures, components
 from riverbed.llm.passages import mixed, window_hashes
 from riverbed.session import materialise
 
@@ -86,17 +86,6 @@ def embed(docs: DataFrame, roots: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, set_hash long, n int, sketch binary, paths array<long>")
 
 
-def closures(near: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric relation, the first row it is connected to."""
-    labels = np.arange(len(near))
-    while True:
-        lower = np.where(near, labels, len(near)).min(axis=1)
-        lower = np.minimum(labels, lower)
-        if (lower == labels).all():
-            return labels
-        labels = lower[lower]
-
-
 def sketch_table(sketches: pa.BinaryArray) -> np.ndarray:
     """One row of bytes per sketch, without a copy."""
     _, offsets, data = sketches.buffers()
@@ -156,7 +145,7 @@ def candidate_edges(sets: DataFrame, similarity: float) -> DataFrame:
     edges = None
     while True:
         sizes = materialise(nodes.groupBy("path").agg(
-            F.count("*").alias("size"), F.min_by("id", F.xxhash64("path", "id")).alias("first"))
+            F.count("*").alias("size"), F.min_by("id", F.xxhash64("id")).alias("first"))
             .filter("size > 1")
             .withColumnRenamed("path", "_path"), "bucket-sizes")
         shared = materialise(nodes.join(sizes, F.col("path") == F.col("_path")).drop("_path"), "buckets")
