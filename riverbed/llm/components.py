@@ -23,21 +23,29 @@ def closures(near: np.ndarray) -> np.ndarray:
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id that each node of ``edges`` (``a``, ``b``) can reach: ``node``, ``label``.
 
-    In each round a node takes the smallest label around it and then the label of that node,
-    so the number of rounds grows with the logarithm of the longest path. Labels are stored
-    after each step; nothing but the question whether any changed reaches the driver.
+    In each round a node joins the one among itself and its neighbours that a hash puts first,
+    and edges then lead between the nodes joined, without repeats and loops. As the order is
+    another one each time, a fixed share of the nodes is expected to go in every round, even in
+    long chains, and later rounds have few edges. Nothing but the question whether edges are
+    left reaches the driver.
     """
-    both = materialise(edges.union(edges.select("b", "a")).distinct(), "edges")
-    labels = materialise(both.groupBy(F.col("a").alias("node")).agg(
-        F.min("b").alias("label")).select("node", F.least("node", "label").alias("label")), "labels")
-    while True:
-        around = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(
-            F.min("label").alias("near"))
-        step = materialise(labels.join(around, F.col("node") == F.col("a")).select(
-            "node", F.least("label", "near").alias("label"), F.col("label").alias("old")), "labels")
-        target = step.select(F.col("node").alias("to"), F.col("label").alias("next"))
-        labels = materialise(step.join(target, F.col("label") == F.col("to")).select(
-            "node", F.col("next").alias("label"), (F.col("next") != F.col("old")).alias("moved")),
-            "labels")
-        if not labels.filter("moved").head(1):
-            return labels.select("node", "label")
+    links = materialise(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+    joined = []
+    while not joined or links.head(1):
+        place = lambda node: F.struct(F.xxhash64(node, F.lit(len(joined))).alias("order"), F.col(node).alias("node"))
+        around = links.union(links.select("b", "a")).groupBy("a").agg(F.min(place("b")).alias("first"))
+        joined.append(materialise(around.select(
+            F.col("a").alias("node"), F.least("first", place("a"))["node"].alias("next")), "joined"))
+        to = lambda end: joined[-1].select(F.col("node").alias(f"_{end}"), F.col("next").alias(f"to_{end}"))
+        links = materialise(
+            links.join(to("a"), F.col("a") == F.col("_a")).join(to("b"), F.col("b") == F.col("_b"))
+            .filter("to_a != to_b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+            .distinct(), "edges")
+    ends = joined.pop()
+    while joined:
+        further = ends.select(F.col("node").alias("_node"), F.col("next").alias("_next"))
+        ends = joined.pop().join(further, F.col("next") == F.col("_node"), "left").select(
+            "node", F.coalesce("_next", "next").alias("next"))
+    ends = materialise(ends, "component-members")
+    least = ends.groupBy(F.col("next").alias("_next")).agg(F.min("node").alias("label"))
+    return ends.join(least, F.col("next") == F.col("_next")).select("node", "label")

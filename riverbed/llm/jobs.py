@@ -48,10 +48,11 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     The mix has one and a half times the words of all documents.
     """
     taken, sizes, sources = mixing.mix(read_table(spark, tables_dir, "documents"), [3, 1, 2], 1.5)
-    words = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.sum("n_words").alias("_taken"))
+    words = taken.groupBy(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy")).agg(
+        F.sum("n_words").alias("_taken"))
     figures = sources.select(F.col("source").alias("_source"), "source_size", "target")
     return (sizes.join(figures, F.col("source").eqNullSafe(F.col("_source")))
-            .join(words, F.col("doc_id") == F.col("_id"), "left")
+            .join(words, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy")), "left")
             .select("doc_id", "size", "source_size", "target",
                     F.coalesce("_taken", F.lit(0)).cast("long").alias("taken")))
 

@@ -82,7 +82,7 @@ def draw_slots(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
                     F.xxhash64(F.lit(seed), F.col("source")).alias("_key"),
                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slots") - 1,
                                          F.lit(step).cast("long"))).alias("_run"))
-            .repartition("_from", "_run"))
+            .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_from", "_run"))
     slots = runs.withColumn("slot", F.explode(F.sequence(
         F.col("_run"), F.least(F.col("_run") + step, F.col("_slots")) - 1)))
     return slots.select(
@@ -101,18 +101,20 @@ def mix(docs: DataFrame, weights: list[int], share: float, id_col: str = "doc_id
     block index finds the documents behind them. No word is taken more than twice.
 
     Returns three tables: the mix, one row per slot and document in it (``shard``, ``slot``,
-    ``repeat``, 0 when a block is first taken, ``source``, the id, and the span of the document
-    taken, ``first_word`` and ``n_words``); the
-    documents' sizes; and the sources with ``source_size``, ``weight`` and ``target``.
-    A null source is a source of its own; documents without words are in no block. The same
-    input and ``seed`` give the same mix.
+    ``repeat``, 0 when a block is first taken, ``source``, the id, ``copy``, and the span of the
+    document taken, ``first_word`` and ``n_words``); the documents with ``source``, ``size`` and
+    ``copy``; and the sources with ``source_size``, ``weight`` and ``target``. ``copy`` numbers
+    the rows that share an id, from 1; null ids count as one id. A null source is a source of its
+    own; documents without words are in no block. The same input and ``seed`` give the same mix.
     """
+    same_id = Window.partitionBy(id_col).orderBy("source", "size")
     sized = materialise(docs.select(
-        F.col(id_col), F.col(source_col).alias("source"),
-        word_count(F.col(text_col)).alias("size")), "mix-sizes")
+        F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+        .withColumn("copy", F.row_number().over(same_id)), "mix-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialise(source_targets(cyclic_weights(totals, weights), share), "mix-sources")
-    packed = running_offsets(sized.filter("size > 0"), "source", id_col, "size", "_start")
+    packed = running_offsets(sized.filter("size > 0").withColumn("_row", F.struct(id_col, "copy")),
+                             "source", "_row", "size", "_start")
     last = F.floor((F.col("_start") + F.col("size") - 1) / block_words)
     pieces = (packed.withColumn("_block", F.explode(F.sequence(
                   F.floor(F.col("_start") / block_words), last)))
@@ -120,10 +122,10 @@ def mix(docs: DataFrame, weights: list[int], share: float, id_col: str = "doc_id
               .withColumn("n_words", F.least((F.col("_block") + 1) * block_words,
                                              F.col("_start") + F.col("size")) - F.col("_from_word"))
               .withColumn("first_word", F.col("_from_word") - F.col("_start")))
-    slots = draw_slots(sources, block_words, seed)
+    slots = materialise(draw_slots(sources, block_words, seed), "mix-slots")  # so that joins know its size
     taken = pieces.join(slots, F.col("source").eqNullSafe(F.col("_from"))
                         & (F.col("_block") == F.col("_index")))
-    return (taken.select("shard", "slot", "repeat", "source", id_col, "first_word", "n_words"),
+    return (taken.select("shard", "slot", "repeat", "source", id_col, "copy", "first_word", "n_words"),
             sized, sources)
 
 

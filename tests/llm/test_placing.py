@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from riverbed.llm import jobs
 from riverbed.llm.mixing import mix, mixed_texts, permuted, source_targets
 from riverbed.llm.sharding import contiguous_cuts, shard_by_bytes
 
@@ -88,3 +89,14 @@ def test_mixed_texts_hold_the_words_taken(docs, texts):
     got = [(r["doc_id"], r["text"].replace(" ", "~").replace("　", "^").split())
            for r in found.collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_rows_that_share_an_id_are_taken_one_by_one(spark, tmp_path):
+    """The job reports for each row no more than twice its words, whatever its id (rows made up)."""
+    rows = [(i, "w " * 273, "s") for i in (1, 1, 1, None, None)] + [(2, "x " * 900, "s"), (3, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.mix_sources(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or 0, r["size"]) for r in found) == sorted(
+        (i or 0, len((t or "").split())) for i, t, _ in rows)
+    assert all(r["taken"] <= 2 * r["size"] for r in found)
+    assert abs(sum(r["taken"] for r in found) - 1.5 * (5 * 273 + 900)) < 128
