@@ -13,8 +13,10 @@ def closures(near: np.ndarray) -> np.ndarray:
     """For each row of a symmetric relation, the first row it is connected to."""
     labels = np.arange(len(near))
     while True:
-        lower = np.where(near, labels, len(near)).min(axis=1)
-        lower = np.minimum(labels, lower)
+        lower = labels.copy()
+        for at in range(0, len(near), 512):
+            lower[at:at + 512] = np.minimum(lower[at:at + 512], np.where(
+                near[at:at + 512], labels, len(near)).min(axis=1))
         if (lower == labels).all():
             return labels
         labels = lower[lower]

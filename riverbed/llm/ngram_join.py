@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TARGET_RECALL = 0.9995
 COORDINATES = 64
-BUCKET_SETS = 512
+BUCKET_SETS = 4096
 UNLIKE_SETS = 64
 BLOCK_SETS = 256
 MARGIN = 0.25
@@ -86,6 +86,17 @@ def embed(docs: DataFrame, roots: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, set_hash long, n int, sketch binary, paths array<long>")
 
 
+def agreements(sketches: np.ndarray) -> np.ndarray:
+    """Number of equal bytes of every two sketches."""
+    columns = np.ascontiguousarray(sketches.T)
+    counts = np.zeros((len(sketches), len(sketches)), np.uint8)
+    for at in range(0, len(sketches), 256):
+        part = counts[at:at + 256]
+        for column in columns:
+            part += column[at:at + 256, None] == column
+    return counts
+
+
 def sketch_table(sketches: pa.BinaryArray) -> np.ndarray:
     """One row of bytes per sketch, without a copy."""
     _, offsets, data = sketches.buffers()
@@ -110,7 +121,7 @@ def compare_sketches(buckets: DataFrame, least: float) -> DataFrame:
         for batch in batches:
             a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for ids, sketches in listed_sets(batch["sets"]):
-                agree = (sketches[:, None] == sketches).mean(axis=2) >= least
+                agree = agreements(sketches) >= least * COORDINATES
                 first = closures(agree)
                 joined = first != np.arange(len(ids))
                 a.append(ids[first[joined]])
