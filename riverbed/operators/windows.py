@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 _MICROS = 1_000_000
 
 
-def _interval_seconds(text: str | int) -> int:
+def seconds(text: str | int) -> int:
+    """Length of an interval such as ``5 minutes``, or a number of seconds itself."""
     if isinstance(text, int):
         return text
     amount, unit = text.split()
@@ -42,7 +43,7 @@ def tumbling(df: DataFrame, ts: str, size: str, keys: Sequence[str],
 
 
 def _window_size(size: str | int, slide: str | int) -> tuple[int, int, int]:
-    size_s, slide_s = _interval_seconds(size), _interval_seconds(slide)
+    size_s, slide_s = seconds(size), seconds(slide)
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
     return size_s, slide_s * _MICROS, size_s // slide_s
@@ -184,7 +185,10 @@ def sliding_top_k(df: DataFrame, ts: str, size: str | int, slide: str | int, key
     lone_kept = top_k(marked.where("_lone"), ["_pane"], [F.asc(key)], k, "_r")
     kept = (marked.where(~F.col("_lone")).select("_pane", key, "total")
             .unionByName(lone_kept.select("_pane", key, "total")))
-    counts = _step_counts(kept, key, n, k)
+    return _ranked_ends(_step_counts(kept, key, n, k), key, size_s, slide_us, k)
+
+
+def _ranked_ends(counts: DataFrame, key: str, size_s: int, slide_us: int, k: int) -> DataFrame:
     end_ts = F.timestamp_micros(F.col("_end") * F.lit(slide_us))
     counts = counts.select("window_block",
                            (end_ts - F.make_dt_interval(secs=F.lit(size_s))).alias("window_start"),
@@ -193,6 +197,20 @@ def sliding_top_k(df: DataFrame, ts: str, size: str | int, slide: str | int, key
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), key, "total")
 
 
+def top_k_of_steps(steps: DataFrame, key: str, size: str | int, slide: str | int, k: int = 10) -> DataFrame:
+    """The ``k`` highest counts of every window, as in ``sliding_top_k``, from counts given as steps.
+
+    A step says that ``key`` has ``total`` in all windows whose ends, numbered in slides, are in
+    ``first_end`` to ``last_end``. All counts of a window must be there.
+    """
+    size_s, slide_us, n = _window_size(size, slide)
+    block = lambda end: F.floor((F.col(end) - 1) / n)
+    present = steps.withColumn("window_block", F.explode(F.sequence(block("first_end"), block("last_end")))).select(
+        "window_block", key, "total", F.greatest("first_end", F.col("window_block") * n + 1).alias("_pos"),
+        F.least(F.col("last_end") + 1, (F.col("window_block") + 1) * n + 1).alias("_next"))
+    return _ranked_ends(_step_ends(present, key, n, k), key, size_s, slide_us, k)
+
+
 def _step_counts(panes: DataFrame, key: str, n: int, k: int | None = None) -> DataFrame:
     """Window counts per key as step functions, one row per window end where the key is present.
 
@@ -228,6 +246,11 @@ def _step_counts(panes: DataFrame, key: str, n: int, k: int | None = None) -> Da
         F.sum("_delta").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
         F.coalesce(F.lead("_pos").over(order), (F.col("window_block") + 1) * n + 1).alias("_next"))
     present = steps.where((F.col("total") > 0) & (F.col("_next") > F.col("_pos")))
+    return _step_ends(present, key, n, k)
+
+
+def _step_ends(present: DataFrame, key: str, n: int, k: int | None) -> DataFrame:
+    """One row per window end for steps that lie within blocks, without keys that cannot reach the top ``k``."""
     if k is not None:
         per_key = Window.partitionBy("window_block", key)
         covered = F.sum(F.col("_next") - F.col("_pos")).over(per_key) == n

@@ -9,20 +9,30 @@ running. Restarting any job with the same checkpoint reads only new input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.functions.text import one_line
-from riverbed.operators.logs import parse_logs, timed_valid_events, unusable_lines, with_outcome, with_request_record
-from riverbed.operators.posts import batch_figures, parse_posts, post_events, track
+from riverbed.operators.logs import (
+    parse_logs,
+    timed_valid_events,
+    unusable_lines,
+    with_outcome,
+    with_request_record,
+    with_request_url,
+)
+from riverbed.operators.posts import parse_posts, post_events, running_lengths, track
 from riverbed.operators.profiles import cells_to_rows
-from riverbed.operators.running import admitted_until_quota, running
+from riverbed.operators.running import admitted_until_quota
 from riverbed.operators.reviews import average_rating, enrich, flatten, hourly_ratings, with_review
-from riverbed.operators.text import explode_chars
-from riverbed.operators.windows import top_k, tumbling
+from riverbed.operators.text import explode_chars, tokenize
+from riverbed.operators.windows import seconds, top_k, top_k_of_steps, tumbling
+from riverbed.plans.logs import failure_alarm
+from riverbed.session import materialise
+from riverbed.streaming.sliding import sliding_count_steps
 from riverbed.streaming.sinks import append_parquet, per_batch
-from riverbed.streaming.tables import keep_newest, latest_snapshot, newest_version, write_version
+from riverbed.streaming.tables import keep_newest, latest_snapshot, newest_version, read_version, write_version
 
 
 def land(stream: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -183,88 +193,90 @@ def stop_when_closed(query: StreamingQuery, ledger: str, poll_seconds: float = 1
     query.stop()
 
 
-def _pane_window_sums(stream: DataFrame, ts: str, keys: list[str], measures: dict,
-                      size: str, slide: str, lateness: str) -> DataFrame:
-    """Sliding-window sums on a stream: per-slide panes first, then windows over the panes.
-
-    Both aggregations are stateful and run in append mode under the watermark,
-    so each window is emitted once, when the watermark passes its end, and state
-    for older windows is dropped. ``window_time`` of a pane is its last instant,
-    which puts the pane in exactly the windows its rows belong to.
-    """
-    panes = (stream.withWatermark(ts, lateness)
-             .groupBy(F.window(ts, slide).alias("pane"), *keys)
-             .agg(*[F.sum(expr).alias(name) for name, expr in measures.items()]))
-    windows = (panes.groupBy(F.window(F.window_time("pane"), size, slide).alias("window"), *keys)
-               .agg(*[F.sum(name).alias(name) for name in measures]))
-    return windows.select(F.col("window.start").alias("window_start"),
-                          F.col("window.end").alias("window_end"), *keys, *measures)
-
-
 def sliding_top_k_stream(stream: DataFrame, ts: str, key: str, output: str, checkpoint: str,
                          k: int = 10, size: str = "300 seconds", slide: str = "1 second",
                          lateness: str = "10 minutes", trigger: str | None = None) -> StreamingQuery:
     """Report the top ``k`` values of ``key`` of each sliding window as the window closes.
 
-    Windows close when the watermark (latest ``ts`` minus ``lateness``) passes
-    their end; all counts of a closed window arrive in the same micro-batch, where
-    they are ranked (count descending, then value) and written to
-    ``output/batch_id=N``, overwritten on replay.
+    A window closes when the watermark (latest ``ts`` less ``lateness``) reaches its end; its
+    counts then arrive in one micro-batch, where they are ranked (count descending, then value)
+    and written to ``output/batch_id=N``, overwritten on replay. See ``sliding_count_steps`` for
+    the state held and for heartbeats, which close the last windows.
     """
-    counts = _pane_window_sums(stream, ts, [key], {"total": F.lit(1)}, size, slide, lateness)
+    counts = sliding_count_steps(stream, ts, key, seconds(size), seconds(slide), lateness)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_k(batch, ["window_end"], [F.desc("total"), F.asc(key)], k)
-        ranked.select("window_start", "window_end", F.col("rank").cast("int"), key, "total") \
-            .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-    writer = counts.writeStream.outputMode("append").foreachBatch(handle) \
-        .option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if trigger is None
-            else writer.trigger(processingTime=trigger)).start()
+        ranked = top_k_of_steps(materialise(batch, "closed-windows"), "key", size, slide, k)
+        ranked.withColumnRenamed("key", key).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+    return per_batch(counts, handle, checkpoint, trigger)
+
+
+def top_urls(lines: DataFrame, ts: str, output: str, checkpoint: str, **options) -> StreamingQuery:
+    """The most requested URLs of each sliding window, as it closes; a null line only lets time pass."""
+    urls = with_request_url(parse_logs(lines, ["request"]))
+    asked = urls.select(ts, F.when(F.col("value").isNotNull(), F.col("url")).alias("url"))
+    return sliding_top_k_stream(asked, ts, "url", output, checkpoint, **options)
+
+
+def trending_terms(feed: DataFrame, output: str, checkpoint: str, **options) -> StreamingQuery:
+    """The most used words of posts of each sliding window, as it closes; keep-alives only let time pass."""
+    words = tokenize(parse_posts(feed), "text", keep=["arrival_ts"]).select("arrival_ts", "word")
+    keep_alives = feed.where("value IS NULL").select("arrival_ts", F.lit(None).cast("string").alias("word"))
+    return sliding_top_k_stream(words.union(keep_alives), "arrival_ts", "word", output, checkpoint, **options)
 
 
 def failure_alarm_stream(lines: DataFrame, ts: str, table: str, checkpoint: str,
                          lateness: str = "10 minutes", trigger: str | None = None,
                          **alarm_options) -> StreamingQuery:
-    """Alarm state of every five-minute window sliding by one second, appended as windows close.
+    """Alarm state of every five-minute window sliding by one second, written as windows close.
 
-    ``ts`` is the arrival time of the lines, for instance the Kafka message time
-    or ``_metadata.file_modification_time`` of a folder stream.
+    ``ts`` is the arrival time of the lines, for instance the Kafka message time or
+    ``_metadata.file_modification_time`` of a folder stream. A null line only lets time pass.
+    Each micro-batch goes to ``table/batch_id=N``, overwritten on replay.
     """
-    from riverbed.plans.logs import failure_alarm
-
-    labelled = with_outcome(parse_logs(lines, ["status"]))
-    windows = _pane_window_sums(labelled, ts, [], {
-        "successes": (F.col("outcome") == "Success").cast("long"),
-        "failures": (F.col("outcome") == "Failure").cast("long"),
-        "others": (F.col("outcome") == "Other").cast("long"),
-    }, "300 seconds", "1 second", lateness)
-    return append_parquet(failure_alarm(windows, **alarm_options), table, checkpoint, trigger)
+    kind = F.when(F.col("value").isNotNull(), F.col("outcome"))
+    labelled = with_outcome(parse_logs(lines, ["status"])).select(ts, kind.alias("outcome"))
+    counts = sliding_count_steps(labelled, ts, "outcome", 300, 1, lateness)
+    measures = {"successes": "Success", "failures": "Failure", "others": "Other"}
 
-
-def post_length_ledger(feed: DataFrame, ledger: str, checkpoint: str,
-                       trigger: str | None = None) -> StreamingQuery:
-    """Record per micro-batch the post count, total and longest length of each feed batch.
-
-    Entries go to ``ledger/trigger=N`` and are overwritten on replay, so the
-    running figures rebuilt by ``running_lengths_from_ledger`` survive restarts.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ends = batch.select("key", "total", F.explode(F.sequence("first_end", "last_end")).alias("end"))
+        sums = ends.groupBy("end").agg(*[
+            F.coalesce(F.sum(F.when(F.col("key") == kind, F.col("total"))), F.lit(0)).alias(name)
+            for name, kind in measures.items()])
+        windows = sums.select(F.timestamp_seconds(F.col("end") - 300).alias("window_start"),
+                              F.timestamp_seconds("end").alias("window_end"), *measures)
+        failure_alarm(windows, **alarm_options).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    return per_batch(counts, handle, checkpoint, trigger)
+
+
+def post_lengths(feed: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Running count, total, mean and maximum of post lengths after each feed batch with posts.
+
+    Each trigger writes the figures of its own feed batches to ``table/version=N``. They go on from
+    the last figures of the newest version before it, so neither a trigger nor
+    ``latest_lengths`` reads more than one version, and a restart or replay changes nothing. Feed
+    batches must arrive in order, each within one trigger.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch_figures(batch).write.mode("overwrite").parquet(f"{ledger}/trigger={batch_id}")
+        runs = running_lengths(batch)
+        before = latest_lengths(batch.sparkSession, table, batch_id)
+        if before:
+            total = F.col("total_chars") + before["total_chars"]
+            count = F.col("n_rows") + before["n_rows"]
+            runs = runs.select("batch_id", count.alias("n_rows"), total.alias("total_chars"),
+                               (total / count).alias("avg_length"),
+                               F.greatest("max_length", F.lit(before["max_length"])).alias("max_length"))
+        runs = materialise(runs, "post-lengths")
+        if runs.head(1):
+            write_version(runs, table, batch_id)
     return per_batch(parse_posts(feed), handle, checkpoint, trigger)
 
 
-def running_lengths_from_ledger(spark, ledger: str) -> DataFrame:
-    """Running count, total, mean and maximum post length after each feed batch, from the ledger."""
-    entries = spark.read.parquet(ledger).groupBy("batch_id").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_chars").alias("n_chars"),
-        F.max("max_length").alias("max_length"))
-    runs = running(entries, "batch_id", {"n_rows": "sum", "n_chars": "sum", "max_length": "max"})
-    return runs.select(
-        "batch_id", F.col("running_n_rows").alias("n_rows"),
-        F.col("running_n_chars").alias("total_chars"),
-        (F.col("running_n_chars") / F.col("running_n_rows")).alias("avg_length"),
-        F.col("running_max_length").alias("max_length"))
+def latest_lengths(spark: SparkSession, table: str, before: int | None = None) -> Row | None:
+    """The newest running figures, of triggers below ``before`` if given; None if there are none."""
+    newest = read_version(spark, table, before)
+    return None if newest is None else newest.orderBy(F.desc("batch_id")).first()
 
 
 def preview_posts(feed: DataFrame, checkpoint: str, rows: int = 10,

@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from riverbed.operators.logs import timed_valid_events
+from riverbed.operators.posts import parse_posts, running_lengths
 from riverbed.operators.windows import tumbling
 from riverbed.plans.logs import AGENT_COUNT_SQL
 from riverbed.session import work_path
@@ -128,17 +129,19 @@ def test_sliding_top_k_stream_matches_batch_for_closed_windows(spark):
     assert got == want
 
 
-def test_length_ledger_survives_restart(spark):
-    root = work_path(spark, "test-ledger")
-    start = 0
-    for b, n in enumerate([3, 2, 4]):
-        spark.createDataFrame(_feed_rows(b, n, start), POST_MESSAGES).coalesce(1).write.parquet(f"{root}/in/w{b}")
-        start += n
+def test_running_lengths_survive_restart(spark):
+    root = work_path(spark, "test-lengths")
+    rows, start = [], 0
+    for b, n in enumerate([3, 2, 0, 4]):
+        rows += _feed_rows(b, n, start) or [(99, T0, b, None)]
+        spark.createDataFrame(rows[start:], POST_MESSAGES).coalesce(1).write.parquet(f"{root}/in/w{b}")
+        start = len(rows)
         feed = stream_files(spark, f"{root}/in/w*", POST_MESSAGES, max_files_per_trigger=1)
-        finish(jobs.post_length_ledger(feed, f"{root}/ledger", f"{root}/ckpt"))
-    report = jobs.running_lengths_from_ledger(spark, f"{root}/ledger").orderBy("batch_id").collect()
-    assert [r.n_rows for r in report] == [3, 5, 9]
-    assert all(a.total_chars <= b.total_chars for a, b in zip(report, report[1:]))
+        finish(jobs.post_lengths(feed, f"{root}/table", f"{root}/ckpt"))
+    batch = running_lengths(parse_posts(spark.createDataFrame(rows, POST_MESSAGES)))
+    found = spark.read.parquet(f"{root}/table").drop("version")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, batch.collect()))
+    assert jobs.latest_lengths(spark, f"{root}/table")["n_rows"] == 9
 
 
 def test_alarm_stream_matches_batch_for_closed_windows(spark):
@@ -154,7 +157,7 @@ def test_alarm_stream_matches_batch_for_closed_windows(spark):
         lines = stream_files(spark, f"{root}/in/w*", LOG_LINES, max_files_per_trigger=1)
         finish(jobs.failure_alarm_stream(lines, "arrival_ts", f"{root}/table", f"{root}/ckpt",
                                          lateness="1 minute", min_events=10))
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/table").collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/table").drop("batch_id").collect())
     batch = failure_alarm(outcome_windows(spark.createDataFrame(rows, LOG_LINES)), min_events=10)
     assert got == sorted(tuple(r) for r in batch.collect())
     assert {r[5] for r in got} == {"INSUFFICIENT", "OK"}
