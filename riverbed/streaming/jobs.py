@@ -23,16 +23,17 @@ from riverbed.operators.logs import (
     with_request_url,
 )
 from riverbed.operators.posts import parse_posts, post_events, running_lengths, track
-from riverbed.operators.profiles import cells_to_rows
 from riverbed.operators.running import admitted_until_quota
-from riverbed.operators.reviews import average_rating, enrich, flatten, hourly_ratings, with_review
+from riverbed.operators.reviews import average_rating, flatten, hourly_ratings, with_review
 from riverbed.operators.text import explode_chars, tokenize
 from riverbed.operators.windows import seconds, top_k, top_k_of_steps, tumbling
 from riverbed.plans.logs import failure_alarm
 from riverbed.session import materialise
+from riverbed.sources.profile_store import enrich_from_store
+from riverbed.streaming.keyed import keep_newest
 from riverbed.streaming.sliding import sliding_count_steps
 from riverbed.streaming.sinks import append_parquet, per_batch
-from riverbed.streaming.tables import keep_newest, latest_snapshot, newest_version, read_version, write_version
+from riverbed.streaming.tables import latest_snapshot, newest_version, read_version, write_version
 
 
 def land(stream: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -125,14 +126,15 @@ def enrich_with_live_profiles(messages: DataFrame, load_cells, output: str, chec
                               trigger: str | None = None) -> StreamingQuery:
     """Attach to each micro-batch of reviews the profiles as they stand when the batch runs.
 
-    ``load_cells(spark)`` returns the profile cells table; it is read again for
-    every batch, so profile changes show up in later batches.
+    ``load_cells(spark)`` returns the profile cells, read anew for every batch, so profile changes
+    show up in later batches. Only the profiles of the batch's customers are read, by their
+    keys; a store in key order (``sources.profile_store``) answers that from a few row groups.
     """
     reviews = flatten(messages)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        profiles = cells_to_rows(load_cells(batch.sparkSession))
-        enriched = enrich(batch, profiles)
+        batch = materialise(batch, "reviews")
+        enriched = enrich_from_store(batch, load_cells(batch.sparkSession))
         enriched.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
     return per_batch(reviews, handle, checkpoint, trigger)
 

@@ -13,8 +13,9 @@ from riverbed.session import work_path
 from riverbed.sources.files import stream_files, stream_lines
 from riverbed.sources.tables import LOG_LINES, POST_MESSAGES
 from riverbed.streaming import jobs
+from riverbed.streaming.keyed import keep_newest, read_index, read_keyed
 from riverbed.streaming.sinks import finish
-from riverbed.streaming.tables import keep_newest, newest_version, read_version
+from riverbed.streaming.tables import file_store, folder_names, newest_version
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -66,7 +67,7 @@ def test_hourly_stream_equals_batch_and_takes_late_lines(spark):
     finish(run())
     spark.createDataFrame([(r[3],) for r in late], "value string").write.text(f"{root}/in/w2")
     finish(run())
-    streamed = sorted(tuple(r) for r in read_version(spark, f"{root}/snap").collect())
+    streamed = sorted(tuple(r) for r in read_keyed(spark, f"{root}/snap").collect())
     table = spark.createDataFrame([(r[3],) for r in on_time + late], "value string")
     batch = tumbling(timed_valid_events(table, ["status"]), "ts", "1 hour", ["status"])
     assert streamed == sorted(tuple(r) for r in batch.collect())
@@ -195,8 +196,8 @@ def test_newest_rows_do_not_depend_on_arrival(spark):
             spark.createDataFrame(parts[i], schema).write.parquet(f"{root}/in/w{n}")
             finish(keep_newest(stream_files(spark, f"{root}/in/w*", schema), ["k"], ["v"], f"{root}/table",
                                f"{root}/ckpt", initial=start))
-        assert newest_version(f"{root}/table") == 2
-        assert sorted(map(tuple, read_version(spark, f"{root}/table").collect()), key=str) == [
+        assert newest_version(f"{root}/table/index") == 2
+        assert sorted(map(tuple, read_keyed(spark, f"{root}/table").collect()), key=str) == [
             ("a", 3, "new"), ("b", 5, None), ("c", 1, "c"), ("d", 0, "d")]
 
 
@@ -206,7 +207,7 @@ def test_deleted_posts_stay_away(spark):
     for n, rows in enumerate([[notice, *_feed_rows(0, 3, 0)], [(91, T0, 9, '{"delete": {"id": 2}}'), *_feed_rows(1, 2, 1)]]):
         spark.createDataFrame(rows, POST_MESSAGES).write.parquet(f"{root}/in/w{n}")
         finish(jobs.current_posts(stream_files(spark, f"{root}/in/w*", POST_MESSAGES), f"{root}/table", f"{root}/ckpt"))
-    assert [r.id for r in read_version(spark, f"{root}/table").where("NOT deleted").collect()] == [0]
+    assert [r.id for r in read_keyed(spark, f"{root}/table").where("NOT deleted").collect()] == [0]
 
 
 def test_relay_forwards_matching_messages_unchanged(spark):
@@ -218,3 +219,24 @@ def test_relay_forwards_matching_messages_unchanged(spark):
     out = spark.read.parquet(f"{root}/out").collect()
     assert sorted(bytes(r.value).decode() for r in out) == sorted([rows[3][3], rows[11][3]])
     assert all(r.key is None for r in out)
+
+
+def test_small_batch_rewrites_only_its_buckets(spark):
+    """Each run takes up the table where the last one left it; later files in one run replace buckets of their own."""
+    root, schema = work_path(spark, "test-buckets"), "k long, v long"
+    start = spark.range(1000).selectExpr("id AS k", "0L AS v")
+    run = lambda: finish(keep_newest(stream_files(spark, f"{root}/in/w*", schema, max_files_per_trigger=1), ["k"],
+                                     ["v"], f"{root}/table", f"{root}/ckpt", initial=start, buckets=16))
+    spark.createDataFrame([(1, 1)], schema).coalesce(1).write.parquet(f"{root}/in/w0")
+    run()
+    assert set(read_index(spark, f"{root}/table")[1].values()) == {0}
+    for n in (1, 2, 3):
+        spark.createDataFrame([(1, n + 1), (2000, n)], schema).coalesce(1).write.parquet(f"{root}/in/w{n}")
+    run()
+    versions = read_index(spark, f"{root}/table")[1]
+    assert sorted(set(versions.values())) == [0, 3] and 1 <= list(versions.values()).count(3) <= 2
+    stored = read_keyed(spark, f"{root}/table")
+    assert stored.count() == 1001
+    assert sorted(map(tuple, stored.where("v > 0").collect())) == [(1, 4), (2000, 3)]
+    names = folder_names(*file_store(f"{root}/table/rows/version=1"))
+    assert not [name for name in names if name.startswith("bucket=")]  # replaced twice since by the same run
