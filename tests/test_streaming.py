@@ -15,7 +15,7 @@ from riverbed.sources.tables import LOG_LINES, POST_MESSAGES
 from riverbed.streaming import jobs
 from riverbed.streaming.keyed import keep_newest, read_index, read_keyed
 from riverbed.streaming.sinks import finish
-from riverbed.streaming.tables import file_store, folder_names, newest_version
+from riverbed.streaming.tables import file_store, folder_names, newest_version, read_version
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -67,7 +67,7 @@ def test_hourly_stream_equals_batch_and_takes_late_lines(spark):
     finish(run())
     spark.createDataFrame([(r[3],) for r in late], "value string").write.text(f"{root}/in/w2")
     finish(run())
-    streamed = sorted(tuple(r) for r in read_keyed(spark, f"{root}/snap").collect())
+    streamed = sorted(tuple(r) for r in read_version(spark, f"{root}/snap").collect())
     table = spark.createDataFrame([(r[3],) for r in on_time + late], "value string")
     batch = tumbling(timed_valid_events(table, ["status"]), "ts", "1 hour", ["status"])
     assert streamed == sorted(tuple(r) for r in batch.collect())
