@@ -229,7 +229,7 @@ class WarcWriter(DataSourceArrowWriter):
         http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                 f"Content-Length: {len(payload)}\r\n\r\n").encode()
         block = http + (payload if row["record_type"] == "response" else b"")
-        headers = {"WARC-Type": row["record_type"], "WARC-Record-ID": f"<{row['record_id']}>",
+        headers = {"WARC-Type": row["record_type"], "WARC-Record-ID": row["record_id"] and f"<{row['record_id']}>",
                    "WARC-Date": self.date, "WARC-Target-URI": row["target_uri"],
                    "WARC-Payload-Digest": f"sha1:{digest(payload)}"}
         if row["refers_to"] is not None:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riverbed.llm import vector_search, warc
+from riverbed.llm import jobs, vector_search, warc
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -116,3 +116,11 @@ def test_foreign_archives(spark, tmp_path):
     assert [bytes(r["payload"]) for r in rows if r["record_type"] == "response"] == 2 * [b"y" * 9000]
     only = warc.read_archives(spark, str(tmp_path), "record_id string, record_type string")
     assert only.filter("record_type = 'request'").count() == 2
+
+
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    """A page without an id is a record without one, and comes back as a null id."""
+    rows = [(None, "http://a", "<p>x</p>"), (3, "http://b", "<p>y</p>"), (4, None, "<p>y</p>")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {(r["page_id"], r["record_type"], r["refers_to"]) for r in jobs.archive_pages(spark, str(tmp_path)).collect()}
+    assert found == {(None, "response", None), (3, "response", None), (4, "revisit", 3)}
