@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from riverbed.functions.text import one_line
 from riverbed.operators.logs import (
@@ -141,58 +141,87 @@ def enrich_with_live_profiles(messages: DataFrame, load_cells, output: str, chec
 
 def archive_posts(feed: DataFrame, root: str, ledger: str, checkpoint: str, limit: int = 1000,
                   unit: str = "post", trigger: str | None = None) -> StreamingQuery:
-    """Write posts as text under ``root/batch_id=N``, feed batch by feed batch, up to a quota.
+    """Write posts as text under ``root/batch_id=N``, feed batch by feed batch, up to a quota, then stop.
 
     A feed batch is saved whole when the posts (or characters, ``unit="char"``) of those saved
     before it total at most ``limit``; the archive then has one post (or one character) per
-    line, line breaks replaced by spaces. The first batch refused closes the archive
-    (``archive_closed``), and later ones write nothing; ``stop_when_closed`` ends the query.
+    line, line breaks replaced by spaces. The first batch refused closes the archive: nothing
+    more is written and the query stops. ``archived`` tells which line is of which message.
 
     A feed batch must arrive within one trigger. The ledger notes what each trigger saved, so
-    the quota survives restarts, and a replayed trigger rewrites its own folders and entry.
+    the quota survives restarts, and a replayed trigger rewrites its own folders and entries.
     """
     size = F.length("text") if unit == "char" else F.lit(1)
+    closed = False
 
     def handle(batch: DataFrame, trigger_id: int) -> None:
+        nonlocal closed
+        if closed:
+            return
         entries = ledger_entries(batch.sparkSession, ledger, trigger_id)
-        if entries is not None and entries.where("NOT saved").head(1):
+        closed = entries is not None and bool(entries.where("NOT saved").head(1))
+        if closed:
             return
         before = 0 if entries is None else entries.agg(F.sum("n_units")).first()[0] or 0
-        posts = batch.persist()
+        posts = materialise(batch.select("batch_id", "msg_id", "text"), "archive-feed")
         sizes = posts.groupBy("batch_id").agg(F.sum(size).cast("long").alias("n_units")).where("n_units > 0")
         admitted = admitted_until_quota(sizes, "batch_id", limit - before).select(
             "batch_id", F.lit(True).alias("saved"))
         kept = posts.join(admitted, "batch_id", "left_semi")
-        lines = (explode_chars(kept, "text", keep=["batch_id"]).select("batch_id", one_line(F.col("ch")).alias("line"))
-                 if unit == "char" else kept.select("batch_id", one_line(F.col("text")).alias("line")))
-        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").text(root))
+        rows = (explode_chars(kept, "text", keep=["batch_id", "msg_id"]).select("batch_id", "msg_id", "pos", "ch")
+                if unit == "char" else kept)
+        write_version(rows, f"{ledger}/rows", trigger_id)
+        written = batch.sparkSession.read.schema(rows.schema).parquet(f"{ledger}/rows/version={trigger_id}")
+        (written.select("batch_id", one_line(F.col(rows.columns[-1])).alias("line"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").text(root))
         write_version(sizes.join(admitted, "batch_id", "left").select(
-            "batch_id", "n_units", F.coalesce("saved", F.lit(False)).alias("saved")), ledger, trigger_id)
-        posts.unpersist()
-    return per_batch(parse_posts(feed), handle, checkpoint, trigger)
+            "batch_id", "n_units", F.coalesce("saved", F.lit(False)).alias("saved")), f"{ledger}/batches", trigger_id)
+    query = per_batch(parse_posts(feed), handle, checkpoint, trigger)
+    feed.sparkSession.streams.addListener(StopWhenClosed(feed.sparkSession, query, ledger))
+    return query
 
 
 def ledger_entries(spark: SparkSession, ledger: str, before: int | None = None) -> DataFrame | None:
-    """All that triggers (those under ``before``) noted in a ledger; None if nothing yet."""
-    if newest_version(ledger, before) is None:
+    """Feed batches that triggers (those under ``before``) noted in a ledger; None if nothing yet."""
+    if newest_version(f"{ledger}/batches", before) is None:
         return None
-    entries = spark.read.parquet(ledger)
+    entries = spark.read.parquet(f"{ledger}/batches")
     return entries if before is None else entries.where(F.col("version") < before)
 
 
+def archived(spark: SparkSession, ledger: str) -> DataFrame:
+    """What the archive holds: ``batch_id, msg_id, text``, or ``pos`` and ``ch`` for characters."""
+    return spark.read.parquet(f"{ledger}/rows").drop("version")
+
+
 def archive_closed(spark: SparkSession, ledger: str) -> bool:
     """Whether a batch has been refused."""
     entries = ledger_entries(spark, ledger)
     return entries is not None and bool(entries.where("NOT saved").head(1))
 
 
-def stop_when_closed(query: StreamingQuery, ledger: str, poll_seconds: float = 1.0) -> None:
-    """Block until the archive behind ``query`` is closed (or the query ends), then stop it."""
-    spark = query.sparkSession
-    while query.isActive and not archive_closed(spark, ledger):
-        query.awaitTermination(poll_seconds)
-    query.stop()
+class StopWhenClosed(StreamingQueryListener):
+    """Stop an archiving query after the trigger that closed its archive."""
+
+    def __init__(self, spark: SparkSession, query: StreamingQuery, ledger: str):
+        self.spark, self.query, self.run, self.ledger = spark, query, str(query.runId), ledger
+
+    def check(self, run: object) -> None:
+        if str(run) == self.run and self.query.isActive and archive_closed(self.spark, self.ledger):
+            self.query.stop()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.check(event.progress.runId)
+
+    def onQueryIdle(self, event) -> None:
+        self.check(event.runId)
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self.run:
+            self.spark.streams.removeListener(self)
 
 
 def sliding_top_k_stream(stream: DataFrame, ts: str, key: str, output: str, checkpoint: str,
@@ -281,12 +310,17 @@ def latest_lengths(spark: SparkSession, table: str, before: int | None = None) -
     return None if newest is None else newest.orderBy(F.desc("batch_id")).first()
 
 
-def preview_posts(feed: DataFrame, checkpoint: str, rows: int = 10,
+def preview_posts(feed: DataFrame, table: str, checkpoint: str, rows: int = 10,
                   trigger: str | None = None) -> StreamingQuery:
-    """Print, for each micro-batch, the ``rows`` lowest-id posts of every feed batch in it."""
+    """Print, for each micro-batch, the ``rows`` lowest-id posts of every feed batch in it.
+
+    What was printed stays in ``table/version=N``. A feed batch must arrive within one trigger.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         shown = top_k(batch, ["batch_id"], [F.asc("msg_id")], rows).select("batch_id", "msg_id", "text")
-        shown.orderBy("batch_id", "msg_id").show(truncate=False)
+        write_version(shown, table, batch_id)
+        printed = batch.sparkSession.read.schema(shown.schema).parquet(f"{table}/version={batch_id}")
+        printed.orderBy("batch_id", "msg_id").show(printed.count(), truncate=False)
     return per_batch(parse_posts(feed), handle, checkpoint, trigger)
 
 

@@ -167,9 +167,10 @@ def test_alarm_stream_matches_batch_for_closed_windows(spark):
 def test_preview_prints_each_batch(spark, capsys):
     root = work_path(spark, "test-preview")
     spark.createDataFrame(_feed_rows(4, 12, 0), POST_MESSAGES).coalesce(1).write.parquet(f"{root}/in/w1")
-    finish(jobs.preview_posts(stream_files(spark, f"{root}/in/w*", POST_MESSAGES), f"{root}/ckpt"))
+    finish(jobs.preview_posts(stream_files(spark, f"{root}/in/w*", POST_MESSAGES), f"{root}/shown", f"{root}/ckpt"))
     printed = capsys.readouterr().out
     assert "post 9\\nnext" in printed and "post 10" not in printed
+    assert spark.read.parquet(f"{root}/shown").count() == 10
 
 
 def test_archive_counts_feed_batches_that_share_a_trigger(spark):
@@ -184,6 +185,20 @@ def test_archive_counts_feed_batches_that_share_a_trigger(spark):
     assert {r.batch_id for r in spark.read.text(f"{root}/archive").select("batch_id").distinct().collect()} == {0, 1, 2}
     finish(jobs.archive_posts(feed(), f"{root}/chars", f"{root}/ledger2", f"{root}/ckpt2", limit=10, unit="char"))
     assert spark.read.text(f"{root}/chars").count() == sum(len(f"post {i}\nnext") for i in range(6))
+    first = jobs.archived(spark, f"{root}/ledger2").where("msg_id = 0").orderBy("pos").collect()
+    assert "".join(r.ch for r in first) == "post 0\nnext"
+
+
+def test_archive_ends_its_query_once_closed(spark):
+    root = work_path(spark, "test-archive-stop")
+    spark.createDataFrame(_feed_rows(0, 6, 0) + _feed_rows(1, 5, 6) + _feed_rows(2, 5, 11), POST_MESSAGES) \
+        .write.parquet(f"{root}/in/w1")
+    run = lambda: jobs.archive_posts(stream_files(spark, f"{root}/in/w*", POST_MESSAGES), f"{root}/archive",
+                                     f"{root}/ledger", f"{root}/ckpt", limit=10, trigger="1 second")
+    for _ in range(2):
+        query = run()
+        assert query.awaitTermination(60) and query.exception() is None
+        assert {r.msg_id for r in jobs.archived(spark, f"{root}/ledger").collect()} == set(range(11))
 
 
 def test_newest_rows_do_not_depend_on_arrival(spark):
