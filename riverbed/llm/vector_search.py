@@ -15,9 +15,8 @@ from riverbed.session import materialise
 
 
 SAMPLE = 20_000
-CENTROIDS = 64
-VISIT_SHARE = 0.45
-LEAST_VISITED = 2_000
+VECTORS_A_CELL = 12.5
+VECTORS_A_CENTROID = 20
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 20_000
 
@@ -46,6 +45,16 @@ def assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres ** 2).sum(1) - 2 * points @ centres.T, axis=1)
 
 
+def centroids_for(size: int, sample: int) -> int:
+    """Centroids of each half, for some 12 vectors a cell, as far as ``sample`` vectors can place them."""
+    return max(1, round(min(math.sqrt(size / VECTORS_A_CELL), sample / VECTORS_A_CENTROID)))
+
+
+def share_for(centroids: int) -> float:
+    """Share of the index to visit: the finer the cells, the less. Keeps recall near 0.94 without clusters."""
+    return min(1.0, 2.4 * centroids ** -0.4)
+
+
 def stop_score(left: np.ndarray, right: np.ndarray, counts: np.ndarray, needed: int) -> float:
     """Score of the last centroid pair visited when ``needed`` vectors have been passed.
 
@@ -72,30 +81,34 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int, id_col: str, vector_col: str,
-            visit_share: float = VISIT_SHARE, centroids: int = CENTROIDS,
+            visit_share: float | None = None, centroids: int | None = None,
             sample: int = SAMPLE) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, other than itself.
 
     ``is_query`` marks the rows that are queries. Codebooks are fitted on at most ``sample``
     vectors; all vectors are indexed. A query visits centroid pairs until they hold
-    ``visit_share`` of the index, and at least ``LEAST_VISITED`` vectors, and the entries there
-    are ranked by exact inner products in double precision. The share sets the balance of recall
-    and work. An index of up to ``LEAST_VISITED`` vectors is searched whole, so its results are
-    exact and say nothing about the recall on larger ones. Of equal vectors only the
+    ``visit_share`` of the index, and at least ``k`` + 1 vectors, and the entries there are ranked
+    by exact inner products in double precision. The share sets the balance of recall and work.
+    By default ``centroids`` grow with the square root of the index and the share falls with
+    them: 45% of 50,000 vectors, 28% of 600,000. Of equal vectors only the
     ``k`` + 1 smallest ids are indexed, as no others can be among the nearest.
 
-    Null, zero or non-finite vectors take no part; vectors must have one length. Returns
+    Null, zero or non-finite vectors and rows without an id take no part; vectors must have one
+    length. Rows that share an id are never each other's neighbours, and what they find is ranked
+    together, so such an id can be listed more than once. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("id"),
                           F.col(vector_col).alias("vector"), is_query.alias("query")
-                          ).filter(usable(F.col("vector")))
+                          ).filter(usable(F.col("vector")) & F.col("id").isNotNull())
     copies = Window.partitionBy("vector").orderBy("id")
     entries = rows.withColumn("_n", F.row_number().over(copies)).filter(F.col("_n") <= k + 1)
     seen = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
     if not seen.num_rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    centroids = centroids or centroids_for(rows.count(), sample)
+    visit_share = visit_share or share_for(centroids)
     points = matrix(seen["vector"].combine_chunks())
     half = points.shape[1] // 2
     left, right = codebook(points[:, :half], centroids), codebook(points[:, half:], centroids)
@@ -115,7 +128,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, id_col: str, vector_co
     counts = np.zeros(len(left) * len(right), np.int64)
     for cell, n in index.groupBy("cell").count().collect():
         counts[cell] = n
-    needed = max(math.ceil(visit_share * counts.sum()), LEAST_VISITED, k + 1)
+    needed = max(math.ceil(visit_share * counts.sum()), k + 1)
 
     # Cells follow each other in blocks of bounded size; a cell beyond that has several blocks.
     parts = np.maximum(1, -(-counts // BLOCK_VECTORS))

@@ -38,13 +38,12 @@ def test_odd_vectors_take_no_part(spark):
     rows[61] = (61, [1.0, None, 0.0, 0.0])
     rows[62] = (62, [float("inf"), 0.0, 0.0, 0.0])
     rows += [(200 + i, rows[1][1]) for i in range(30)]
-    assert nearest(spark, rows) == brute_force(rows, 5)
+    assert nearest(spark, [*rows, (None, [9.0] * 4)]) == brute_force(rows, 5)
     assert nearest(spark, rows[:3]) == brute_force(rows[:3], 5)
     assert nearest(spark, []) == {}
 
 
 def test_recall_when_few_cells_are_visited(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "LEAST_VISITED", 100)
     monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 64)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 40)
     rng = np.random.default_rng(3)
@@ -55,13 +54,14 @@ def test_recall_when_few_cells_are_visited(spark, monkeypatch):
     assert hits >= 0.9 * sum(map(len, true.values()))
 
 
-def test_recall_well_above_the_least_visited(spark):
-    rng = np.random.default_rng(4)
-    centres = rng.normal(size=(100, 16))
-    rows = [(i, (centres[i % 100] + 0.5 * rng.normal(size=16)).tolist()) for i in range(5 * vector_search.LEAST_VISITED)]
+@pytest.mark.parametrize("size", [1500, 10_000])
+def test_recall_without_clusters(spark, size):
+    """Settings follow the size of the index: finer cells and a smaller share in the larger one."""
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(size, 32)).tolist()))
     found, true = nearest(spark, rows, 10), brute_force(rows, 10)
     hits = sum(len(set(found[q]) & set(true[q])) for q in true)
     assert hits >= 0.9 * sum(map(len, true.values()))
+    assert vector_search.share_for(vector_search.centroids_for(size, 20_000)) < 0.95
 
 
 PAGES = [(1, "http://a/1", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "http://b/\r\nx", None), (4, "http://b/4", ""),
