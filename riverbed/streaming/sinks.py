@@ -58,3 +58,9 @@ def finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Let a query on a processing-time trigger take all input there is, batch by batch, and stop it."""
+    query.processAllAvailable()
+    query.stop()
