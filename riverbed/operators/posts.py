@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.posts import member_type, message_variant, post_fields
 from riverbed.operators.common import parsed_once
-from riverbed.functions.text import one_line, search_keys, utf16_length, whole_word_pattern
+from riverbed.functions.text import folded, one_line, search_keys, utf16_length, whole_word_pattern
 from riverbed.operators.running import admitted_until_quota, running
+from riverbed.operators.terms import contained
+
+# Text of tracked terms from which one automaton is built; it takes about 50 times as much memory.
+AUTOMATON_BYTES = 4 << 20
 
 
 def parse_posts(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -48,16 +52,21 @@ def post_events(messages: DataFrame) -> DataFrame:
 def mentions(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per post and term that its text mentions as a whole word, in any case.
 
-    Columns: those of the post, ``term_id`` and ``term``. The list of terms may have any length:
-    posts meet terms by a word (or sign) both have, and only these pairs are matched
-    against the whole term. Terms without a visible character match nothing.
+    Columns: those of the post, ``term_id`` and ``term``. Terms without a visible character match
+    nothing. The list of terms may have any length: up to ``AUTOMATON_BYTES`` of text, some
+    200,000 terms, each post is searched for all of them in one pass. Longer lists meet posts by a
+    word (or sign) both have. Either way only the pairs found are matched against the whole term.
     """
-    keyed_terms = terms.where(F.col("term").isNotNull()).select(
-        "term_id", "term", whole_word_pattern(F.col("term")).alias("_pattern"),
-        F.get(search_keys(F.col("term")), F.lit(0)).alias("_key"))
-    keyed_posts = posts.withColumn("_key", F.explode(F.array_distinct(search_keys(F.col("text")))))
-    return (keyed_posts.join(keyed_terms, "_key")
-            .where(F.rlike(F.col("text"), F.col("_pattern"))).drop("_key", "_pattern"))
+    keyed = terms.select("term_id", "term", whole_word_pattern(F.col("term")).alias("_pattern"),
+                         folded(F.col("term")).alias("_folded"),
+                         F.get(search_keys(F.col("term")), F.lit(0)).alias("_key")).where("_key IS NOT NULL")
+    if (keyed.agg(F.sum(F.octet_length("_folded"))).first()[0] or 0) <= AUTOMATON_BYTES:
+        known = [row[0] for row in keyed.select("_folded").distinct().collect()]
+        found = posts.withColumn("_folded", F.explode(contained(folded(F.col("text")), known)))
+        pairs = found.join(F.broadcast(keyed), "_folded")
+    else:
+        pairs = posts.withColumn("_key", F.explode(F.array_distinct(search_keys(F.col("text"))))).join(keyed, "_key")
+    return pairs.where(F.rlike(F.col("text"), F.col("_pattern"))).drop("_key", "_pattern", "_folded")
 
 
 def track(posts: DataFrame, terms: DataFrame) -> DataFrame:

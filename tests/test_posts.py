@@ -3,9 +3,10 @@
 import datetime as dt
 import json
 
-
+import pytest
 from pyspark.sql import functions as F
 
+from riverbed.operators import posts as post_operators
 from riverbed.operators.posts import admitted_posts, archive_lines, mentions, parse_posts, running_lengths, track
 from riverbed.operators.running import admitted_until_quota
 
@@ -31,7 +32,12 @@ def test_only_posts_with_string_text_survive(spark):
     assert rows[1].id is None and rows[2].ts is None
 
 
-def test_keywords_match_whole_words_in_any_case(spark):
+@pytest.fixture(params=[0, 4 << 20], ids=["by-word", "automaton"])
+def way_to_search(request, monkeypatch):
+    monkeypatch.setattr(post_operators, "AUTOMATON_BYTES", request.param)
+
+
+def test_keywords_match_whole_words_in_any_case(spark, way_to_search):
     # Post texts are made up for the test.
     texts = ["I love C++ and Solar!", "c+ only", "solaris", "a Night Market tonight", "night  market",
              "cafe crema", "café crema please", "quasarphones", "_solar", "solar_", "(solar)"]
@@ -41,13 +47,14 @@ def test_keywords_match_whole_words_in_any_case(spark):
     assert [(r.msg_id, r.term_ids) for r in rows] == [(0, [1, 2]), (3, [3]), (6, [4]), (10, [1])]
 
 
-def test_any_number_of_terms_and_terms_of_signs(spark):
-    terms = [(i, f"Term{i} x") for i in range(5000)] + [(9001, "++"), (9002, "\U0001f680"), (9003, "STRASSE"), (9004, ".*")]
-    texts = ["see TERM4321 X now", "term4321 xy", "a ++ b", "a++", "go \U0001f680\U0001f680", "straße strasse", "term7 x term8 x", ".*"]
+def test_any_number_of_terms_and_terms_of_signs(spark, way_to_search):
+    terms = [(i, f"Term{i} x") for i in range(5000)] + [(9001, "++"), (9002, "\U0001f680"), (9003, "STRASSE"), (9004, ".*"),
+                                                          (9005, "\u0307")]
+    texts = ["see TERM4321 X now", "term4321 xy", "a ++ b", "a++", "go \U0001f680\U0001f680", "straße strasse", "term7 x term8 x", ".*", "\u0307", None]
     found = mentions(parse_posts(_feed(spark, [_post(t) for t in texts])),
                      spark.createDataFrame(terms, "term_id int, term string"))
     assert sorted((r.msg_id, r.term_id) for r in found.collect()) == [
-        (0, 4321), (2, 9001), (4, 9002), (5, 9003), (6, 7), (6, 8), (7, 9004)]
+        (0, 4321), (2, 9001), (4, 9002), (5, 9003), (6, 7), (6, 8), (7, 9004), (8, 9005)]
 
 
 def test_only_one_whole_json_object_is_a_post(spark):
