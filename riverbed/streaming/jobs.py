@@ -177,7 +177,10 @@ def archive_posts(feed: DataFrame, root: str, ledger: str, checkpoint: str, limi
         write_version(sizes.join(admitted, "batch_id", "left").select(
             "batch_id", "n_units", F.coalesce("saved", F.lit(False)).alias("saved")), f"{ledger}/batches", trigger_id)
     query = per_batch(parse_posts(feed), handle, checkpoint, trigger)
-    feed.sparkSession.streams.addListener(StopWhenClosed(feed.sparkSession, query, ledger))
+    listener = StopWhenClosed(feed.sparkSession, query, ledger)
+    feed.sparkSession.streams.addListener(listener)
+    if not query.isActive:  # it ended before the listener could hear of it
+        feed.sparkSession.streams.removeListener(listener)
     return query
 
 
