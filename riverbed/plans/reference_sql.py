@@ -216,3 +216,34 @@ SELECT batch_id, CAST(count(*) AS BIGINT) AS n_rows,
   CAST(sum(length(text) + length(regexp_replace(text, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))) AS BIGINT) AS n_chars
 FROM posts GROUP BY batch_id
 """
+
+# Each field as of every version at which its key was written; a state starts a period if it differs from the last.
+PROFILE_HISTORY_SQL = """
+WITH writes AS (
+  SELECT row_key, qualifier, version, value, -1 AS change_id FROM profile_cells WHERE family = 'f1'
+  UNION ALL
+  SELECT row_key, qualifier, version, value, change_id FROM profile_changes WHERE family = 'f1'
+), chosen AS (
+  SELECT row_key, qualifier, version, decode(arg_max_null(value, change_id)) AS value FROM writes
+  WHERE qualifier IN ('name', 'birthdate', 'mail', 'sex', 'username')
+  GROUP BY row_key, qualifier, version
+), states AS (
+  SELECT m.row_key, m.version, n.value AS name, b.value AS birthdate, e.value AS mail, s.value AS sex,
+    u.value AS username
+  FROM (SELECT DISTINCT row_key, version FROM chosen) m
+  ASOF LEFT JOIN (FROM chosen WHERE qualifier = 'name') n ON m.row_key = n.row_key AND m.version >= n.version
+  ASOF LEFT JOIN (FROM chosen WHERE qualifier = 'birthdate') b ON m.row_key = b.row_key AND m.version >= b.version
+  ASOF LEFT JOIN (FROM chosen WHERE qualifier = 'mail') e ON m.row_key = e.row_key AND m.version >= e.version
+  ASOF LEFT JOIN (FROM chosen WHERE qualifier = 'sex') s ON m.row_key = s.row_key AND m.version >= s.version
+  ASOF LEFT JOIN (FROM chosen WHERE qualifier = 'username') u ON m.row_key = u.row_key AND m.version >= u.version
+), compared AS (
+  SELECT *, row(name, birthdate, mail, sex, username) AS state, lag(state) OVER (PARTITION BY row_key ORDER BY version) AS before,
+    row_number() OVER (PARTITION BY row_key ORDER BY version) AS nth FROM states
+), periods AS (
+  SELECT *, lead(version) OVER (PARTITION BY row_key ORDER BY version) AS next
+  FROM compared WHERE nth = 1 OR state IS DISTINCT FROM before
+)
+SELECT row_key, make_timestamp(version * 1000) AS valid_from, make_timestamp(next * 1000) AS valid_to,
+  name, birthdate, mail, sex, username
+FROM periods WHERE coalesce(name, birthdate, mail, sex, username) IS NOT NULL
+"""

@@ -1,4 +1,4 @@
-"""Batch jobs over ``review_messages`` and ``profile_cells``.
+"""Batch jobs over ``review_messages``, ``profile_cells`` and ``profile_changes``.
 
 Repeated deliveries of a review count each time, as they would on the topic.
 """
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.reviews import decode, message_status
-from riverbed.operators.profiles import cells_to_rows, lookup, scan_range
+from riverbed.operators.history import as_of_join, profile_periods
+from riverbed.operators.profiles import PROFILE_QUALIFIERS, cells_to_rows, lookup, scan_range
 from riverbed.operators.reviews import average_rating as mean_rating
 from riverbed.operators.reviews import enrich, flatten, hourly_ratings, nest, rating_summary, with_review
 from riverbed.operators.windows import top_k, tumbling
+from riverbed.session import materialise
 from riverbed.sources.tables import read_table
 
 # Keys fetched by the lookup report: present, absent, zero-padded and non-numeric ones.
@@ -118,3 +120,18 @@ def reviews_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_customer = reviews.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     keys = cells_to_profiles(spark, tables_dir).select(F.col("row_key").alias("customer_id"))
     return per_customer.join(keys, "customer_id", "left_anti")
+
+
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which profile each customer had, from when until when, by all writes to the profile store."""
+    return profile_periods(cells(spark, tables_dir), read_table(spark, tables_dir, "profile_changes"))
+
+
+def enrich_reviews_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every well-formed review with the profile its customer had when it was sent, or nulls."""
+    sent = materialise(flatten(messages(spark, tables_dir), ["review_id", "customer_id"],
+                               keep=["topic", "partition", "offset", "timestamp"]), "reviews-sent")
+    periods = materialise(profile_history(spark, tables_dir), "profile-periods")
+    found = as_of_join(sent, "customer_id", "timestamp", periods, "row_key", "valid_from", into="period")
+    in_force = F.col("period.valid_to").isNull() | (F.col("timestamp") < F.col("period.valid_to"))
+    return found.select(*sent.columns, *[F.when(in_force, F.col(f"period.{q}")).alias(q) for q in PROFILE_QUALIFIERS])

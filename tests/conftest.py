@@ -10,7 +10,7 @@ from riverbed.session import build_session
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 SF = os.path.join(DATA_DIR, "sf0.01")
 TABLES = ["log_lines", "review_messages", "profile_cells", "post_messages", "text_lines",
-          "tracked_terms"]
+          "tracked_terms", "profile_changes"]
 
 
 @pytest.fixture(scope="session")

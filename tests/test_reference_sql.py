@@ -27,6 +27,7 @@ CASES = [
     (reviews.cells_to_profiles, ref.CELLS_TO_PROFILES_SQL),
     (reviews.profile_range_scan, ref.PROFILE_RANGE_SCAN_SQL),
     (reviews.profile_lookup, ref.PROFILE_LOOKUP_SQL),
+    (reviews.profile_history, ref.PROFILE_HISTORY_SQL),
     (posts.batch_totals, ref.BATCH_TOTALS_SQL),
 ]
 
