@@ -7,7 +7,7 @@ never dropped here; each record type keeps its own sentinel for them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from riverbed.functions.logs import LOG_FIELDS, line_time, log_fields, log_groups, log_time
 from riverbed.functions.text import tokens
 from riverbed.operators.common import parsed_once
+from riverbed.operators.running import running
+from riverbed.session import materialise
 
 
 def parse_logs(df: DataFrame, fields: Iterable[str] = LOG_FIELDS, line: str = "value") -> DataFrame:
@@ -103,3 +105,44 @@ def timed_valid_events(logs: DataFrame, fields: Iterable[str] = ()) -> DataFrame
     # A null time_raw means no match, so a non-null time implies a matched line.
     return parsed.where(F.col("ts").isNotNull())
 
+
+def request_log_rows(logs: DataFrame) -> DataFrame:
+    """Every line as a typed request, with ``reason`` set (see ``unusable_lines``) if it is none.
+
+    ``ts`` is the true instant of the request and ``day`` its UTC date; ``arrival_day``, ``source_file`` and
+    ``value`` stay for unusable lines. A hyphen stands for an absent text. A request that is not three tokens has
+    no ``method``, ``url`` and ``protocol``, and bytes that are no number are null.
+    """
+    parsed = parsed_once(with_log_time(parse_logs(logs), honor_offset=True))
+    parts = F.when(F.size(tokens(F.col("request"))) == 3, tokens(F.col("request")))
+    reason = F.when(~F.col("matched"), F.lit("no_match")).when(F.col("ts").isNull(), F.lit("bad_time"))
+    given = lambda name: F.nullif(F.col(name), F.lit("-")).alias(name)
+    utc_day = lambda ts: F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+    return parsed.select(
+        "line_id", "ts", utc_day("ts").alias("day"), "ip", given("client"), given("user"),
+        *[F.get(parts, i).alias(name) for i, name in enumerate(["method", "url", "protocol"])],
+        F.col("status").cast("int").alias("status"),
+        F.when(F.col("bytes").rlike("^[0-9]+$"), F.col("bytes").try_cast("bigint")).alias("bytes"),
+        given("referer"), given("agent"), reason.alias("reason"), utc_day("arrival_ts").alias("arrival_day"),
+        "source_file", "value")
+
+
+def watermark_losses(arrivals: DataFrame, delays: Sequence[int]) -> DataFrame:
+    """How many events an hourly count would lose under each watermark delay, in minutes.
+
+    ``arrivals`` has ``arrival_ts`` and the event time ``ts``. All events of one second of arrival are a
+    micro-batch. One is lost if the watermark, the latest event time of earlier micro-batches less the
+    delay, has reached the end of its hour. One row per delay: ``delay_minutes, total, lost, lost_share``.
+    """
+    hour_end = (F.floor(F.unix_seconds("ts") / 3600) + 1) * 3600
+    hours = materialise(arrivals.groupBy(F.unix_seconds("arrival_ts").alias("second"), hour_end.alias("hour_end")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("ts")).alias("newest")), "arrivals")
+    seen = running(hours.groupBy("second").agg(F.max("newest").alias("newest")), "second", {"newest": "max"},
+                   include_current=False).select("second", F.col("running_newest").alias("seen"))
+    behind = F.col("seen") - F.col("hour_end") * 1_000_000
+    sums = hours.join(seen, "second").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+        *[F.coalesce(F.sum(F.when(behind >= d * 60_000_000, F.col("n"))), F.lit(0)).alias(f"lost_{d}") for d in delays])
+    rows = sums.select("total", F.inline(F.array(*[
+        F.struct(F.lit(d).alias("delay_minutes"), F.col(f"lost_{d}").alias("lost")) for d in delays])))
+    return rows.select("delay_minutes", "total", "lost", (F.col("lost") / F.nullif("total", F.lit(0))).alias("lost_share"))

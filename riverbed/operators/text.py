@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import characters, code_points, letters_only, tokens, utf16_length
+from riverbed.operators.windows import top_k
+from riverbed.session import materialise
 
 NORMALISE = {
     "none": lambda word: word,
@@ -48,3 +50,16 @@ def count_by(df: DataFrame, key: str, total: str = "total") -> DataFrame:
 def by_frequency(counts: DataFrame, key: str, total: str = "total") -> DataFrame:
     """Total order: most frequent first, ties by key ascending (code-point order)."""
     return counts.orderBy(F.desc(total), F.asc(key))
+
+
+def distinctive_words(words: DataFrame, group: str, n_groups: int, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each group apart: ``group, rank, word, total, files, score``.
+
+    A word's score is its number of occurrences in the group times the logarithm of ``n_groups`` over
+    the number of groups with it (``files``). Words of all groups are dropped before anything is joined.
+    """
+    counts = materialise(words.groupBy(group, "word").agg(F.count(F.lit(1)).alias("total")), "word-counts")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < n_groups)
+    score = F.round(F.col("total") * F.log(F.lit(n_groups) / F.col("files")), 6)
+    ranked = top_k(counts.join(spread, "word").withColumn("score", score), [group], [F.desc("score"), F.asc("word")], k)
+    return ranked.select(group, "rank", "word", "total", "files", "score")

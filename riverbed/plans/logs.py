@@ -17,6 +17,7 @@ from riverbed.operators.logs import (
     record_url,
     timed_valid_events,
     unusable_lines,
+    watermark_losses as losses_by_delay,
     with_log_time,
     with_outcome,
     with_request_record,
@@ -35,6 +36,8 @@ MAX_RATIO = 0.5
 # Sliding report windows: five minutes, refreshed every second.
 SLIDING_SIZE = "300 seconds"
 SLIDING_SLIDE = "1 second"
+# Watermark delays to compare, in minutes.
+DELAYS = [0, 10, 60, 180, 360, 720, 1440]
 
 
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,3 +305,9 @@ def log_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "arrival_ts", "outcome", record_url(F.col("matched"), F.col("request")).alias("url")))
     alarms = log_alarm(spark, tables_dir).where("state = 'ALARM'").select("window_end", "failures")
     return visits.log_incidents(alarms, failures.where("outcome = 'Failure'"))
+
+
+def watermark_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines that hourly status counts would lose under watermark delays of up to a day."""
+    timed = with_log_time(parse_logs(log_lines(spark, tables_dir), ["time_raw"]))
+    return losses_by_delay(parsed_once(timed.select("arrival_ts", "ts")).where("ts IS NOT NULL"), DELAYS)

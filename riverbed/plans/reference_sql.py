@@ -247,3 +247,52 @@ SELECT row_key, make_timestamp(version * 1000) AS valid_from, make_timestamp(nex
   name, birthdate, mail, sex, username
 FROM periods WHERE coalesce(name, birthdate, mail, sex, username) IS NOT NULL
 """
+
+REQUEST_LOG_SQL = _PARSED_LOGS + """
+, zoned AS (
+  SELECT DISTINCT line_id, ip, request, status, bytes, referer, agent, req_tokens, value,
+    CASE WHEN regexp_full_match(split_part(inner_text, ' ', 2), '[+-][0-9]{4}') AND len(string_split(inner_text, ' ')) = 2
+         THEN ts - to_minutes(CAST(substr(inner_text, strpos(inner_text, ' ') + 1, 1) || '1' AS INTEGER) * (
+           60 * CAST(substr(inner_text, strpos(inner_text, ' ') + 2, 2) AS INTEGER)
+           + CAST(substr(inner_text, strpos(inner_text, ' ') + 4, 2) AS INTEGER))) END AS instant
+  FROM tokens WHERE matched
+)
+SELECT line_id, instant AS ts, CAST(instant AS DATE) AS day, ip,
+  nullif(regexp_extract(value, '{p}', 2), '-') AS client, nullif(regexp_extract(value, '{p}', 3), '-') AS "user",
+  CASE WHEN len(req_tokens) = 3 THEN req_tokens[1] END AS method,
+  CASE WHEN len(req_tokens) = 3 THEN req_tokens[2] END AS url,
+  CASE WHEN len(req_tokens) = 3 THEN req_tokens[3] END AS protocol,
+  CAST(status AS INTEGER) AS status,
+  CASE WHEN regexp_full_match(bytes, '[0-9]+') THEN TRY_CAST(bytes AS BIGINT) END AS bytes,
+  nullif(referer, '-') AS referer, nullif(agent, '-') AS agent
+FROM zoned WHERE instant IS NOT NULL
+""".replace("{p}", LOG_PATTERN_RE2.replace("'", "''"))
+
+WATERMARK_LOSSES_SQL = _PARSED_LOGS + """
+, arrivals AS (
+  SELECT ts, date_trunc('second', arrival_ts) AS batch FROM timed WHERE ts IS NOT NULL
+), seen AS (
+  SELECT ts, max(ts) OVER (ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING) AS newest
+  FROM arrivals
+)
+SELECT CAST(d AS INTEGER) AS delay_minutes, CAST(count(ts) AS BIGINT) AS total, CAST(count_if(
+    date_trunc('hour', ts) + INTERVAL 1 HOUR <= newest - to_minutes(CAST(d AS INTEGER))) AS BIGINT) AS lost,
+  lost / nullif(total, 0) AS lost_share
+FROM unnest([0, 10, 60, 180, 360, 720, 1440]) AS delays(d) LEFT JOIN seen ON true
+GROUP BY d
+"""
+
+DISTINCTIVE_WORDS_SQL = _TOKENS + """
+, counts AS (
+  SELECT file_name, regexp_replace(lower(word), '[^a-z]', '', 'g') AS w, count(*) AS total FROM words GROUP BY ALL
+), scored AS (
+  SELECT file_name, w AS word, total, count(*) OVER (PARTITION BY w) AS files,
+    (SELECT count(DISTINCT file_name) FROM text_lines) AS n
+  FROM counts WHERE w != ''
+), ranked AS (
+  SELECT *, round(total * ln(n / files), 6) AS score FROM scored WHERE files < n
+)
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER) AS rank,
+  word, total, files, score
+FROM ranked QUALIFY rank <= 10
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators.text import by_frequency, count_by, explode_chars, tokenize, with_lengths
+from riverbed.operators.text import distinctive_words as most_distinctive
 from riverbed.sources.files import read_lines
 from riverbed.sources.tables import read_table
 
@@ -88,3 +89,9 @@ def file_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def character_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every code point over all lines."""
     return count_by(explode_chars(text_lines(spark, tables_dir)), "ch")
+
+
+def distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each file apart from the others."""
+    files = text_lines(spark, tables_dir).agg(F.count_distinct("file_name")).first()[0]
+    return most_distinctive(tokenize_letters(spark, tables_dir).where("word != ''"), "file_name", files)

@@ -28,6 +28,8 @@ CASES = [
     (reviews.profile_range_scan, ref.PROFILE_RANGE_SCAN_SQL),
     (reviews.profile_lookup, ref.PROFILE_LOOKUP_SQL),
     (reviews.profile_history, ref.PROFILE_HISTORY_SQL),
+    (logs.watermark_losses, ref.WATERMARK_LOSSES_SQL),
+    (text.distinctive_words, ref.DISTINCTIVE_WORDS_SQL),
     (posts.batch_totals, ref.BATCH_TOTALS_SQL),
 ]
 
