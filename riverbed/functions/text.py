@@ -64,11 +64,20 @@ def folded(text: Column) -> Column:
     return F.translate(F.lower(F.upper(text)), "\u0307", "")
 
 
+def word_runs(text: Column) -> Column:
+    """Folded runs of letters, digits and underscores."""
+    return F.regexp_extract_all(folded(text), F.lit(f"({WORD_CHAR}+)"), 1)
+
+
 def search_keys(text: Column) -> Column:
     """Folded word runs of ``text`` and then its other visible characters, one by one.
 
-    A text that mentions a term as a whole word has the term's first key among its own.
+    A text that mentions a term as a whole word has all of the term's keys among its own.
     """
-    runs = F.regexp_extract_all(folded(text), F.lit(f"({WORD_CHAR}+)"), 1)
     signs = F.split(F.regexp_replace(text, r"[\p{L}\p{N}_\s]+", ""), "")
-    return F.array_remove(F.concat(runs, signs), "")
+    return F.array_remove(F.concat(word_runs(text), signs), "")
+
+
+def term_keys(term: Column) -> Column:
+    """The word runs of a term, or its first sign if it has none; empty without visible characters."""
+    return F.when(F.size(word_runs(term)) > 0, word_runs(term)).otherwise(F.slice(search_keys(term), 1, 1))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions.posts import member_type, message_variant, post_fields
-from riverbed.operators.common import parsed_once
-from riverbed.functions.text import folded, one_line, search_keys, utf16_length, whole_word_pattern
+from riverbed.operators.common import newest_rows, parsed_once
+from riverbed.functions.text import folded, one_line, search_keys, term_keys, utf16_length, whole_word_pattern
 from riverbed.operators.running import admitted_until_quota, running
 from riverbed.operators.terms import contained
 
@@ -29,24 +31,33 @@ def parse_posts(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
     return parsed_once(parsed).where("is_post").drop("is_post")
 
 
-def post_events(messages: DataFrame) -> DataFrame:
+def post_events(messages: DataFrame, members: Mapping[str, str] | None = None) -> DataFrame:
     """Posts with an id, and delete notices: ``id, msg_id, arrival_ts, ts, text, deleted``.
 
     A notice is one JSON object whose member ``delete`` is an object with an integer ``id``.
+    ``members`` names more columns and the JSON paths of the strings in them; they follow.
     """
+    members = dict(members or {})
     fields = post_fields(F.col("_doc"))
     notice = F.when(member_type(F.col("_doc"), "$.delete").startswith("OBJECT")
                     & (member_type(F.col("_doc"), "$.delete.id") == "BIGINT"),
                     F.variant_get("_doc", "$.delete.id", "bigint"))
     docs = messages.withColumn("_doc", message_variant(F.col("value")))
+    strings = [F.when(member_type(F.col("_doc"), path) == "STRING", F.variant_get("_doc", path, "string")).alias(name)
+               for name, path in members.items()]
     parsed = parsed_once(docs.select("msg_id", "arrival_ts", notice.alias("gone"),
-                                     *[expr.alias(name) for name, expr in fields.items()]))
+                                     *[expr.alias(name) for name, expr in fields.items()], *strings))
     posts = parsed.where("is_post AND id IS NOT NULL").select(
-        "id", "msg_id", "arrival_ts", "ts", "text", F.lit(False).alias("deleted"))
+        "id", "msg_id", "arrival_ts", "ts", "text", F.lit(False).alias("deleted"), *members)
     notices = parsed.where("gone IS NOT NULL").select(
         F.col("gone").alias("id"), "msg_id", "arrival_ts", F.lit(None).cast("timestamp").alias("ts"),
         F.lit(None).cast("string").alias("text"), F.lit(True).alias("deleted"))
-    return posts.unionByName(notices)
+    return posts.unionByName(notices, allowMissingColumns=True)
+
+
+def standing_posts(messages: DataFrame, members: Mapping[str, str] | None = None) -> DataFrame:
+    """The newest delivery of every post that no notice deletes, with the columns of ``post_events``."""
+    return newest_rows(post_events(messages, members), ["id"], ["deleted", "msg_id"]).where("NOT deleted").drop("deleted")
 
 
 def mentions(posts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -54,19 +65,24 @@ def mentions(posts: DataFrame, terms: DataFrame) -> DataFrame:
 
     Columns: those of the post, ``term_id`` and ``term``. Terms without a visible character match
     nothing. The list of terms may have any length: up to ``AUTOMATON_BYTES`` of text, some
-    200,000 terms, each post is searched for all of them in one pass. Longer lists meet posts by a
-    word (or sign) both have. Either way only the pairs found are matched against the whole term.
+    200,000 terms, each post is searched for all of them in one pass. Longer lists meet posts by the
+    word of a term that fewest terms share (or a sign, if it has no word). Either way only the pairs
+    found are matched against the whole term.
     """
     keyed = terms.select("term_id", "term", whole_word_pattern(F.col("term")).alias("_pattern"),
                          folded(F.col("term")).alias("_folded"),
-                         F.get(search_keys(F.col("term")), F.lit(0)).alias("_key")).where("_key IS NOT NULL")
+                         term_keys(F.col("term")).alias("_keys")).where("size(_keys) > 0")
     if (keyed.agg(F.sum(F.octet_length("_folded"))).first()[0] or 0) <= AUTOMATON_BYTES:
         known = [row[0] for row in keyed.select("_folded").distinct().collect()]
         found = posts.withColumn("_folded", F.explode(contained(folded(F.col("text")), known)))
         pairs = found.join(F.broadcast(keyed), "_folded")
     else:
-        pairs = posts.withColumn("_key", F.explode(F.array_distinct(search_keys(F.col("text"))))).join(keyed, "_key")
-    return pairs.where(F.rlike(F.col("text"), F.col("_pattern"))).drop("_key", "_pattern", "_folded")
+        words = keyed.select("_folded", F.explode("_keys").alias("_key")).distinct()
+        shared = words.groupBy("_key").agg(F.count(F.lit(1)).alias("_terms"))
+        rarest = words.join(shared, "_key").groupBy("_folded").agg(F.min(F.struct("_terms", "_key"))["_key"].alias("_key"))
+        pairs = posts.withColumn("_key", F.explode(F.array_distinct(search_keys(F.col("text"))))).join(
+            keyed.join(rarest, "_folded"), "_key").drop("_key")
+    return pairs.where(F.rlike(F.col("text"), F.col("_pattern"))).drop("_keys", "_pattern", "_folded")
 
 
 def track(posts: DataFrame, terms: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import code_points, utf16_length
+from riverbed.operators.influence import influence, mention_counts
 from riverbed.operators.posts import (
     admitted_posts,
     archive_lines,
@@ -18,6 +19,7 @@ from riverbed.operators.posts import (
     mentions,
     parse_posts as parse_feed,
     running_lengths,
+    standing_posts,
     track,
 )
 from riverbed.operators.text import explode_chars, tokenize
@@ -117,3 +119,10 @@ def keyword_mentions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts mentioning each tracked term per hour of posting time."""
     found = mentions(posts(spark, tables_dir), terms(spark, tables_dir))
     return tumbling(found, "ts", "1 hour", ["term_id", "term"], {"posts": F.count(F.lit(1))})
+
+
+def influential_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of the feed with how often others mention them and their share of attention."""
+    standing = standing_posts(read_table(spark, tables_dir, "post_messages"), {"author": "$.user.screen_name"})
+    ranked = influence(mention_counts(standing.select("author", "text")))
+    return ranked.select(F.col("user").alias("screen_name"), "mentions", "score")

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.reviews import decode, message_status
+from riverbed.operators.common import newest_rows
 from riverbed.operators.history import as_of_join, profile_periods
+from riverbed.operators.posts import mentions
 from riverbed.operators.profiles import PROFILE_QUALIFIERS, cells_to_rows, lookup, scan_range
 from riverbed.operators.reviews import average_rating as mean_rating
 from riverbed.operators.reviews import enrich, flatten, hourly_ratings, nest, rating_summary, with_review
+from riverbed.operators.together import chosen_together
 from riverbed.operators.windows import top_k, tumbling
 from riverbed.session import materialise
 from riverbed.sources.tables import read_table
@@ -22,6 +25,7 @@ LOOKUP_KEYS = ["1", "7", "30", "31", "1000001", "07", "abc", ""]
 # Half-open key range of the range-scan report, compared as bytes.
 RANGE_START, RANGE_STOP = "10", "11"
 TOP_PRODUCTS = 10
+ALSO_REVIEWED = 10
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,3 +139,23 @@ def enrich_reviews_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = as_of_join(sent, "customer_id", "timestamp", periods, "row_key", "valid_from", into="period")
     in_force = F.col("period.valid_to").isNull() | (F.col("timestamp") < F.col("period.valid_to"))
     return found.select(*sent.columns, *[F.when(in_force, F.col(f"period.{q}")).alias(q) for q in PROFILE_QUALIFIERS])
+
+
+def also_reviewed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product the ten others that most of its reviewers have reviewed too."""
+    reviews = flatten(messages(spark, tables_dir), ["customer_id", "product_id"]).dropna()
+    pairs = chosen_together(reviews, "customer_id", "product_id", ALSO_REVIEWED)
+    return pairs.select(F.col("item").alias("product_id"), "rank", F.col("other").alias("other_product_id"),
+                        F.col("people").alias("customers"))
+
+
+def product_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product titles with the number of reviews of other products that mention them."""
+    order = ["timestamp", "topic", "partition", "offset"]
+    sent = flatten(messages(spark, tables_dir), ["review_id", "product_title", "review_body"], keep=order)
+    latest = materialise(newest_rows(sent.where("review_id IS NOT NULL"), ["review_id"], order).select(
+        "product_title", F.col("review_body").alias("text")), "latest-reviews")
+    titles = latest.select(F.col("product_title").alias("term")).distinct().where(F.rlike("term", F.lit(r"[\p{L}\p{N}]")))
+    found = mentions(latest, titles.withColumn("term_id", F.xxhash64("term")))
+    others = found.where(~F.col("term").eqNullSafe(F.col("product_title")))
+    return others.groupBy(F.col("term").alias("product_title")).agg(F.count(F.lit(1)).alias("reviews"))
