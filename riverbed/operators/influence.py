@@ -21,7 +21,8 @@ def mention_counts(posts: DataFrame) -> DataFrame:
 
     ``posts`` has ``author`` and ``text``. Every user has a row with a null target, so that none is missing.
     """
-    named = posts.where("author IS NOT NULL").select(F.lower("author").alias("source"), mentioned(F.col("text")).alias("names"))
+    named = materialise(posts.where("author IS NOT NULL").select(
+        F.lower("author").alias("source"), mentioned(F.col("text")).alias("names")), "authors")
     pairs = named.select("source", F.explode("names").alias("target")).groupBy("source", "target").agg(
         F.count(F.lit(1)).alias("weight"))
     pairs = materialise(pairs, "mentions")

@@ -51,7 +51,8 @@ def add_once(rows: DataFrame, table: str, day: str, key: str, batch_id: int) ->
         known = spark.read.option("basePath", table).schema(_with_batch(rows)).parquet(*[f"{table}/{d}" for d in held])
         earlier = known.where((F.col("batch_id") < batch_id) & F.col(key).between(extent["low"], extent["high"]))
         new = new.join(earlier.select(key), key, "left_anti")
-    (new.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(day).write.mode("overwrite")
+    # Most lines are of one day: adaptive execution gathers small days and splits large ones over tasks.
+    (new.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", day).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(day, "batch_id").parquet(table))
 
 
