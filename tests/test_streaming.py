@@ -14,7 +14,7 @@ from riverbed.sources.files import stream_files, stream_lines
 from riverbed.sources.tables import LOG_LINES, POST_MESSAGES
 from riverbed.streaming import jobs
 from riverbed.streaming.keyed import keep_newest, read_index, read_keyed
-from riverbed.streaming.sinks import finish
+from riverbed.streaming.sinks import finish, print_pages
 from riverbed.streaming.tables import file_store, folder_names, newest_version, read_version
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
@@ -173,6 +173,11 @@ def test_preview_prints_each_batch(spark, capsys):
     assert spark.read.parquet(f"{root}/shown").count() == 10
 
 
+def test_rows_are_printed_in_order_over_many_pages(spark, capsys):
+    print_pages(spark.range(95).selectExpr("94 - id AS n", "concat('a\n', id) AS t"), ["n"], rows=10)
+    assert capsys.readouterr().out.splitlines() == ["n | t", *[f"{n} | a\\n{94 - n}" for n in range(95)]]
+
+
 def test_archive_counts_feed_batches_that_share_a_trigger(spark):
     root = work_path(spark, "test-archive-trigger")
     rows, start = [], 0
