@@ -57,6 +57,15 @@ def test_any_number_of_terms_and_terms_of_signs(spark, way_to_search):
         (0, 4321), (2, 9001), (4, 9002), (5, 9003), (6, 7), (6, 8), (7, 9004), (8, 9005)]
 
 
+def test_long_term_lists_take_passes_and_do_not_pair_posts_by_word(spark, monkeypatch, capsys):
+    monkeypatch.setattr(post_operators, "AUTOMATON_BYTES", 0)
+    terms = spark.createDataFrame([(i, f"the of the {i:05}") for i in range(5000)], "term_id int, term string")
+    found = mentions(parse_posts(_feed(spark, [_post("of the of the 00042 the"), _post("The Of The 04999")])), terms)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") > 1
+    assert sorted((r.msg_id, r.term_id) for r in found.collect()) == [(0, 42), (1, 4999)]
+
+
 def test_only_one_whole_json_object_is_a_post(spark):
     good = _post("a")
     values = [good, good + "\n", good + " junk", good + good, good + ", 1", good + "] junk", "[" + good + "]"]
