@@ -1,9 +1,10 @@
 """Counts over sliding windows on a stream, by a state that holds only the current window.
 
-For each group of keys the state has the counts per slide of the last window length. As the
-watermark advances, what enters a window is added and what leaves it subtracted, and the result
-is a row for every stretch of windows in which a key's count stays the same. No count is copied
-to all windows that contain it.
+For each group of keys and block of windows the state has the counts per slide that these windows
+still need. As the watermark advances, what enters a window is added and what leaves it subtracted,
+and the result is a row for every stretch of windows in which a key's count stays the same. No count
+is copied to all windows that contain it. A task holds one group and block at a time, so a
+micro-batch may span any length of time.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ ship_with_tasks(__name__)
 
 STEPS = "key string, total long, first_end long, last_end long"
 STATE = "reported long, panes binary"
-GROUPS = 64
+GROUPS = 32
+BLOCK_LENGTHS = 24  # Windows that end within so many window lengths are a block.
 
 
 def combine_panes(rows: DataFrame, slide_us: int) -> DataFrame:
@@ -64,9 +66,11 @@ def sliding_count_steps(stream: DataFrame, ts: str, key: str, size_s: int, slide
     left out.
     """
     length = size_s // slide_s
+    span = BLOCK_LENGTHS * length
 
     def advance(group: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        upto = state.getCurrentWatermarkMs() // (slide_s * 1000)
+        start, stop = int(group[1]) * span, (int(group[1]) + 1) * span  # the block's windows end in start + 1 to stop
+        upto = min(state.getCurrentWatermarkMs() // (slide_s * 1000), stop)
         new = [b.assign(pane=b["time"].astype("datetime64[us]").astype("int64") // (slide_s * 1_000_000))
                for b in batches if len(b)]  # a group that only timed out gets an untyped empty batch
         # Heartbeats must get this far: a filter on the key would be moved before the watermark.
@@ -77,23 +81,26 @@ def sliding_count_steps(stream: DataFrame, ts: str, key: str, size_s: int, slide
             reported, stored = state.get
             panes = pd.concat([pa.ipc.open_stream(stored).read_pandas(), panes])
         elif len(panes):
-            reported = int(panes["pane"].min())
+            reported = max(int(panes["pane"].min()), start)
         panes = panes.groupby(["pane", "key"], as_index=False)["n"].sum()
         if upto > reported:
             yield count_steps(panes, reported, upto, length)
             panes, reported = panes[panes["pane"] + length > upto], upto
-        if not len(panes):
+        if not len(panes) or upto == stop:
             if state.exists:
                 state.remove()
             return
         sink = pa.BufferOutputStream()
         table = pa.Table.from_pandas(panes, preserve_index=False)
-        with pa.ipc.new_stream(sink, table.schema) as writer:
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
             writer.write_table(table)
         state.update((reported, sink.getvalue().to_pybytes()))
         state.setTimeoutTimestamp((max(reported, upto, int(panes["pane"].min())) + 1) * slide_s * 1000)
 
     rows = stream.select(F.col(ts).alias("time"), F.col(key).cast("string").alias("key")).where("time IS NOT NULL")
     panes = combine_panes(rows, slide_s * 1_000_000).withWatermark("time", lateness)
-    return (panes.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)))
-            .groupBy("group").applyInPandasWithState(advance, STEPS, STATE, "append", "EventTimeTimeout"))
+    # Pane p is in the windows that end in p + 1 to p + length, so in one block or two.
+    pane = F.floor(F.unix_micros("time") / F.lit(slide_s * 1_000_000))
+    blocks = F.array_distinct(F.array(F.floor(pane / span), F.floor((pane + (length - 1)) / span)))
+    return (panes.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups))).withColumn("block", F.explode(blocks))
+            .groupBy("group", "block").applyInPandasWithState(advance, STEPS, STATE, "append", "EventTimeTimeout"))

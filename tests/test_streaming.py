@@ -178,6 +178,15 @@ def test_rows_are_printed_in_order_over_many_pages(spark, capsys):
     assert capsys.readouterr().out.splitlines() == ["n | t", *[f"{n} | a\\n{94 - n}" for n in range(95)]]
 
 
+def test_sliding_state_is_kept_by_blocks_of_windows(spark):
+    root = work_path(spark, "test-sliding-blocks")
+    rows = [(T0 + dt.timedelta(minutes=10 * i), "a") for i in range(36)]
+    spark.createDataFrame(rows, "ts timestamp, key string").write.parquet(f"{root}/in/w1")
+    stream = stream_files(spark, f"{root}/in/w*", "ts timestamp, key string")
+    finish(jobs.sliding_top_k_stream(stream, "ts", "key", f"{root}/out", f"{root}/ckpt", lateness="12 hours"))
+    assert spark.read.format("statestore").load(f"{root}/ckpt").count() >= 3
+
+
 def test_archive_counts_feed_batches_that_share_a_trigger(spark):
     root = work_path(spark, "test-archive-trigger")
     rows, start = [], 0
