@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from riverbed.llm.shared import Shared
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_WORDS = 450_000
-MEMO_PIECES = 150_000
-MAX_STATES = 250_000
+MEMO_WORDS = 250_000
+MEMO_PIECES = 50_000
+MAX_STATES = 100_000
+MAX_PAIRS = 200_000
+MAX_UNKEPT = 20_000_000
 MEMO_BYTES = 64
 
 #: A space within a longer run of white space, whose split depends on what follows. White space
@@ -61,14 +63,15 @@ class Transducer:
             self.token_at[node] = rank
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.parts: dict[int, tuple[int, int] | None] = {}
+        self.pairs: dict[int, bool] = {}
         self.reset()
 
     def reset(self) -> None:
-        self.pairs: dict[int, bool] = {}
         self.states = [((-1, 0, ()),)]
         self.numbers = {self.states[0]: 0}
         self.arcs: dict[int, tuple[int, tuple[int, ...]]] = {}  # by 256 * state + byte
         self.ends: dict[int, tuple[int, ...]] = {0: ()}
+        self.unkept = 0  # bytes read without keeping states
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose joining makes ``token`` last; None for a single byte."""
@@ -109,23 +112,32 @@ class Transducer:
         pair = last << 32 | token
         known = self.pairs.get(pair)
         if known is None:
+            if len(self.pairs) >= MAX_PAIRS:
+                self.pairs = {}
             known = self.pairs[pair] = last < 0 or self.stable(last, token)
         return known
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Take one byte: the next state and the tokens now certain."""
+    def advance(self, hypotheses: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
+        """Take one byte: the hypotheses after it and the tokens now certain."""
         children, alone, found = self.children, self.children[byte], []
-        for last, node, waiting in self.states[state]:
+        for last, node, waiting in hypotheses:
             longer = children.get(256 * node + byte)
             if longer is not None:
                 found.append((last, longer, waiting))
             token = self.token_at[node]
             if token >= 0 and self.follows(last, token):
                 found.append((token, alone, (*waiting, token)))
+        if len(found) == 1:
+            last, node, sent = found[0]
+            return ((last, node, ()),), sent
         sent = commonprefix([waiting for _, _, waiting in found])
-        after = tuple(found)
         if sent:
-            after = tuple([(last, node, waiting[len(sent):]) for last, node, waiting in found])
+            found = [(last, node, waiting[len(sent):]) for last, node, waiting in found]
+        return tuple(found), sent
+
+    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        """Take one byte: the next state, made if it is new, and the tokens now certain."""
+        after, sent = self.advance(self.states[state], byte)
         number = self.numbers.get(after)
         if number is None:
             number = self.numbers[after] = len(self.states)
@@ -137,23 +149,41 @@ class Transducer:
         """Tokens left to send if the piece ends in ``state``."""
         known = self.ends.get(state)
         if known is None:
-            known = next((*waiting, token) for last, node, waiting in self.states[state]
-                         if (token := self.token_at[node]) >= 0 and self.follows(last, token))
-            self.ends[state] = known
+            known = self.ends[state] = self.close(self.states[state])
         return known
 
+    def close(self, hypotheses: tuple) -> tuple[int, ...]:
+        """Tokens of the one hypothesis that holds if the piece ends here."""
+        return next((*waiting, token) for last, node, waiting in hypotheses
+                    if (token := self.token_at[node]) >= 0 and self.follows(last, token))
+
     def encode(self, piece: bytes) -> list[int]:
-        if len(self.states) > MAX_STATES:
+        """Tokens of a piece; once there are ``MAX_STATES``, rare ends of pieces get no states of their own."""
+        if self.unkept > MAX_UNKEPT:
             self.reset()
         state, out, arcs = 0, [], self.arcs
-        for byte in piece:
-            arc = arcs.get(256 * state + byte) or self.step(state, byte)
+        for at, byte in enumerate(piece):
+            arc = arcs.get(256 * state + byte)
+            if arc is None:
+                if len(self.states) >= MAX_STATES:
+                    return out + self.encode_rest(self.states[state], piece[at:])
+                arc = self.step(state, byte)
             state = arc[0]
             if arc[1]:
                 out += arc[1]
         out += self.end(state)
         return out
 
+    def encode_rest(self, hypotheses: tuple, rest: bytes) -> list[int]:
+        """Tokens left to send when ``rest`` ends the piece, without keeping states."""
+        out = []
+        for byte in rest:
+            hypotheses, sent = self.advance(hypotheses, byte)
+            out += sent
+        self.unkept += len(rest)
+        out += self.close(hypotheses)
+        return out
+
 
 class ByteBpe:
     """Encodes and decodes texts; ``Shared``, each Python worker's copy keeps its memo."""

@@ -95,6 +95,14 @@ def test_caches_may_overflow(vocabulary, library, monkeypatch, texts):
         assert codec.encode((text or "").encode()) == as_ids(library.encode_ordinary(text or ""))
 
 
+def test_one_long_word_keeps_few_states(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "MAX_STATES", 100)
+    codec = byte_bpe.ByteBpe(Path(vocabulary("byte_bpe_50k.tiktoken")).read_bytes())
+    text = "".join(random.Random(5).choices("abcdefghijklmnop", k=3000))
+    assert codec.encode(text.encode()) == as_ids(library.encode_ordinary(text))
+    assert len(codec.transducer.states) <= 100
+
+
 def test_decoder_holds_open_characters(codec):
     ids = codec.encode("日本語 \U0001f600 é".encode())
     singles = [ids[i:i + 4] for i in range(0, len(ids), 4)]
