@@ -8,6 +8,7 @@ import pytest
 
 from riverbed.operators import posts as post_operators
 from riverbed.operators.influence import influence, mention_counts, mentioned
+from riverbed.operators import together
 from riverbed.operators.together import chosen_together
 from riverbed.plans import posts, reviews
 from riverbed.sources.tables import read_table
@@ -77,6 +78,15 @@ def test_items_chosen_together(spark, busy):
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
 
 
+def test_one_of_two_busy_people_lists_pairs(spark, monkeypatch):
+    listed, pairs = [], together._pairs
+    monkeypatch.setattr(together, "_pairs", lambda rows: listed.extend(r["person"] for r in rows.collect()) or pairs(rows))
+    rows = [(p, f"i{i:02}") for p, n in (("most", 40), ("some", 12)) for i in range(n)]
+    found = chosen_together(spark.createDataFrame(rows, "who string, what string"), "who", "what", 20, busy=5)
+    assert found.count() == 12 * 11 and {r["people"] for r in found.collect()} == {2}
+    assert len(set(listed)) == 1
+
+
 @pytest.mark.parametrize("automaton", [True, False])
 def test_products_that_other_reviews_mention(spark, monkeypatch, automaton):
     if not automaton:
