@@ -14,6 +14,7 @@ import os
 import uuid
 from array import array
 from collections.abc import Iterator
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -26,12 +27,13 @@ from pyspark.sql import functions as F
 from riverbed.llm.planes import from_planes, to_planes
 from riverbed.llm.shared import Shared
 from riverbed.llm.storage import filesystem
+from riverbed.llm.text import groups_of
 from riverbed.session import materialise
 
 MAGIC = b"RBTOKIDS"
 BLOCK_IDS = 1 << 16
 MEMO_WORDS = 1_000_000
-ENDINGS = b".,;:!?|"
+ENDINGS = punctuation.encode()
 
 #: Byte-level tokenizers write each byte as a visible character: itself, or one from 256 on.
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -64,46 +66,47 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text; the new words of all of them are learnt together."""
         if self.tokenizer is None:
             self.start()
-        words = text.split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.words.__getitem__, words))
+        if len(self.words) > MEMO_WORDS:
+            self.words, self.stems = {}, {}
+        split = [text.split() for text in texts]
+        self.learn(set().union(*split).difference(self.words))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def learn(self, words: set[bytes]) -> None:
-        """Put ``words`` into the memo.
+        """Put new ``words`` into the memo.
 
-        An ASCII word is looked up in lower case and apart from one closing punctuation
-        mark, since the tokenizer lowers case and splits there too. What then is one run of
+        The punctuation after a last letter is looked up apart, and an ASCII word in lower case,
+        since the tokenizer splits there and lowers case too. What then is one run of
         small letters goes to the tokenizer's model directly, as nothing is left to normalise.
         """
-        if len(self.words) > MEMO_WORDS:
-            self.words, self.stems = {}, {}
         parts, new = [], set()
         for word in words:
-            if word in self.words:
-                continue
-            stem, ending = word, b""
+            stem = word.rstrip(ENDINGS)
+            if not stem[-1:].isalpha():  # of a byte: an ASCII letter
+                stem = word
+            ending = word[len(stem):]
             if word.isascii():
-                stem = word.lower()
-                if stem[-1:] in ENDINGS and stem[-2:-1].isalpha():
-                    stem, ending = stem[:-1], stem[-1:]
+                stem = stem.lower()
             parts.append((word, stem, ending))
             new.add(stem)
             new.add(ending)
         mixed = []
-        for stem in new:
-            if stem in self.stems:
-                continue
+        for stem in new.difference(self.stems):
             text = stem.decode()
-            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
-                signs = text if stem.isascii() else stem.decode("latin-1").translate(BYTE_SIGNS)
-                self.stems[stem] = array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
+            if stem.isalpha() and stem.islower():
+                signs = text
+            elif text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                signs = stem.decode("latin-1").translate(BYTE_SIGNS)
             else:
                 mixed.append(stem)
+                continue
+            self.stems[stem] = array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
         for stem, found in zip(mixed, self.tokenizer.encode_batch_fast(
                 [s.decode() for s in mixed], add_special_tokens=False), strict=True):
             self.stems[stem] = array("I", found.ids).tobytes()
@@ -196,11 +199,10 @@ def write_ids(docs: DataFrame, path: str, tokenizer_json: str, end_id: int | Non
                 name = f"{folder}/ids-{shard:05d}-{uuid.uuid4().hex[:8]}.rbi"
                 stream = files.open_output_stream(name, compression=None)
                 out = IdFileWriter(stream, bits)
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                for doc_id, text in zip(part["id"].to_pylist(), part["text"].to_pylist(),
-                                        strict=True):
-                    out.add(doc_id, words.encode(text or b"") + end)
+            doc_ids = iter(batch["id"].to_pylist())
+            for texts in groups_of(text.as_py() for text in batch["text"]):
+                for ids in words.encode_all(texts):
+                    out.add(next(doc_ids), ids + end)
         if out is not None:
             out.close()
             stream.close()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +26,19 @@ def words(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def groups_of(texts: Iterable[bytes | None], size: int = 1_000_000) -> Iterator[list[bytes]]:
+    """Texts in groups of about ``size`` bytes, so that long ones are not split into words together.
+
+    A null text is empty.
+    """
+    group, held = [], 0
+    for text in texts:
+        group.append(text or b"")
+        held += len(group[-1])
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group

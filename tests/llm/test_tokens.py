@@ -64,6 +64,15 @@ def test_word_encoder_equals_library(vocabulary):
         assert encoder.encode(text.encode()) == as_ids(library.encode(text, add_special_tokens=False).ids), text
 
 
+def test_new_words_of_many_texts_are_learnt_once(vocabulary, monkeypatch):
+    encoder, learnt = id_files.WordEncoder(Path(vocabulary("word_bpe_49k.json")).read_text()), []
+    learn = encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda words: (learnt.append(sorted(words)), learn(words)))
+    one, two, none = encoder.encode_all([b"Tea, two!?", b"two!? tea", b""])
+    assert learnt == [[b"Tea,", b"tea", b"two!?"]]
+    assert (one, two, none) == tuple(map(encoder.encode, [b"tea , two !?", b"two !? tea", b""]))
+
+
 def test_ids_written_and_read(docs, no_docs, texts, vocabulary, tmp_path):
     data = Path(vocabulary("word_bpe_49k.json")).read_text()
     library, start = Tokenizer.from_str(data), 0
