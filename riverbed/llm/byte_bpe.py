@@ -1,10 +1,10 @@
-"""Byte-level BPE by a finite-state transducer that is built as texts need it.
+"""Byte-level BPE: short words merged side by side, long ones read by a finite-state transducer.
 
-A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours stay as
-they are when BPE runs on the two alone. So a text can be read byte by byte while a few
-hypotheses about the token under way are kept. Sets of hypotheses are the transducer's
-states; a token leaves as soon as all hypotheses agree on it, which takes no more bytes than
-the longest token has.
+The transducer is built as texts need it. A sequence of tokens is the BPE encoding of its bytes
+exactly if every two neighbours stay as they are when BPE runs on the two alone. So a text can
+be read byte by byte while a few hypotheses about the token under way are kept. Sets of
+hypotheses are the transducer's states; a token leaves as soon as all hypotheses agree on it,
+which takes no more bytes than the longest token has.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import codecs
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.llm.shared import Shared
+from riverbed.llm.text import groups_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMO_WORDS = 250_000
@@ -185,6 +187,63 @@ class Transducer:
         return out
 
 
+def starts_of(parts: list) -> np.ndarray:
+    """Where each part starts when all are joined."""
+    return np.cumsum([0, *map(len, parts[:-1])])
+
+
+class Merges:
+    """Runs BPE on many short pieces side by side: in each round every piece joins its best pair.
+
+    The rounds grow with the longest piece, so long ones are left to the ``Transducer``.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.none = max(ranks.values()) + 1
+        self.single = np.array([ranks[bytes([byte])] for byte in range(256)])
+        joins = {}
+        for token, rank in ranks.items():
+            for at in range(1, len(token)):
+                left, right = ranks.get(token[:at]), ranks.get(token[at:])
+                if left is not None and right is not None:
+                    joins[left << 32 | right] = rank
+        self.pairs = np.array(sorted(joins))
+        self.joined = np.array([joins[pair] for pair in self.pairs.tolist()])
+        self.first = self.join(self.single[:, None], self.single)  # by two bytes
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the tokens that the pairs make; ``none`` where there is no such token."""
+        pairs = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.joined[at], self.none)
+
+    def encode(self, data: bytes, starts: np.ndarray) -> np.ndarray:
+        """For each byte the token that starts there, or -1; ``starts`` has the first byte of every piece."""
+        size = len(data)
+        places = np.arange(size + 1)
+        values = np.frombuffer(data, np.uint8)
+        tokens = np.append(self.single[values], self.none)
+        before, after = places - 1, places + 1  # neighbours; ``size`` stands for none
+        before[starts] = after[starts - 1] = after[-2:] = size
+        # The best pair has the smallest rank and, of equal ones, the smallest place.
+        never = self.none * (size + 1)
+        order = np.full(size + 1, never)
+        order[:-2] = self.first[values[:-1], values[1:]] * (size + 1) + places[:-2]
+        order[starts - 1] = never
+        while len(starts):
+            best = np.minimum.reduceat(order[:-1], starts)
+            going = best < never
+            starts = starts[going]
+            rank, at = np.divmod(best[going], size + 1)
+            gone, left = after[at], before[at]
+            right = after[gone]
+            tokens[at], tokens[gone], order[gone] = rank, -1, never
+            after[at], before[right] = right, at
+            order[at] = self.join(rank, tokens[right]) * (size + 1) + at
+            order[left] = self.join(tokens[left], rank) * (size + 1) + left
+        return tokens[:-1]
+
+
 class ByteBpe:
     """Encodes and decodes texts; ``Shared``, each Python worker's copy keeps its memo."""
 
@@ -197,6 +256,7 @@ class ByteBpe:
     def start(self) -> None:
         ranks = read_ranks(self.ranks_file)
         self.transducer = Transducer(ranks)
+        self.merges = Merges(ranks)
         self.split = regex.compile(self.pattern)
         self.table = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -204,44 +264,74 @@ class ByteBpe:
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def piece(self, piece: str) -> bytes:
-        known = self.pieces.get(piece)
-        if known is None:
-            data = piece.encode()
-            whole = self.transducer.ranks.get(data)
-            ids = self.transducer.encode(data) if whole is None else [whole]
-            known = array("I", ids).tobytes()
-            if len(self.pieces) > MEMO_PIECES:
-                self.pieces = {}
-            if len(data) <= MEMO_BYTES:
-                self.pieces[piece] = known
-        return known
+    def learn(self, memo: dict, keys: list, parts: list[bytes], pieces: list[str]) -> None:
+        """Put the ids of ``parts`` into ``memo``; joined, ``pieces`` are the same text."""
+        if not keys:
+            return
+        data = b"".join(parts)
+        characters = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+        tokens = self.merges.encode(data, characters[starts_of(pieces)])
+        kept = tokens >= 0
+        ends = (4 * np.cumsum(np.add.reduceat(kept, starts_of(parts), dtype=np.int64))).tolist()
+        ids = tokens[kept].astype("<u4").tobytes()
+        memo.update(zip(keys, [ids[a:b] for a, b in pairwise([0, *ends])], strict=True))
+
+    def split_and_encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text, which is split as a whole."""
+        split = [self.split.findall(text.decode()) for text in texts]
+        if len(self.pieces) > MEMO_PIECES:
+            self.pieces = {}
+        short, long = [], {}
+        for piece in set(chain.from_iterable(split)).difference(self.pieces):
+            if len(data := piece.encode()) <= MEMO_BYTES:
+                short.append(piece)
+            else:
+                long[piece] = array("I", self.transducer.encode(data)).tobytes()
+        self.learn(self.pieces, short, [piece.encode() for piece in short], short)
+        return [b"".join([self.pieces[p] if p in self.pieces else long[p] for p in pieces])
+                for pieces in split]
 
-    def pieces_of(self, text: bytes) -> bytes:
-        return b"".join(map(self.piece, self.split.findall(text.decode())))
+    def learn_words(self, words: list[bytes]) -> None:
+        """Put the ids of words, each after a space, into the memo.
+
+        Words that neither start nor end with white space are split in one go, as the text
+        between two spaces is then split alike wherever it stands.
+        """
+        plain, others = [], []
+        for word, text in zip(words, b" ".join(words).decode().split(" "), strict=True):
+            (plain if text and text == text.strip() and len(word) <= MEMO_BYTES else others).append(word)
+        parts = [b" " + word for word in plain]
+        self.learn(self.words, plain, parts, self.split.findall(b"".join(parts).decode()))
+        self.words.update(zip(others, self.split_and_encode([b" " + word for word in others]), strict=True))
 
     def encode(self, text: bytes) -> bytes:
-        """Ids of a UTF-8 text as little-endian unsigned 32-bit integers.
+        """Ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text; the new words of all of them are learnt together.
 
         The split pattern always cuts before a single space, so the words between spaces
         are encoded apart, each distinct one once.
         """
         if self.transducer is None:
             self.start()
-        if LOOSE_SPACE.search(text):
-            return self.pieces_of(text)
-        first, *rest = text.split(b" ")
-        try:
-            return self.pieces_of(first) + b"".join(map(self.words.__getitem__, rest))
-        except KeyError:
-            pass
         if len(self.words) > MEMO_WORDS:
             self.words = {}
-        long = {}
-        for word in {w for w in rest if w not in self.words}:
-            (self.words if len(word) <= MEMO_BYTES else long)[word] = self.pieces_of(b" " + word)
-        return self.pieces_of(first) + b"".join(
-            self.words[w] if w in self.words else long[w] for w in rest)
+        firsts, rests = [], []
+        for text in texts:
+            first, *rest = [text] if LOOSE_SPACE.search(text) else text.split(b" ")
+            firsts.append(first)
+            rests.append(rest)
+        new = set().union(*rests).difference(self.words)
+        if new:
+            self.learn_words([*new])
+        ids = [first + b"".join(map(self.words.__getitem__, rest))
+               for first, rest in zip(self.split_and_encode(firsts), rests, strict=True)]
+        for word in new:
+            if len(word) > MEMO_BYTES:
+                del self.words[word]
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         """Bytes of the tokens, joined."""
@@ -278,7 +368,7 @@ def encode_documents(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PA
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                ids = [bpe.encode(text or b"") for text in batch["_text"].to_pylist()]
+                ids = [x for texts in groups_of(batch["_text"].to_pylist()) for x in bpe.encode_all(texts)]
                 columns = {id_col: batch[id_col],
                            "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
                            "ids": pa.array(ids, pa.binary())}

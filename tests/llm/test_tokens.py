@@ -112,6 +112,13 @@ def test_one_long_word_keeps_few_states(vocabulary, library, monkeypatch):
     assert len(codec.transducer.states) <= 100
 
 
+def test_short_words_take_no_states(vocabulary, library):
+    codec, rng = byte_bpe.ByteBpe(Path(vocabulary("byte_bpe_50k.tiktoken")).read_bytes()), random.Random(7)
+    texts = [" ".join("".join(rng.choices("abcdeéñ.\n", k=rng.randint(1, 20))) for _ in range(300)) for _ in range(20)]
+    assert codec.encode_all([t.encode() for t in texts]) == [as_ids(library.encode_ordinary(t)) for t in texts]
+    assert len(codec.transducer.states) == 1
+
+
 def test_decoder_holds_open_characters(codec):
     ids = codec.encode("日本語 \U0001f600 é".encode())
     singles = [ids[i:i + 4] for i in range(0, len(ids), 4)]
